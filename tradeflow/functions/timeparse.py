@@ -33,14 +33,14 @@ def _col(c: Column | str) -> Column:
 def parse_daily_time(text: Column | str) -> Column:
     """Local wall-clock time (TIMESTAMP_NTZ) of a staged daily time, NULL when it does not parse.
 
-    Hour must be 0-23, minute and second 0-59, and the date must exist.
+    Hour must be 0-23, minute and second 0-59, and the date must exist. The
+    text is parsed once by the datetime formatter, read at a fixed UTC offset so
+    that no zone rule (such as a daylight-saving gap) can shift it, and the
+    instant is turned back into wall-clock time.
     """
     t = _col(text)
-    parts = F.split(t, "[- :]")
-    year, month, day, hour, minute, second = [F.get(parts, i).try_cast("int") for i in range(6)]
-    in_range = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)"))
-    return F.when(t.rlike(DAILY_TIME_PATTERN) & in_range, ts)
+    instant = F.try_to_timestamp(F.concat(t, F.lit(" +00:00")), F.lit("yyyy-MM-dd H:m:ss XXX"))
+    return F.when(t.rlike(DAILY_TIME_PATTERN), wall_clock(instant, 0))
 
 
 def format_daily_time(ts: Column | str) -> Column:

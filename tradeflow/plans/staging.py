@@ -151,12 +151,21 @@ def run_late_daily_trades(spark: SparkSession, root: str) -> DataFrame:
     return daily.late_rows(tables.daily_trades(spark, root))
 
 
+def validate_for_loading(daily_table: DataFrame, quarantine: str) -> DataFrame:
+    """Write the rows that fail a check, with their reasons, to ``quarantine``; return the rest.
+
+    The returned rows are a plan over the input, ready for a loader; only the
+    quarantine is written here.
+    """
+    good, bad = daily.split_valid(daily_table)
+    write_parquet(bad, quarantine)
+    return good
+
+
 def run_validate_daily_trades(spark: SparkSession, root: str) -> DataFrame:
-    good, bad = daily.split_valid(tables.daily_trades(spark, root))
     target = workspace(spark, "daily-quarantine")
-    write_parquet(bad, f"{target}/quarantine")
-    write_parquet(good, f"{target}/accepted")
-    return spark.read.parquet(f"{target}/quarantine")
+    validate_for_loading(tables.daily_trades(spark, root), target)
+    return spark.read.parquet(target)
 
 
 def run_staging_load_audit(spark: SparkSession, root: str) -> DataFrame:
