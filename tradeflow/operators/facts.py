@@ -56,3 +56,31 @@ def trade_day_totals(trades: DataFrame, date_col: str = "trade_date") -> DataFra
                  F.sum("price").alias("price_sum"), F.count("price").alias("price_n"),
                  F.sum(F.col("volume").cast("bigint")).alias("volume_sum"), F.count("volume").alias("volume_n"),
                  F.sum(turnover(price, "volume")).alias("turnover_sum")))
+
+
+def conform_types(df: DataFrame, schema) -> DataFrame:
+    """Cast the columns of ``schema`` to its types (e.g. float price to DECIMAL(10,2)).
+
+    Values that do not fit the target type become NULL instead of failing the
+    load; compare NULL counts before and after to find them.
+    """
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def apply_defaults(df: DataFrame, table: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Add warehouse columns that ``df`` omits: ``is_current`` (true) and ``start_date``
+    (the load date) for companies, ``created_at`` (the load time) for facts.
+
+    Only absent columns are added; an explicit NULL stays NULL.
+    """
+    load = load_time_literal(load_time)
+    defaults = {
+        "dim_company": {"is_current": F.lit(True), "start_date": F.to_date(load)},
+        "fact_trades": {"created_at": load},
+    }[table]
+    return df.withColumns({name: value for name, value in defaults.items() if name not in df.columns})
+
+
+def with_turnover(df: DataFrame, price: str = "price", volume: str = "volume") -> DataFrame:
+    """Add ``turnover``: the DECIMAL(10,2) price times volume as DECIMAL(15,2)."""
+    return df.withColumn("turnover", turnover(to_price(price), volume))

@@ -31,6 +31,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
                          *[F.when(F.col("is_object"), F.col(f"_m.{f}")).alias(f) for f in FIELDS])
 
 
+def flatten_payload(df: DataFrame, column: str) -> DataFrame:
+    """Promote the fields of struct ``column`` to columns, dropping everything else."""
+    return df.select(f"{column}.*")
+
+
+def round_prices(df: DataFrame, column: str = "price", scale: int = 2) -> DataFrame:
+    """Round ``column`` to ``scale`` places, ties to even on the shortest decimal text."""
+    return df.withColumn(column, round_half_even(column, scale))
+
+
 def decode_trades(messages: DataFrame) -> DataFrame:
     """Decoded fields only; the key, topic, partition, offset and broker time are dropped."""
     return decode_messages(messages).select(*FIELDS)

@@ -51,6 +51,13 @@ def replace_partition(df: DataFrame, uri: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(f"{uri.rstrip('/')}/{column}={text}")
 
 
+def replace_day(df: DataFrame, uri: str, day: dt.date | str, column: str = "stage_date") -> None:
+    """Load one date into a date-partitioned table so that a rerun changes nothing."""
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    rows = df.where(F.col(column) == F.lit(d)) if column in df.columns else df.withColumn(column, F.lit(d))
+    replace_partition(rows, uri, column, d)
+
+
 def write_csv(df: DataFrame, uri: str) -> None:
     """Export as headed CSV without an index column, replacing earlier output.
 
