@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -104,8 +107,9 @@ def test_conflicts_backdated_and_violations(spark):
     assert violations == ["name_too_long", "sector_too_long", "symbol_null"]
 
 
-def test_merge_matches_the_model(spark, small_root):
-    obs = tables.company_observations(spark, small_root)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_matches_the_model(spark, data_dir, folder):
+    obs = tables.company_observations(spark, os.path.join(data_dir, folder))
     rows = _dicts(obs)
     cutoff = D(2025, 1, 1)
     before = [r for r in rows if r["received_on"] < cutoff]
@@ -135,7 +139,6 @@ def test_merge_keeps_existing_keys_and_quarantines_backdated(spark):
 
 
 def test_replay_matches_the_model(spark, data_dir):
-    import os
     for folder in ("sf0.001", "odd"):
         obs = tables.company_observations(spark, os.path.join(data_dir, folder))
         dim, history, _ = replay.replay_company_batches(obs)

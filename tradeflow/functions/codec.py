@@ -41,7 +41,7 @@ def is_json_object(text: Column | str, parsed: Column) -> Column:
     only for the few values the field parser marked corrupt, because a field of
     the wrong type also sets that marker.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(" \t\r\n"))  # JSON whitespace around the object
     shaped = t.startswith("{") & t.endswith("}")
     return F.coalesce(shaped & (parsed[_CORRUPT].isNull() | F.try_parse_json(t).isNotNull()), F.lit(False))
 
