@@ -66,7 +66,7 @@ CASES = [
 
 def _norm(v):
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
         return str(v.normalize())
     if isinstance(v, dt.datetime):
@@ -80,6 +80,30 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row):
+    return tuple((0, f"{v:.4g}") if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def same_bag(got, want) -> bool:
+    """Equal as bags, floats within a relative 1e-9 (summation order changes the last bits)."""
+    def rounded(rows):
+        return collections.Counter(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r)
+                                   for r in rows)
+    if rounded(got) == rounded(want):
+        return True
+    if len(got) != len(want):
+        return False
+    return all(_close(a, b) for a, b in zip(sorted(got, key=_coarse), sorted(want, key=_coarse)))
+
+
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request, data_dir):
     root = os.path.join(data_dir, request.param)
@@ -97,6 +121,6 @@ def test_query_matches_reference_sql(spark, folder, run, sql):
     df = run(spark, root)
     rel = con.execute(sql)
     assert df.columns == [d[0] for d in rel.description]
-    want = collections.Counter(tuple(_norm(v) for v in row) for row in rel.fetchall())
-    got = collections.Counter(tuple(_norm(v) for v in row) for row in df.collect())
-    assert got == want
+    want = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
+    got = [tuple(_norm(v) for v in row) for row in df.collect()]
+    assert same_bag(got, want)
