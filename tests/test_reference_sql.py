@@ -25,6 +25,7 @@ CASES = [
     (history.run_monthly_symbol_averages, history.MONTHLY_SYMBOL_AVERAGES_SQL),
     (history.run_history_key_violations, history.HISTORY_KEY_VIOLATIONS_SQL),
     (history.run_non_trading_day_trades, history.NON_TRADING_DAY_TRADES_SQL),
+    (history.run_redelivered_copies, history.REDELIVERED_COPIES_SQL),
     (history.run_export_history_csv, history.HISTORY_ROWS_SQL),
     (staging.run_daily_load_append, staging.DAILY_FILE_OF_EARLIEST_SQL),
     (staging.run_daily_load_replace, staging.DAILY_PARTITION_OF_EARLIEST_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (messages.run_message_event_time, messages.MESSAGE_EVENT_TIME_SQL),
     (messages.run_messages_canonical, messages.MESSAGES_CANONICAL_SQL),
     (messages.run_round_message_prices, messages.ROUND_MESSAGE_PRICES_SQL),
+    (messages.run_message_day_summary, messages.MESSAGE_DAY_SUMMARY_SQL),
     (messages.run_quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     (live.run_live_volume, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
                            "SELECT symbol, CAST(sum(volume) AS BIGINT) AS total_volume FROM d GROUP BY symbol"),

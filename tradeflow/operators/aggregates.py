@@ -62,3 +62,18 @@ def closed_day_trades(trades: DataFrame, holidays: DataFrame) -> DataFrame:
                .withColumn("day_of_week", iso_day_of_week("trade_date")))
     return (flagged.where((F.col("day_of_week") >= 6) | F.col("is_holiday"))
             .select("trade_date", "day_of_week", "is_holiday", "trades", "total_volume"))
+
+
+def redelivered_copies(trades: DataFrame) -> DataFrame:
+    """Per trade date: trades, distinct trade numbers and surplus copies of repeated numbers.
+
+    Copies of one trade share its number and date, so the distinct count per
+    date needs no global deduplication; ``copies`` is ``trades`` minus the
+    distinct numbers (rows with a NULL number are counted as trades only).
+    """
+    per_day = trades.groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_distinct("trade_id").alias("distinct_trade_ids"),
+        F.count("trade_id").alias("_numbered"))
+    return per_day.select("trade_date", "trades", "distinct_trade_ids",
+                          (F.col("_numbered") - F.col("distinct_trade_ids")).alias("copies"))

@@ -69,6 +69,20 @@ def event_times(messages: DataFrame) -> DataFrame:
                         delay.alias("delay_seconds"))
 
 
+def message_day_summary(messages: DataFrame) -> DataFrame:
+    """Per exchange-local trade date and symbol: messages, volume and plain mean price.
+
+    The daily form of the live summaries. Messages whose event time does not
+    parse fall in the NULL-date group, undecodable ones in the NULL-symbol
+    group, so every message counts once.
+    """
+    canonical = canonical_messages(messages)
+    return (canonical.groupBy("trade_date", "symbol")
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.sum(F.col("volume").cast("bigint")).alias("total_volume"),
+                 F.avg("price").alias("avg_price")))
+
+
 def canonical_messages(messages: DataFrame) -> DataFrame:
     """Messages as canonical trades: exchange-local trade time to the second and its date."""
     timed = with_event_time(decode_messages(messages))

@@ -73,6 +73,10 @@ def run_non_trading_day_trades(spark: SparkSession, root: str) -> DataFrame:
     return aggregates.closed_day_trades(tables.trade_history(spark, root), tables.market_holidays(spark, root))
 
 
+def run_redelivered_copies(spark: SparkSession, root: str) -> DataFrame:
+    return aggregates.redelivered_copies(tables.trade_history(spark, root))
+
+
 def run_export_history_csv(spark: SparkSession, root: str) -> DataFrame:
     target = workspace(spark, "history-csv")
     export_history_csv(tables.trade_history(spark, root), target)
@@ -121,3 +125,9 @@ WHERE isodow(d.trade_date) >= 6 OR h.holiday_date IS NOT NULL
 HISTORY_ROWS_SQL = """
 SELECT trade_id, symbol, price, volume, trade_date FROM trade_history
 """
+
+REDELIVERED_COPIES_SQL = """
+SELECT trade_date, CAST(count(*) AS BIGINT) AS trades, CAST(count(DISTINCT trade_id) AS BIGINT) AS distinct_trade_ids,
+       CAST(count(trade_id) - count(DISTINCT trade_id) AS BIGINT) AS copies
+FROM trade_history GROUP BY trade_date
+"""

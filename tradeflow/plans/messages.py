@@ -49,6 +49,10 @@ def run_round_message_prices(spark: SparkSession, root: str) -> DataFrame:
     return messages.rounded_prices(tables.trade_messages(spark, root))
 
 
+def run_message_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    return messages.message_day_summary(tables.trade_messages(spark, root))
+
+
 def run_quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
     target = workspace(spark, "message-quarantine")
     write_parquet(messages.quarantine_reasons(tables.trade_messages(spark, root)), target)
@@ -135,3 +139,11 @@ SELECT partition, "offset",
 FROM e
 WHERE NOT is_object OR symbol IS NULL OR price IS NULL OR volume IS NULL OR event_time IS NULL
 """
+
+MESSAGE_DAY_SUMMARY_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}),
+e AS (SELECT d.*, date_trunc('second', timezone('UTC', {EVENT_TIME_SQL}) + INTERVAL 330 MINUTE) AS lt FROM d)
+SELECT CAST(lt AS DATE) AS trade_date, symbol, CAST(count(*) AS BIGINT) AS messages,
+       CAST(sum(volume) AS BIGINT) AS total_volume, avg(price) AS avg_price
+FROM e GROUP BY ALL
+"""
