@@ -137,16 +137,30 @@ def versions_from_rows(rows: DataFrame) -> DataFrame:
             .withColumn("is_current", F.col("end_date").isNull()))
 
 
+def company_history(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Versions (without keys) from dated observations. Returns ``(versions, quarantine)``."""
+    clean, quarantine = _clean(observations)
+    return versions_from_rows(clean), quarantine
+
+
+def assign_company_keys(versions: DataFrame, after: int = 0) -> DataFrame:
+    """Number versions ``after + 1, after + 2, ...`` in ``(symbol, start_date)`` order."""
+    return sequential_ids(versions, ["symbol", "start_date"], "company_sk", start=after + 1, id_type="int")
+
+
 def build_company_dimension(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Build the dimension from all observations. Returns ``(dimension, quarantine)``.
 
     The quarantine lists rejected rows (the first broken rule) and conflicting
     rows (``conflict``) with their five columns.
     """
-    clean, quarantine = _clean(observations)
-    versions = versions_from_rows(clean)
-    dim = sequential_ids(versions, ["symbol", "start_date"], "company_sk", start=1, id_type="int")
-    return dim.select(*DIMENSION_COLUMNS), quarantine
+    versions, quarantine = company_history(observations)
+    return assign_company_keys(versions).select(*DIMENSION_COLUMNS), quarantine
+
+
+def lookup_company_key(trades: DataFrame, dim: DataFrame, date_col: str = "trade_date") -> DataFrame:
+    """Add ``company_sk`` of the version valid on each trade's date (NULL when none)."""
+    return attach_version(trades, dim.select("symbol", "start_date", "end_date", "company_sk"), date_col=date_col)
 
 
 def current_companies(dim: DataFrame) -> DataFrame:
@@ -220,7 +234,7 @@ def merge_company_batch(dim: DataFrame, batch: DataFrame) -> tuple[DataFrame, Da
               .withColumn("is_current", F.col("end_date").isNull())
               .select(*DIMENSION_COLUMNS))
     top = dim.agg(F.max("company_sk")).first()[0] or 0
-    keyed = sequential_ids(added, ["symbol", "start_date"], "company_sk", start=top + 1, id_type="int")
+    keyed = assign_company_keys(added, after=top)
     merged = closed.unionByName(keyed.select(*DIMENSION_COLUMNS))
     return merged, quarantine.unionByName(backdated)
 

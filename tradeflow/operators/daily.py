@@ -32,7 +32,7 @@ def checks() -> list[tuple[str, F.Column]]:
     ]
 
 
-def with_trade_ts(daily: DataFrame) -> DataFrame:
+def normalize_trade_time(daily: DataFrame) -> DataFrame:
     """Add ``trade_ts``: the local time ``trade_time`` names, NULL when it does not parse."""
     return daily.withColumn("trade_ts", parse_daily_time("trade_time"))
 

@@ -34,7 +34,7 @@ def build_fact_trades(trades: DataFrame, dim_company: DataFrame, load_time=DEFAU
     NULL for NULL symbols or dates, unlisted symbols and trades before a listing.
     """
     keyed = attach_version(trades, dim_company.select("symbol", "start_date", "end_date", "company_sk"),
-                           date_col=date_col)
+                           date_col=date_col)  # the as-of company lookup
     price = to_price("price")
     return keyed.select(F.col(id_col).cast("bigint").alias("trade_id"),
                         date_key(date_col).alias("date_key"), F.col("company_sk").cast("int").alias("company_sk"),

@@ -64,3 +64,16 @@ def lineage_ids(df: DataFrame, id_col: str, tag: int, file_col: str = "source_fi
         raise ValueError(f"{n_files} source files exceed the {MAX_FILES} a lineage key can number")
     key = F.lit(tag << TAG_SHIFT) + F.col("_file_no") * F.lit(1 << FILE_SHIFT) + F.col(row_col)
     return df.join(F.broadcast(files), file_col).withColumn(id_col, key.cast("bigint")).drop("_file_no")
+
+
+def assign_trade_ids(scan: DataFrame, tag: int, where=None, id_col: str = "row_id") -> DataFrame:
+    """Give every trade of a Parquet scan a unique, repeatable key (see :func:`lineage_ids`).
+
+    ``scan`` is the raw scan; ``where`` optionally filters it (the filter still
+    reaches the scan, and keys stay those of the unfiltered table).
+    """
+    from tradeflow.sources.tables import with_source_position
+
+    positioned = with_source_position(scan)
+    rows = positioned.where(where) if where is not None else positioned
+    return lineage_ids(rows, id_col, tag, files_of=positioned)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
-from tradeflow.functions.codec import is_json_object, parse_value, value_text
+from tradeflow.functions.codec import encode_trade, is_json_object, parse_value, value_text
 from tradeflow.functions.money import round_half_even
-from tradeflow.functions.timeparse import parse_rfc3339, wall_clock
+from tradeflow.functions.timeparse import format_with_offset, parse_rfc3339, wall_clock
 
 FIELDS = schemas.TRADE_MESSAGE.fieldNames()
 
@@ -31,6 +31,18 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
                          *[F.when(F.col("is_object"), F.col(f"_m.{f}")).alias(f) for f in FIELDS])
 
 
+def encode_trades(trades: DataFrame, time_col: str = "trade_time") -> DataFrame:
+    """Keyed JSON messages of trades with a local ``trade_time`` (TIMESTAMP_NTZ).
+
+    ``key`` is the symbol's UTF-8 bytes (NULL for a NULL symbol); ``value`` is a
+    JSON object of symbol, price, volume and the time as RFC 3339 text at the
+    exchange offset, whole seconds. NULL fields are left out.
+    """
+    stamp = format_with_offset(time_col)
+    return trades.select(F.col("symbol").cast("binary").alias("key"),
+                         encode_trade("symbol", "price", "volume", stamp).alias("value"))
+
+
 def flatten_payload(df: DataFrame, column: str) -> DataFrame:
     """Promote the fields of struct ``column`` to columns, dropping everything else."""
     return df.select(f"{column}.*")
@@ -46,7 +58,7 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).select(*FIELDS)
 
 
-def with_event_time(decoded: DataFrame) -> DataFrame:
+def normalize_event_time(decoded: DataFrame) -> DataFrame:
     """Add ``event_time`` (instant), ``local_time`` (exchange wall clock) and ``local_date``."""
     event = parse_rfc3339("timestamp")
     return (decoded.withColumn("event_time", event)
@@ -62,7 +74,7 @@ def event_times(messages: DataFrame) -> DataFrame:
     """
     decoded = decode_messages(messages.withColumnRenamed("timestamp", "broker_time"),
                               keep=("partition", "offset", "broker_time"))
-    timed = with_event_time(decoded)
+    timed = normalize_event_time(decoded)
     delay_micros = (F.unix_micros("broker_time") - F.unix_micros("event_time")).cast("decimal(20,0)")
     delay = F.floor(delay_micros / F.lit(1_000_000)).cast("bigint")
     return timed.select("partition", "offset", "event_time", "local_time", "local_date",
@@ -85,7 +97,7 @@ def message_day_summary(messages: DataFrame) -> DataFrame:
 
 def canonical_messages(messages: DataFrame) -> DataFrame:
     """Messages as canonical trades: exchange-local trade time to the second and its date."""
-    timed = with_event_time(decode_messages(messages))
+    timed = normalize_event_time(decode_messages(messages))
     local = F.date_trunc("second", F.col("local_time")).cast("timestamp_ntz")
     return timed.select(F.lit(None).cast("bigint").alias("trade_id"), "symbol", "price", "volume",
                         F.to_date(local).alias("trade_date"), local.alias("trade_time"))
@@ -104,7 +116,7 @@ QUARANTINE_CHECKS = ["not_json", "missing_symbol", "bad_price", "bad_volume", "b
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Messages that cannot give a complete trade, with the first failing check."""
-    timed = with_event_time(decode_messages(messages, keep=("partition", "offset")))
+    timed = normalize_event_time(decode_messages(messages, keep=("partition", "offset")))
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("symbol").isNull(), F.lit("missing_symbol"))
               .when(F.col("price").isNull(), F.lit("bad_price"))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.codec import encode_trade
-from tradeflow.functions.timeparse import format_with_offset, parse_daily_time
+from tradeflow.functions.timeparse import parse_daily_time
 from tradeflow.operators import messages
 from tradeflow.session import workspace
 from tradeflow.sinks.files import write_parquet
@@ -22,11 +21,8 @@ def trade_messages_from_daily(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
     time at the exchange offset (``yyyy-MM-ddTHH:mm:ss+05:30``); NULL fields are
     left out. Rows that cannot be published are returned with their columns.
     """
-    ts = parse_daily_time("trade_time")
-    typed = daily.withColumn("_ts", ts)
-    published = typed.where(F.col("_ts").isNotNull()).select(
-        F.col("symbol").cast("binary").alias("key"),
-        encode_trade("symbol", "price", "volume", format_with_offset("_ts")).alias("value"))
+    typed = daily.withColumn("_ts", parse_daily_time("trade_time"))
+    published = messages.encode_trades(typed.where(F.col("_ts").isNotNull()), time_col="_ts")
     unpublished = typed.where(F.col("_ts").isNull()).drop("_ts")
     return published, unpublished
 

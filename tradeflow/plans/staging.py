@@ -140,7 +140,7 @@ def run_daily_symbol_averages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_normalize_daily_trade_time(spark: SparkSession, root: str) -> DataFrame:
-    return daily.with_trade_ts(tables.daily_trades(spark, root))
+    return daily.normalize_trade_time(tables.daily_trades(spark, root))
 
 
 def run_daily_trades_canonical(spark: SparkSession, root: str) -> DataFrame:

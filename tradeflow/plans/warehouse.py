@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
-from tradeflow.functions.calendar import date_key
 from tradeflow.operators import companies, daily, replay
 from tradeflow.operators.calendar import build_date_dimension
 from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades
-from tradeflow.operators.joins import attach_by_key, attach_version, maybe_broadcast
-from tradeflow.operators.keys import lineage_ids, sequential_ids
+from tradeflow.operators.joins import attach_by_key, maybe_broadcast
+from tradeflow.operators.keys import assign_trade_ids, sequential_ids
 from tradeflow.session import workspace
 from tradeflow.sinks.files import replace_partition, write_parquet, write_partitioned
 from tradeflow.sources import tables
@@ -34,9 +33,7 @@ def history_with_keys(spark: SparkSession, root: str, where=None) -> DataFrame:
     ``where`` filters the rows (it reaches the Parquet scan); file numbering
     always uses the whole table, so keys do not depend on the filter.
     """
-    scan = tables.with_source_position(tables.trade_history(spark, root))
-    rows = scan.where(where) if where is not None else scan
-    return lineage_ids(rows, "row_id", HISTORY_TAG, files_of=scan)
+    return assign_trade_ids(tables.trade_history(spark, root), HISTORY_TAG, where=where)
 
 
 def company_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +78,7 @@ def facts_for_day(day_rows: DataFrame, dim_company: DataFrame, day: dt.date,
     date). Keys are the file date's yyyyMMdd x 10^9 plus the row's number in a
     fixed order of the file's columns, so a reload gives the same keys.
     """
-    typed = daily.with_trade_ts(day_rows).withColumn("trade_date", F.to_date("trade_ts"))
+    typed = daily.normalize_trade_time(day_rows).withColumn("trade_date", F.to_date("trade_ts"))
     set_aside = typed.where(F.col("trade_ts").isNull()).drop("trade_ts", "trade_date")
     good = typed.where(F.col("trade_ts").isNotNull())
     base = int(day.strftime("%Y%m%d")) * DAY_KEY_STRIDE
@@ -241,8 +238,7 @@ def run_load_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_company_key_lookup(spark: SparkSession, root: str) -> DataFrame:
-    dim = company_dimension(spark, root).select("symbol", "start_date", "end_date", "company_sk")
-    return attach_version(tables.trade_history(spark, root), dim)
+    return companies.lookup_company_key(tables.trade_history(spark, root), company_dimension(spark, root))
 
 
 def run_trades_in_quarter(spark: SparkSession, root: str, year: int = 2024, quarter: int = 1) -> DataFrame:
