@@ -158,3 +158,16 @@ def test_replay_history_gives_the_dimension_after_each_batch(spark):
     after_feb = sorted((tuple(r)[1:] for r in replay.dimension_after(history, D(2024, 2, 2)).collect()), key=sort_key)
     assert after_feb == [("AAA", "Alpha", "Banks", True, D(2024, 1, 1), None),
                          ("BBB", "Beta", None, True, D(2024, 1, 1), None)]
+
+
+def test_replay_resumes_from_a_saved_state(spark, small_root, scratch):
+    obs = tables.company_observations(spark, small_root)
+    days = sorted({r.received_on for r in obs.select("received_on").distinct().collect()})
+    middle = days[len(days) // 2]
+    _, first_half, _ = replay.replay_company_batches(obs.where(F.col("received_on") <= F.lit(middle)))
+    first_half.write.parquet(f"{scratch}/state")
+    saved = spark.read.parquet(f"{scratch}/state")
+    resumed, _, _ = replay.replay_company_batches(obs, state=saved, applied_through=middle)
+    full, _, _ = replay.replay_company_batches(obs)
+    assert sorted((tuple(r) for r in resumed.collect()), key=sort_key) == \
+        sorted((tuple(r) for r in full.collect()), key=sort_key)

@@ -23,11 +23,12 @@ from tradeflow.operators.companies import DIMENSION_COLUMNS, OBSERVATION_COLUMNS
 from tradeflow.operators.keys import sequential_ids
 
 FOLD_SCHEMA = ("kind string, symbol string, company_name string, sector string, effective_date date, "
-               "received_on date, start_date date, end_date date, opened_in date, closed_in date, reason string")
+               "received_on date, start_date date, end_date date, opened_in date, closed_in date, "
+               "company_sk int, reason string")
 
 _EMPTY = {"kind": None, "symbol": None, "company_name": None, "sector": None, "effective_date": None,
           "received_on": None, "start_date": None, "end_date": None, "opened_in": None, "closed_in": None,
-          "reason": None}
+          "company_sk": None, "reason": None}
 
 
 def _text(v):
@@ -40,19 +41,33 @@ def _day(v):
     return v.date() if isinstance(v, pd.Timestamp) else v
 
 
+def _key(v):
+    return None if v is None or pd.isna(v) else int(v)
+
+
 def fold_symbol(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply one symbol's observations batch by batch (by ``received_on``), from no versions.
+    """Apply one symbol's observations batch by batch (by ``received_on``).
 
-    Returns ``kind='version'`` rows (with the batch that opened and, if any,
-    closed each) and ``kind='rejected'`` rows with their reason.
+    ``kind='state'`` rows are versions already in the dimension (with their
+    keys); ``kind='obs'`` rows are observations still to apply. Returns
+    ``kind='version'`` rows (with the batch that opened and, if any, closed
+    each, and the existing key if it had one) and ``kind='rejected'`` rows.
     """
     versions: list[dict] = []
+    obs: list[dict] = []
+    for r in rows.itertuples(index=False):
+        if r.kind == "state":
+            versions.append({"company_name": _text(r.company_name), "sector": _text(r.sector),
+                             "start_date": _day(r.start_date), "end_date": _day(r.end_date),
+                             "opened_in": _day(r.opened_in), "closed_in": _day(r.closed_in),
+                             "company_sk": _key(r.company_sk)})
+        else:
+            obs.append({"symbol": _text(r.symbol), "company_name": _text(r.company_name), "sector": _text(r.sector),
+                        "effective_date": _day(r.effective_date), "received_on": _day(r.received_on)})
+    versions.sort(key=lambda v: v["start_date"])
     out: list[dict] = []
-    recs = [{"symbol": _text(r.symbol), "company_name": _text(r.company_name), "sector": _text(r.sector),
-             "effective_date": _day(r.effective_date), "received_on": _day(r.received_on)}
-            for r in rows.itertuples(index=False)]
-    for received in sorted({r["received_on"] for r in recs}):
-        batch = [r for r in recs if r["received_on"] == received]
+    for received in sorted({r["received_on"] for r in obs}):
+        batch = [r for r in obs if r["received_on"] == received]
         variants: dict[dt.date, set] = {}
         for r in batch:
             variants.setdefault(r["effective_date"], set()).add((r["company_name"], r["sector"]))
@@ -75,32 +90,58 @@ def fold_symbol(rows: pd.DataFrame) -> pd.DataFrame:
                 if last is not None:
                     last["end_date"], last["closed_in"] = eff, received
                 versions.append({"company_name": name, "sector": sector, "start_date": eff, "end_date": None,
-                                 "opened_in": received, "closed_in": None})
+                                 "opened_in": received, "closed_in": None, "company_sk": None})
         out += [{**_EMPTY, **r, "kind": "rejected", "reason": "backdated"} for r in batch
                 if (r["effective_date"], r["company_name"], r["sector"]) in backdated]
-    symbol = recs[0]["symbol"] if recs else None
-    out += [{**_EMPTY, **v, "kind": "version", "symbol": symbol} for v in versions]
+    symbol = rows["symbol"].iloc[0] if len(rows) else None
+    out += [{**_EMPTY, **v, "kind": "version", "symbol": _text(symbol)} for v in versions]
     return pd.DataFrame(out, columns=list(_EMPTY))
 
 
-def replay_company_batches(observations: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Replay all observations by received day. Returns ``(dimension, history, quarantine)``.
+HISTORY_COLUMNS = [*DIMENSION_COLUMNS, "opened_in", "closed_in"]
+
+
+def replay_company_batches(observations: DataFrame, state: DataFrame | None = None,
+                           applied_through: dt.date | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Replay observations by received day. Returns ``(dimension, history, quarantine)``.
 
     ``history`` is the dimension with ``opened_in`` and ``closed_in`` (the
     batches that opened and closed each version): the dimension after any batch
     ``b`` is its rows opened on or before ``b``, with ``end_date`` cleared where
-    ``closed_in`` is later than ``b``. A stopped run can therefore be checked
-    against, or resumed from, the state after its last complete batch.
+    ``closed_in`` is later than ``b`` (see :func:`dimension_after`).
+
+    To resume a stopped run, pass the saved ``history`` as ``state`` and the
+    last batch it applied as ``applied_through``: only later batches are
+    applied, existing versions keep their keys, and new versions are numbered
+    after the largest existing key.
     """
     valid = observations.where(is_valid()).select(*OBSERVATION_COLUMNS)
-    invalid = (observations.where(~is_valid())
-               .select(*OBSERVATION_COLUMNS, first_violation().alias("reason")))
-    folded = valid.groupBy("symbol").applyInPandas(fold_symbol, FOLD_SCHEMA)
-    folded = folded.checkpoint(eager=True)  # the fold runs once; both outputs read it
+    invalid = observations.where(~is_valid()).select(*OBSERVATION_COLUMNS, first_violation().alias("reason"))
+    if applied_through is not None:
+        valid = valid.where(F.col("received_on") > F.lit(applied_through))
+        invalid = invalid.where(F.col("received_on") > F.lit(applied_through))
+    nulls = {c: F.lit(None) for c in ("start_date", "end_date", "opened_in", "closed_in")}
+    obs_rows = valid.select(F.lit("obs").alias("kind"), *OBSERVATION_COLUMNS,
+                            *[v.cast("date").alias(k) for k, v in nulls.items()],
+                            F.lit(None).cast("int").alias("company_sk"))
+    rows = obs_rows
+    top = 0
+    if state is not None:
+        state_rows = state.select(F.lit("state").alias("kind"), "symbol", "company_name", "sector",
+                                  F.lit(None).cast("date").alias("effective_date"),
+                                  F.lit(None).cast("date").alias("received_on"),
+                                  "start_date", "end_date", "opened_in", "closed_in", "company_sk")
+        rows = obs_rows.unionByName(state_rows)
+        top = state.agg(F.max("company_sk")).first()[0] or 0
+    folded = rows.groupBy("symbol").applyInPandas(fold_symbol, FOLD_SCHEMA)
+    folded = folded.checkpoint(eager=True)  # the fold runs once; every output reads it
     versions = folded.where(F.col("kind") == "version")
-    history = sequential_ids(versions, ["opened_in", "symbol", "start_date"], "company_sk", start=1, id_type="int")
-    history = history.withColumn("is_current", F.col("end_date").isNull()) \
-        .select(*DIMENSION_COLUMNS, "opened_in", "closed_in")
+    kept = versions.where(F.col("company_sk").isNotNull())
+    fresh = sequential_ids(versions.where(F.col("company_sk").isNull()).drop("company_sk"),
+                           ["opened_in", "symbol", "start_date"], "company_sk", start=top + 1, id_type="int")
+    history = (kept.unionByName(fresh.select(*kept.columns))
+               .withColumn("is_current", F.col("end_date").isNull())
+               .select(*HISTORY_COLUMNS))
     rejected = folded.where(F.col("kind") == "rejected").select(*OBSERVATION_COLUMNS, "reason")
     return history.select(*DIMENSION_COLUMNS), history, invalid.unionByName(rejected)
 
