@@ -171,3 +171,18 @@ def test_replay_resumes_from_a_saved_state(spark, small_root, scratch):
     full, _, _ = replay.replay_company_batches(obs)
     assert sorted((tuple(r) for r in resumed.collect()), key=sort_key) == \
         sorted((tuple(r) for r in full.collect()), key=sort_key)
+
+
+def test_replay_quarantine_keeps_repeated_rows(spark):
+    rows = HISTORY + [
+        ("CCC", "Gamma", "Banks", D(2024, 5, 1), D(2024, 5, 3)),
+        ("CCC", "Gamma", "Energy", D(2024, 5, 1), D(2024, 5, 3)),
+        ("CCC", "Gamma", "Energy", D(2024, 5, 1), D(2024, 5, 3)),
+        ("AAA", "Alpha", "Energy", D(2024, 2, 1), D(2024, 6, 1)),  # backdated, sent twice
+        ("AAA", "Alpha", "Energy", D(2024, 2, 1), D(2024, 6, 1)),
+        (None, "Nobody", None, D(2024, 1, 1), D(2024, 1, 1)),
+    ]
+    _, _, quarantine = replay.replay_company_batches(_obs(spark, rows))
+    got = sorted((r.symbol or "", r.reason) for r in quarantine.collect())
+    assert got == [("", "symbol_null"), ("AAA", "backdated"), ("AAA", "backdated"),
+                   ("CCC", "conflict"), ("CCC", "conflict"), ("CCC", "conflict")]

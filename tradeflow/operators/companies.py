@@ -13,8 +13,8 @@ Rules shared by every builder here:
   version has a NULL ``end_date``.
 * ``company_sk`` numbers versions in ``(symbol, start_date)`` order.
 
-All windows are partitioned by symbol, and the input is hash-partitioned by
-symbol once, so every step after that runs without another shuffle.
+Repeated observations are combined before anything is shuffled; the windows
+that follow are all partitioned by symbol and share one exchange.
 """
 
 from __future__ import annotations
@@ -101,9 +101,10 @@ def _clean(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid, deduplicated, conflict-free rows (by symbol) and the quarantined ones with a reason."""
     rejected = (observations.where(~is_valid())
                 .select(*OBSERVATION_COLUMNS, first_violation().alias("reason")))
+    # Deduplicate first: the aggregation combines repeats map-side, so only
+    # distinct rows are shuffled to the per-symbol windows below.
     valid = (observations.where(is_valid())
              .select("symbol", *ATTRIBUTES, "effective_date")
-             .repartition("symbol")
              .dropDuplicates(["symbol", *ATTRIBUTES, "effective_date"]))
     per_date = Window.partitionBy("symbol", "effective_date")
     counted = valid.withColumn("_variants", F.count(F.lit(1)).over(per_date))

@@ -7,8 +7,9 @@ independent, so Spark groups the observations by symbol and each group is
 folded in pandas (``applyInPandas``); the keys of all new versions are then
 numbered in one distributed pass in (batch, symbol, start_date) order.
 
-A group holds the observations of one listing (a few rows per attribute
-change), not trades, so its size does not grow with trading volume.
+A group holds the distinct observations of one listing (identical rows are
+counted, not repeated, before the shuffle), not trades, so its size does not
+grow with trading volume or with re-sent feed rows.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from tradeflow.operators.keys import sequential_ids
 
 FOLD_SCHEMA = ("kind string, symbol string, company_name string, sector string, effective_date date, "
                "received_on date, start_date date, end_date date, opened_in date, closed_in date, "
-               "company_sk int, reason string")
+               "company_sk int, n bigint, reason string")
 
 _EMPTY = {"kind": None, "symbol": None, "company_name": None, "sector": None, "effective_date": None,
           "received_on": None, "start_date": None, "end_date": None, "opened_in": None, "closed_in": None,
-          "company_sk": None, "reason": None}
+          "company_sk": None, "n": None, "reason": None}
 
 
 def _text(v):
@@ -63,7 +64,8 @@ def fold_symbol(rows: pd.DataFrame) -> pd.DataFrame:
                              "company_sk": _key(r.company_sk)})
         else:
             obs.append({"symbol": _text(r.symbol), "company_name": _text(r.company_name), "sector": _text(r.sector),
-                        "effective_date": _day(r.effective_date), "received_on": _day(r.received_on)})
+                        "effective_date": _day(r.effective_date), "received_on": _day(r.received_on),
+                        "n": int(r.n)})
     versions.sort(key=lambda v: v["start_date"])
     out: list[dict] = []
     for received in sorted({r["received_on"] for r in obs}):
@@ -121,28 +123,34 @@ def replay_company_batches(observations: DataFrame, state: DataFrame | None = No
         valid = valid.where(F.col("received_on") > F.lit(applied_through))
         invalid = invalid.where(F.col("received_on") > F.lit(applied_through))
     nulls = {c: F.lit(None) for c in ("start_date", "end_date", "opened_in", "closed_in")}
-    obs_rows = valid.select(F.lit("obs").alias("kind"), *OBSERVATION_COLUMNS,
-                            *[v.cast("date").alias(k) for k, v in nulls.items()],
-                            F.lit(None).cast("int").alias("company_sk"))
+    # Identical observations travel as one row with a count (map-side combine).
+    counted = valid.groupBy(*OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    obs_rows = counted.select(F.lit("obs").alias("kind"), *OBSERVATION_COLUMNS,
+                              *[v.cast("date").alias(k) for k, v in nulls.items()],
+                              F.lit(None).cast("int").alias("company_sk"), "n")
     rows = obs_rows
     top = 0
     if state is not None:
         state_rows = state.select(F.lit("state").alias("kind"), "symbol", "company_name", "sector",
                                   F.lit(None).cast("date").alias("effective_date"),
                                   F.lit(None).cast("date").alias("received_on"),
-                                  "start_date", "end_date", "opened_in", "closed_in", "company_sk")
+                                  "start_date", "end_date", "opened_in", "closed_in", "company_sk",
+                                  F.lit(None).cast("bigint").alias("n"))
         rows = obs_rows.unionByName(state_rows)
         top = state.agg(F.max("company_sk")).first()[0] or 0
     folded = rows.groupBy("symbol").applyInPandas(fold_symbol, FOLD_SCHEMA)
     folded = folded.checkpoint(eager=True)  # the fold runs once; every output reads it
     versions = folded.where(F.col("kind") == "version")
+    versions = versions.drop("n")
     kept = versions.where(F.col("company_sk").isNotNull())
     fresh = sequential_ids(versions.where(F.col("company_sk").isNull()).drop("company_sk"),
                            ["opened_in", "symbol", "start_date"], "company_sk", start=top + 1, id_type="int")
     history = (kept.unionByName(fresh.select(*kept.columns))
                .withColumn("is_current", F.col("end_date").isNull())
                .select(*HISTORY_COLUMNS))
-    rejected = folded.where(F.col("kind") == "rejected").select(*OBSERVATION_COLUMNS, "reason")
+    rejected = (folded.where(F.col("kind") == "rejected")
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n"))))  # restore repeats
+                .select(*OBSERVATION_COLUMNS, "reason"))
     return history.select(*DIMENSION_COLUMNS), history, invalid.unionByName(rejected)
 
 
