@@ -114,3 +114,20 @@ def test_encode_omits_null_fields_and_round_trips(spark):
     assert texts[1] == '{"price":1.5,"timestamp":"x"}'
     back = [tuple(r) for r in enc.select(decode_value("value").alias("m")).select("m.*").collect()]
     assert back == [("AAA", 100.25, 10, "2024-03-01T09:30:00+05:30"), (None, 1.5, None, "x")]
+
+
+def test_canonical_message_time_ignores_session_time_zone(spark):
+    from tradeflow import schemas
+    from tradeflow.operators.messages import canonical_messages
+
+    # A made-up message whose exchange-local time falls in New York's 2024 spring-forward gap.
+    value = b'{"symbol":"A","price":1.0,"volume":1,"timestamp":"2024-03-09T21:00:00.700Z"}'
+    df = spark.createDataFrame([(value, value, "t", 0, 0, dt.datetime(2024, 3, 9, 21, 0, 5), 0)],
+                               schemas.MESSAGE_ENVELOPE)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = canonical_messages(df).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.trade_time == dt.datetime(2024, 3, 10, 2, 30) and row.trade_date == dt.date(2024, 3, 10)

@@ -54,13 +54,17 @@ def parse_rfc3339(text: Column | str) -> Column:
     return F.when(t.rlike(RFC3339_PATTERN), t.try_cast("timestamp"))
 
 
-def wall_clock(instant: Column | str, offset_seconds: int = EXCHANGE_OFFSET_SECONDS) -> Column:
+def wall_clock(instant: Column | str, offset_seconds: int = EXCHANGE_OFFSET_SECONDS,
+               whole_seconds: bool = False) -> Column:
     """Wall-clock time (TIMESTAMP_NTZ) of an instant at a fixed UTC offset.
 
     Computed from epoch microseconds, so the session time zone plays no part.
+    ``whole_seconds`` drops the fraction of a second (rounding down).
     """
-    micros = F.unix_micros(_col(instant)) + F.lit(offset_seconds * 1_000_000)
-    return F.timestamp_add("MICROSECOND", micros, F.expr(_NTZ_EPOCH))
+    micros = F.unix_micros(_col(instant))
+    if whole_seconds:
+        micros = micros - F.pmod(micros, F.lit(1_000_000))
+    return F.timestamp_add("MICROSECOND", micros + F.lit(offset_seconds * 1_000_000), F.expr(_NTZ_EPOCH))
 
 
 def format_with_offset(local: Column | str, offset: str = EXCHANGE_OFFSET) -> Column:

@@ -98,7 +98,7 @@ def message_day_summary(messages: DataFrame) -> DataFrame:
 def canonical_messages(messages: DataFrame) -> DataFrame:
     """Messages as canonical trades: exchange-local trade time to the second and its date."""
     timed = normalize_event_time(decode_messages(messages))
-    local = F.date_trunc("second", F.col("local_time")).cast("timestamp_ntz")
+    local = wall_clock(F.col("event_time"), whole_seconds=True)
     return timed.select(F.lit(None).cast("bigint").alias("trade_id"), "symbol", "price", "volume",
                         F.to_date(local).alias("trade_date"), local.alias("trade_time"))
 
