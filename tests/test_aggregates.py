@@ -7,7 +7,7 @@ import datetime as dt
 from tradeflow import schemas
 from tradeflow.operators import aggregates
 
-# A staged file with a repeated trade, a NULL price and a NULL symbol.
+# A made-up staged file with a repeated trade, a NULL price and a NULL symbol.
 DAILY_ROWS = [
     ("AAA", 100.0, 100, "2024-03-01 9:7:00"),
     ("AAA", 150.5, 300, "2024-03-01 14:59:00"),

@@ -18,7 +18,7 @@ from tradeflow.sources import tables
 
 D = dt.date
 
-# Dated observations: an unchanged repeat, a change and a change back, and a NULL sector.
+# Made-up dated observations: an unchanged repeat, a change and a change back, and a NULL sector.
 HISTORY = [
     ("AAA", "Alpha", "Banks", D(2024, 1, 1), D(2024, 1, 2)),
     ("AAA", "Alpha", "Banks", D(2024, 2, 1), D(2024, 2, 2)),

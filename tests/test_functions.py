@@ -13,6 +13,7 @@ from tradeflow.functions.timeparse import format_daily_time, parse_daily_time, p
 
 
 def test_parse_daily_time_accepts_unpadded_and_rejects_the_rest(spark):
+    # Made-up staged times, including deliberately malformed ones.
     cases = [
         ("2024-03-01 9:7:00", dt.datetime(2024, 3, 1, 9, 7, 0)),
         ("2024-03-01 14:59:00", dt.datetime(2024, 3, 1, 14, 59, 0)),

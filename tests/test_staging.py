@@ -13,7 +13,7 @@ from tradeflow.sources.files import scan_day_or_empty, scan_staged_days
 
 D = dt.date
 
-# Staged rows with padded and lower-case symbols, an empty and a NULL time, and a repeat.
+# Made-up staged rows: padded and lower-case symbols, an empty and a NULL time, and a repeat.
 ROWS = [
     (D(2024, 3, 1), "AAA", 100.0, 100, "2024-03-01 9:7:00"),
     (D(2024, 3, 1), " AAA ", 150.5, 300, "2024-03-01 14:59:00"),

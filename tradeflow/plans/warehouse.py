@@ -150,10 +150,10 @@ def load_star_schema(spark: SparkSession, observations: DataFrame, holidays: Dat
     dim_d = read_dimension(spark, f"{target}/dim_date", schemas.DIM_DATE)
     write_partitioned(build_fact_trades(history, dim_c, load_time), f"{target}/fact_trades", "date_key")
     report = star_schema_report(dim_c, dim_d, read_facts(spark, f"{target}/fact_trades"))
-    write_parquet(report.coalesce(1), f"{target}/_checks")
-    checked = spark.read.parquet(f"{target}/_checks")
+    write_parquet(report.coalesce(1), f"{target}/_validation")
+    checked = spark.read.parquet(f"{target}/_validation")
     if require_clean and checked.where(F.col("orphan_count") > 0).limit(1).count() > 0:
-        raise ValueError(f"broken keys or references in {target}; see {target}/_checks")
+        raise ValueError(f"broken keys or references in {target}; see {target}/_validation")
     write_parquet(checked, f"{target}/_report")
     return spark.read.parquet(f"{target}/_report").select("table_name", "row_count", "orphan_count")
 
