@@ -126,3 +126,25 @@ def test_query_matches_reference_sql(spark, folder, run, sql):
     want = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
     got = [tuple(_norm(v) for v in row) for row in df.collect()]
     assert same_bag(got, want)
+
+
+KEYED_CASES = [
+    (warehouse.run_build_fact_trades, warehouse.FACT_ROWS_WITHOUT_KEY_SQL),
+    (warehouse.run_trades_with_company, warehouse.FACTS_WITH_COMPANY_WITHOUT_KEY_SQL),
+    (warehouse.run_trades_in_quarter, warehouse.QUARTER_FACTS_WITHOUT_KEY_SQL),
+    (warehouse.run_load_day_facts, warehouse.DAY_FACTS_WITHOUT_KEY_SQL),
+]
+
+
+@pytest.mark.parametrize("run, sql", KEYED_CASES, ids=[c[0].__name__ for c in KEYED_CASES])
+def test_fact_query_matches_reference_sql_apart_from_keys(spark, folder, run, sql):
+    root, con = folder
+    df = run(spark, root)
+    assert df.select("trade_id").distinct().count() == df.count()
+    assert df.where("trade_id is null").count() == 0
+    rest = df.drop("trade_id")
+    rel = con.execute(sql)
+    assert rest.columns == [d[0] for d in rel.description]
+    want = [tuple(_norm(v) for v in row) for row in rel.fetchall()]
+    got = [tuple(_norm(v) for v in row) for row in rest.collect()]
+    assert same_bag(got, want)

@@ -11,6 +11,7 @@ from tradeflow import schemas
 from tradeflow.operators import companies, daily, replay
 from tradeflow.operators.calendar import build_date_dimension
 from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades
+from tradeflow.plans.staging import DAILY_TS_SQL
 from tradeflow.operators.joins import attach_by_key, maybe_broadcast
 from tradeflow.operators.keys import assign_trade_ids, sequential_ids
 from tradeflow.session import workspace
@@ -360,3 +361,49 @@ SELECT t.trade_id, t.symbol, t.trade_date, f.first_start
 FROM trade_history t JOIN firsts f ON f.symbol = t.symbol
 WHERE t.trade_date IS NOT NULL AND t.trade_date < f.first_start
 """
+
+# Fact rows without their key (trade keys are unique but not fixed), for the fact queries.
+_FACT_ROWS_CTE = f"""{COMPANY_DIMENSION_CTES},
+keyed AS (
+  SELECT t.*, d.company_sk, d.symbol AS company_symbol, d.company_name, d.sector
+  FROM trade_history t LEFT JOIN dim_company d
+    ON d.symbol = t.symbol AND d.start_date <= t.trade_date AND (d.end_date IS NULL OR t.trade_date < d.end_date)),
+facts AS (
+  SELECT CAST(strftime(trade_date, '%Y%m%d') AS INTEGER) AS date_key, company_sk,
+         CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 18)) AS DECIMAL(10, 2)) AS price, volume,
+         CAST(CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 18)) AS DECIMAL(10, 2)) * volume AS DECIMAL(15, 2))
+           AS turnover,
+         TIMESTAMP '2027-01-01 00:00:00' AS created_at, company_symbol, company_name, sector
+  FROM keyed)
+"""
+
+FACT_ROWS_WITHOUT_KEY_SQL = f"""WITH {_FACT_ROWS_CTE}
+SELECT date_key, company_sk, price, volume, turnover, created_at FROM facts
+"""
+
+FACTS_WITH_COMPANY_WITHOUT_KEY_SQL = f"""WITH {_FACT_ROWS_CTE}
+SELECT date_key, company_sk, price, volume, turnover, created_at, company_symbol AS symbol, company_name, sector
+FROM facts
+"""
+
+QUARTER_FACTS_WITHOUT_KEY_SQL = f"""WITH {_FACT_ROWS_CTE}, {DATE_DIMENSION_CTES}
+SELECT f.date_key, f.company_sk, f.price, f.volume, f.turnover, f.created_at, dd.full_date, dd.is_trading_day
+FROM facts f JOIN dim_date dd ON dd.date_key = f.date_key
+WHERE dd.year = 2024 AND dd.quarter = 1
+"""
+
+DAY_FACTS_WITHOUT_KEY_SQL = f"""WITH {COMPANY_DIMENSION_CTES},
+day_rows AS (
+  SELECT *, CAST({DAILY_TS_SQL} AS DATE) AS trade_date FROM daily_trades
+  WHERE stage_date = (SELECT min(stage_date) FROM daily_trades)),
+keyed AS (
+  SELECT r.*, d.company_sk FROM day_rows r LEFT JOIN dim_company d
+    ON d.symbol = r.symbol AND d.start_date <= r.trade_date AND (d.end_date IS NULL OR r.trade_date < d.end_date)
+  WHERE r.trade_date IS NOT NULL)
+SELECT CAST(strftime(trade_date, '%Y%m%d') AS INTEGER) AS date_key, company_sk,
+       CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 18)) AS DECIMAL(10, 2)) AS price, volume,
+       CAST(CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 18)) AS DECIMAL(10, 2)) * volume AS DECIMAL(15, 2))
+         AS turnover,
+       TIMESTAMP '2027-01-01 00:00:00' AS created_at
+FROM keyed
+"""
