@@ -73,14 +73,29 @@ def live_average_price(messages: DataFrame, sink: str, checkpoint: str, **trigge
     return write_snapshots(running_average_price(messages), sink, checkpoint, **trigger)
 
 
-def live_volume_from_latest(spark: SparkSession, bootstrap_servers: str, topic: str) -> StreamingQuery:
+def live_volume_from_latest(spark: SparkSession, source: str, *, fmt: str = "kafka", topic: str | None = None,
+                            output: str = "console", query_name: str | None = None) -> StreamingQuery:
     """The running-volume job started the simple way: from the latest offsets, printed to the console.
 
-    Without a checkpoint a restart starts from zero and skips what arrived
-    while the job was down; prefer :func:`live_volume` with a checkpoint.
+    Totals cover only messages that arrive after the start. Each start gets a
+    fresh checkpoint folder under the shared checkpoint area, so nothing is
+    resumed: a restart starts from zero and skips what arrived while the job
+    was down. Prefer :func:`live_volume` for totals that survive restarts.
+
+    ``fmt="kafka"`` subscribes to ``topic`` at ``source`` from its latest
+    offsets. A folder of Parquet envelope files has no offsets: point the job
+    at a folder that receives new files, since files present at the start are
+    read as well. ``output="memory"`` keeps the snapshot as the table ``query_name``.
     """
-    messages = read_messages(spark, bootstrap_servers, fmt="kafka", topic=topic, starting_offsets="latest")
-    return running_volume(messages).writeStream.outputMode("complete").format("console").start()
+    if fmt == "kafka":
+        messages = read_messages(spark, source, fmt="kafka", topic=topic, starting_offsets="latest")
+    else:
+        messages = read_messages(spark, source, fmt=fmt)
+    writer = (running_volume(messages).writeStream.outputMode("complete").format(output)
+              .option("checkpointLocation", workspace(spark, "live-volume-latest-checkpoint")))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
 
 
 # ---- runners over a folder of tables -------------------------------------------------------
