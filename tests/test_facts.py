@@ -107,3 +107,11 @@ def test_day_facts_reload_replaces_only_that_file(spark, small_root, scratch):
         assert facts.select("trade_id").distinct().count() == facts.count()
     assert spark.read.parquet(f"{scratch}/facts").count() == sum(
         warehouse.read_day_facts(spark, f"{scratch}/facts", d).count() for d in days)
+
+
+def test_orphan_keys_ignores_null_keys(spark):
+    from tradeflow.operators.joins import orphan_keys
+    dim = spark.createDataFrame([(1, "A"), (2, "B")], "company_sk int, symbol string")
+    facts = spark.createDataFrame([(10, 1), (11, 99), (12, None), (13, 2)], "trade_id long, company_sk int")
+    assert [r.trade_id for r in orphan_keys(facts, dim, "company_sk").collect()] == [11]
+    assert [r.trade_id for r in orphan_keys(facts, dim, "company_sk", max_broadcast_rows=0).collect()] == [11]
