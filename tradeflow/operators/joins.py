@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension broadcast to every executor. A company version row is about
-# 100 bytes, so this stays far below the executors' broadcast budget.
-MAX_BROADCAST_ROWS = 2_000_000
+# 100 bytes, so a broadcast stays near 100 MB at most.
+MAX_BROADCAST_ROWS = 1_000_000
 # Buckets a hot symbol is spread over when the dimension must be shuffled.
 SALT_BUCKETS = 64
 
