@@ -30,12 +30,11 @@ OBSERVATION_COLUMNS = ["symbol", "company_name", "sector", "effective_date", "re
 ATTRIBUTES = ["company_name", "sector"]
 DIMENSION_COLUMNS = schemas.DIM_COMPANY.fieldNames()
 
-# Column rules of the dimension, in the order they are reported.
-RULE_NAMES = ["symbol_null", "symbol_too_long", "name_too_long", "sector_too_long"]
-
-
 def rules() -> list[tuple[str, Column]]:
-    """``(name, broken)`` per column rule; lengths count characters, and a NULL text breaks no length rule."""
+    """``(name, broken)`` per column rule, in the order rules are reported.
+
+    Lengths count characters, and a NULL text breaks no length rule.
+    """
     return [
         ("symbol_null", F.col("symbol").isNull()),
         ("symbol_too_long", F.char_length("symbol") > schemas.SYMBOL_MAX),
@@ -54,7 +53,7 @@ def column_violations(observations: DataFrame) -> DataFrame:
     return (observations.select(*OBSERVATION_COLUMNS, F.explode(F.array_compact(reasons)).alias("reason")))
 
 
-def is_valid(observations: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
     """True for observations that break no column rule."""
     flags = _rule_flags()
     any_broken = flags[0]
@@ -106,8 +105,10 @@ def _clean(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = (observations.where(is_valid())
              .select("symbol", *ATTRIBUTES, "effective_date")
              .dropDuplicates(["symbol", *ATTRIBUTES, "effective_date"]))
-    per_date = Window.partitionBy("symbol", "effective_date")
-    counted = valid.withColumn("_variants", F.count(F.lit(1)).over(per_date))
+    # Rows of the same symbol and date, counted over the per-symbol window (a
+    # zero-width range on the date) so that every window here shares one exchange.
+    same_date = Window.partitionBy("symbol").orderBy("effective_date").rangeBetween(0, 0)
+    counted = valid.withColumn("_variants", F.count(F.lit(1)).over(same_date))
     clean = counted.where(F.col("_variants") == 1).drop("_variants")
     conflict_keys = counted.where(F.col("_variants") > 1).select("symbol", "effective_date").distinct()
     conflicts = (observations.join(conflict_keys, ["symbol", "effective_date"], "left_semi")

@@ -6,7 +6,7 @@ date comes from ``trade_time`` and can be earlier (a late row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
@@ -14,13 +14,8 @@ from tradeflow.functions.timeparse import parse_daily_time
 
 DAILY_COLUMNS = schemas.DAILY_TRADES.fieldNames()
 
-# Row checks of a staged trade, in the order they are reported.
-CHECK_NAMES = ["symbol_null", "symbol_too_long", "price_null", "price_not_positive", "volume_null",
-               "volume_not_positive", "time_unparseable"]
-
-
-def checks() -> list[tuple[str, F.Column]]:
-    """``(name, failed)`` per row check of a staged trade."""
+def checks() -> list[tuple[str, Column]]:
+    """``(name, failed)`` per row check of a staged trade, in the order checks are reported."""
     return [
         ("symbol_null", F.col("symbol").isNull()),
         ("symbol_too_long", F.char_length("symbol") > schemas.SYMBOL_MAX),
