@@ -11,17 +11,21 @@ from tradeflow import schemas
 from tradeflow.operators import companies, daily, replay
 from tradeflow.operators.calendar import build_date_dimension
 from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades
-from tradeflow.plans.staging import DAILY_TS_SQL
 from tradeflow.operators.joins import attach_by_key, maybe_broadcast
-from tradeflow.operators.keys import assign_trade_ids, sequential_ids
+from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
+from tradeflow.plans.staging import DAILY_TS_SQL
 from tradeflow.session import workspace
 from tradeflow.sinks.files import replace_partition, write_parquet, write_partitioned
 from tradeflow.sources import tables
 
 # Source tags of lineage-derived trade keys (see operators.keys.lineage_ids).
 HISTORY_TAG = 1
-# Keys of facts loaded from a staged day: the file date's yyyyMMdd times this, plus the row number.
-DAY_KEY_STRIDE = 1_000_000_000
+# Keys of facts loaded from a staged day: the file date's yyyyMMdd times this, plus the
+# row number, so a file may hold up to 10^10 rows. For file dates up to the year 5000
+# these keys stay below the lineage keys of history facts, which start at 2^59.
+DAY_KEY_STRIDE = 10_000_000_000
+LAST_DAY_KEYED = dt.date(5000, 12, 31)
+assert (int(LAST_DAY_KEYED.strftime("%Y%m%d")) + 1) * DAY_KEY_STRIDE <= (HISTORY_TAG << TAG_SHIFT)
 MERGE_CUTOFF = dt.date(2025, 1, 1)
 AS_OF_DEFAULT = dt.date(2023, 6, 30)
 
@@ -76,9 +80,11 @@ def facts_for_day(day_rows: DataFrame, dim_company: DataFrame, day: dt.date,
 
     Rows whose time does not parse are set aside. Each fact is keyed to the
     company version valid on its own trade date (a late row keeps its earlier
-    date). Keys are the file date's yyyyMMdd x 10^9 plus the row's number in a
+    date). Keys are the file date's yyyyMMdd x 10^10 plus the row's number in a
     fixed order of the file's columns, so a reload gives the same keys.
     """
+    if day > LAST_DAY_KEYED:
+        raise ValueError(f"file date {day} is beyond the key range of staged facts")
     typed = daily.normalize_trade_time(day_rows).withColumn("trade_date", F.to_date("trade_ts"))
     set_aside = typed.where(F.col("trade_ts").isNull()).drop("trade_ts", "trade_date")
     good = typed.where(F.col("trade_ts").isNotNull())
