@@ -81,3 +81,24 @@ def test_landing_is_exactly_once_across_restarts(spark, small_root, scratch):
     want = landed_rows(messages)
     assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0
     assert landed.where(F.col("symbol").isNull()).count() > 0
+
+
+def test_published_stream_round_trips_exactly_once(spark, small_root, scratch):
+    from tradeflow.plans.messages import trade_messages_from_daily
+    from tradeflow.sinks.messages import publish_message_stream
+
+    daily = tables.daily_trades(spark, small_root)
+    days = [r[0] for r in daily.select("stage_date").distinct().orderBy("stage_date").collect()]
+    half = days[len(days) // 2]
+    daily.where(F.col("stage_date") <= F.lit(half)).write.mode("append").parquet(f"{scratch}/staged")
+    for part in ("first", "second"):
+        source = spark.readStream.schema(schemas.DAILY_TRADES).parquet(f"{scratch}/staged")
+        published, _ = trade_messages_from_daily(source)
+        publish_message_stream(published, f"{scratch}/topic", f"{scratch}/ckpt", available_now=True).awaitTermination()
+        if part == "first":
+            daily.where(F.col("stage_date") > F.lit(half)).write.mode("append").parquet(f"{scratch}/staged")
+    want, _ = trade_messages_from_daily(daily)
+    got = spark.read.parquet(f"{scratch}/topic")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    decoded = decode_trades(got)
+    assert decoded.where(F.col("timestamp").endswith("+05:30")).count() == got.count()
