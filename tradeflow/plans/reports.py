@@ -1,11 +1,17 @@
 """Warehouse reports over the trade facts, through the company and date dimensions.
 
-Every report first reduces the trades to one row per (symbol, trade date) in
-the scan stage (``operators.facts.trade_day_totals``); the as-of company join,
-the calendar join and the final grouping then work on that small table. The
-sums are exact (decimal turnover, integer volume), so pre-aggregating changes
-no result, and a symbol or day holding a large share of the trades is
-combined map-side instead of in one task.
+The turnover and volume reports work on fact totals: trade count, volume and
+exact turnover per (company_sk, date_key). They come either from a written
+fact table (:func:`fact_totals`) or straight from trades
+(:func:`fact_totals_from_trades`), which reduces the trades to one row per
+(symbol, trade date) in the scan stage and only then looks up each row's
+company version. Either way the dimension joins and the final grouping work on
+a small table; the sums are exact (decimal turnover, integer volume), so
+pre-aggregating changes no result, and a symbol or day holding a large share
+of the trades is combined map-side instead of in one task.
+
+The plain price averages need the original double prices, so they aggregate
+the trades themselves.
 """
 
 from __future__ import annotations
@@ -17,75 +23,106 @@ from tradeflow.functions.calendar import date_key
 from tradeflow.functions.money import TURNOVER_SUM_TYPE
 from tradeflow.operators import companies
 from tradeflow.operators.facts import trade_day_totals
-from tradeflow.operators.joins import attach_version, maybe_broadcast
+from tradeflow.operators.joins import attach_by_key, attach_version, maybe_broadcast
 from tradeflow.plans.warehouse import COMPANY_DIMENSION_CTES, DATE_DIMENSION_CTES, company_dimension, date_dimension
 from tradeflow.sources import tables
 
+TOTAL_COLUMNS = ["company_sk", "date_key", "trades", "volume_sum", "volume_n", "turnover_sum"]
+
+
+def fact_totals(facts: DataFrame) -> DataFrame:
+    """Per (company_sk, date_key) of a fact table: facts, volume sum and count, turnover sum."""
+    return (facts.groupBy("company_sk", "date_key")
+            .agg(F.count(F.lit(1)).alias("trades"), F.sum(F.col("volume").cast("bigint")).alias("volume_sum"),
+                 F.count("volume").alias("volume_n"), F.sum("turnover").alias("turnover_sum")))
+
+
+def fact_totals_from_trades(trades: DataFrame, dim_company: DataFrame) -> DataFrame:
+    """The totals :func:`fact_totals` gives for the facts of ``trades``, without building the facts.
+
+    Rows are per (symbol, trade date) rather than per (company_sk, date_key);
+    every report groups further, so the finer rows change nothing.
+    """
+    day = trade_day_totals(trades)
+    keyed = attach_version(day, dim_company.select("symbol", "start_date", "end_date", "company_sk"))
+    return keyed.select("company_sk", date_key("trade_date").alias("date_key"), "trades", "volume_sum",
+                        "volume_n", "turnover_sum")
+
+
+def date_totals(trades: DataFrame) -> DataFrame:
+    """Per trade date (as ``date_key``): trades, volume sum and count; no company lookup needed."""
+    return (trades.groupBy(date_key("trade_date").alias("date_key"))
+            .agg(F.count(F.lit(1)).alias("trades"), F.sum(F.col("volume").cast("bigint")).alias("volume_sum"),
+                 F.count("volume").alias("volume_n")))
+
 
 def _mean(total: str, count: str) -> Column:
     return F.try_divide(F.sum(total).cast("double"), F.sum(count))
 
 
-def _totals(extra: list[Column] | None = None) -> list[Column]:
-    return [F.sum("trades").cast("bigint").alias("trades"), *(extra or [])]
+def _trades() -> Column:
+    return F.sum("trades").cast("bigint").alias("trades")
+
+
+def _volume() -> Column:
+    return F.sum("volume_sum").cast("bigint").alias("total_volume")
 
 
-def _with_day(day_totals: DataFrame, dim_date: DataFrame, take: tuple[str, ...]) -> DataFrame:
+def _turnover() -> Column:
+    return F.sum("turnover_sum").cast(TURNOVER_SUM_TYPE).alias("turnover")
+
+
+def _with_day(totals: DataFrame, dim_date: DataFrame, take: tuple[str, ...]) -> DataFrame:
+    # The calendar's size is fixed by its date range, so it is always broadcast.
     days = dim_date.select(F.col("date_key").alias("_dk"), *take)
-    return (day_totals.withColumn("_key", date_key("trade_date"))
-            .join(F.broadcast(days), F.col("_key") == F.col("_dk"), "left").drop("_key", "_dk"))
+    return totals.join(F.broadcast(days), F.col("date_key") == F.col("_dk"), "left").drop("_dk")
+
 
+def _with_company(totals: DataFrame, dim_company: DataFrame, take: tuple[str, ...]) -> DataFrame:
+    dim = dim_company.select("company_sk", *[F.col(c).alias(f"company_{c}") for c in take])
+    return attach_by_key(totals, dim, "company_sk", tuple(f"company_{c}" for c in take))
 
-def _versioned(day_totals: DataFrame, dim_company: DataFrame, take: tuple[str, ...]) -> DataFrame:
-    versions = dim_company.select("symbol", "start_date", "end_date",
-                                  *[F.col(c).alias(f"version_{c}") for c in take])
-    return attach_version(day_totals, versions, take=tuple(f"version_{c}" for c in take))
 
+def turnover_by_sector_quarter(totals: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Trades, volume and exact turnover per company sector, year and quarter.
 
-def turnover_by_sector_quarter(trades: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Trades, volume and exact turnover per company sector, year and quarter."""
-    day = _with_day(_versioned(trade_day_totals(trades), dim_company, ("sector",)), dim_date,
-                    ("year", "quarter"))
-    return (day.groupBy(F.col("version_sector").alias("sector"), "year", "quarter")
-            .agg(*_totals([F.sum("volume_sum").cast("bigint").alias("total_volume"),
-                           F.sum("turnover_sum").cast(TURNOVER_SUM_TYPE).alias("turnover")])))
+    Facts without a company (or of a version without a sector) form the NULL
+    sector, facts without a date the NULL year and quarter.
+    """
+    rows = _with_day(_with_company(totals, dim_company, ("sector",)), dim_date, ("year", "quarter"))
+    return (rows.groupBy(F.col("company_sector").alias("sector"), "year", "quarter")
+            .agg(_trades(), _volume(), _turnover()))
 
 
-def turnover_by_symbol_year(trades: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
+def turnover_by_symbol_year(totals: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Trades, volume and exact turnover per company symbol and year."""
-    day = _with_day(_versioned(trade_day_totals(trades), dim_company, ("symbol",)), dim_date, ("year",))
-    return (day.groupBy(F.col("version_symbol").alias("symbol"), "year")
-            .agg(*_totals([F.sum("volume_sum").cast("bigint").alias("total_volume"),
-                           F.sum("turnover_sum").cast(TURNOVER_SUM_TYPE).alias("turnover")])))
+    rows = _with_day(_with_company(totals, dim_company, ("symbol",)), dim_date, ("year",))
+    return (rows.groupBy(F.col("company_symbol").alias("symbol"), "year")
+            .agg(_trades(), _volume(), _turnover()))
 
 
-def weekday_volume_profile(trades: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Trades, volume and mean volume per ISO day of week and trading-day flag."""
-    per_date = (trades.groupBy("trade_date")
-                .agg(F.count(F.lit(1)).alias("trades"), F.sum(F.col("volume").cast("bigint")).alias("volume_sum"),
-                     F.count("volume").alias("volume_n")))
-    day = _with_day(per_date, dim_date, ("day_of_week", "is_trading_day"))
-    return (day.groupBy("day_of_week", "is_trading_day")
-            .agg(*_totals([F.sum("volume_sum").cast("bigint").alias("total_volume"),
-                           _mean("volume_sum", "volume_n").alias("avg_volume")])))
+def daily_symbol_volume(totals: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Trades, volume and exact turnover per trading day and company symbol (facts with a company only)."""
+    known = _with_company(totals.where(F.col("company_sk").isNotNull()), dim_company, ("symbol",))
+    rows = _with_day(known, dim_date, ("full_date", "is_trading_day")).where(F.col("is_trading_day"))
+    return (rows.groupBy("full_date", F.col("company_symbol").alias("symbol"))
+            .agg(_trades(), _volume(), _turnover()))
 
 
-def daily_symbol_volume(trades: DataFrame, dim_company: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Trades, volume and exact turnover per trading day and company symbol (facts with a company only)."""
-    day = _versioned(trade_day_totals(trades), dim_company, ("company_sk", "symbol"))
-    day = _with_day(day.where(F.col("version_company_sk").isNotNull()), dim_date, ("full_date", "is_trading_day"))
-    return (day.where(F.col("is_trading_day"))
-            .groupBy("full_date", F.col("version_symbol").alias("symbol"))
-            .agg(*_totals([F.sum("volume_sum").cast("bigint").alias("total_volume"),
-                           F.sum("turnover_sum").cast(TURNOVER_SUM_TYPE).alias("turnover")])))
+def weekday_volume_profile(totals: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Trades, volume and mean volume per ISO day of week and trading-day flag."""
+    rows = _with_day(totals, dim_date, ("day_of_week", "is_trading_day"))
+    return (rows.groupBy("day_of_week", "is_trading_day")
+            .agg(_trades(), _volume(), _mean("volume_sum", "volume_n").alias("avg_volume")))
 
 
 def averages_by_company_version(trades: DataFrame, dim_company: DataFrame) -> DataFrame:
     """Trades and plain mean price and volume per company version (NULL key: no version)."""
-    day = _versioned(trade_day_totals(trades), dim_company, ("company_sk",))
-    return (day.groupBy(F.col("version_company_sk").alias("company_sk"))
-            .agg(*_totals([_mean("price_sum", "price_n").alias("avg_price"),
-                           _mean("volume_sum", "volume_n").alias("avg_volume")])))
+    day = trade_day_totals(trades)
+    keyed = attach_version(day, dim_company.select("symbol", "start_date", "end_date", "company_sk"))
+    return (keyed.groupBy("company_sk")
+            .agg(_trades(), _mean("price_sum", "price_n").alias("avg_price"),
+                 _mean("volume_sum", "volume_n").alias("avg_volume")))
 
 
 def current_sector_averages(trades: DataFrame, dim_company: DataFrame) -> DataFrame:
@@ -97,29 +134,33 @@ def current_sector_averages(trades: DataFrame, dim_company: DataFrame) -> DataFr
     current = companies.current_companies(dim_company).select(F.col("symbol").alias("_cur"), "sector")
     joined = per_symbol.join(maybe_broadcast(current), F.col("symbol") == F.col("_cur"), "left")
     return (joined.groupBy("sector")
-            .agg(*_totals([_mean("price_sum", "price_n").alias("avg_price"),
-                           F.sum("volume_sum").cast("bigint").alias("total_volume")])))
+            .agg(_trades(), _mean("price_sum", "price_n").alias("avg_price"), _volume()))
 
 
 # ---- runners over a folder of tables -------------------------------------------------------
 
+def _history_totals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    dim = company_dimension(spark, root)
+    return fact_totals_from_trades(tables.trade_history(spark, root), dim), dim
+
+
 def run_turnover_by_sector_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return turnover_by_sector_quarter(tables.trade_history(spark, root), company_dimension(spark, root),
-                                      date_dimension(spark, root))
+    totals, dim = _history_totals(spark, root)
+    return turnover_by_sector_quarter(totals, dim, date_dimension(spark, root))
 
 
 def run_turnover_by_symbol_year(spark: SparkSession, root: str) -> DataFrame:
-    return turnover_by_symbol_year(tables.trade_history(spark, root), company_dimension(spark, root),
-                                   date_dimension(spark, root))
+    totals, dim = _history_totals(spark, root)
+    return turnover_by_symbol_year(totals, dim, date_dimension(spark, root))
 
 
 def run_weekday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
-    return weekday_volume_profile(tables.trade_history(spark, root), date_dimension(spark, root))
+    return weekday_volume_profile(date_totals(tables.trade_history(spark, root)), date_dimension(spark, root))
 
 
 def run_daily_symbol_volume(spark: SparkSession, root: str) -> DataFrame:
-    return daily_symbol_volume(tables.trade_history(spark, root), company_dimension(spark, root),
-                               date_dimension(spark, root))
+    totals, dim = _history_totals(spark, root)
+    return daily_symbol_volume(totals, dim, date_dimension(spark, root))
 
 
 def run_averages_by_company_version(spark: SparkSession, root: str) -> DataFrame:
