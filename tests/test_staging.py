@@ -91,3 +91,13 @@ def test_history_csv_and_lake_round_trip(spark, small_root, scratch):
     one_day = src.where("trade_date is not null").first().trade_date
     assert (lake.where(F.col("trade_date") == F.lit(one_day)).count()
             == src.where(F.col("trade_date") == F.lit(one_day)).count())
+
+
+def test_backfill_from_staged_folders_equals_backfill_from_table(spark, scratch):
+    daily = _daily(spark)
+    for d in (D(2024, 3, 1), D(2024, 3, 4)):
+        stage_day(daily, f"{scratch}/files", d)
+    staging.backfill_from_staged(spark, f"{scratch}/files", f"{scratch}/from_files")
+    staging.backfill(daily, f"{scratch}/from_table")
+    assert _bag(staging.read_staging(spark, f"{scratch}/from_files", by_date=True)) == \
+        _bag(staging.read_staging(spark, f"{scratch}/from_table", by_date=True))

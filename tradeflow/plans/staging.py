@@ -79,6 +79,15 @@ def backfill(daily_table: DataFrame, target: str) -> None:
     write_partitioned(rows, target, "stage_date", dynamic=True)
 
 
+def backfill_from_staged(spark: SparkSession, staged_root: str, target: str) -> None:
+    """Backfill from the staged CSV folders under ``staged_root`` (``trades_<date>.csv``).
+
+    Each row takes its file date from its folder name; dates without a folder
+    are left untouched in the table.
+    """
+    backfill(scan_staged_days(spark, staged_root), target)
+
+
 def read_staging(spark: SparkSession, target: str, by_date: bool = False) -> DataFrame:
     """Read the staging table back with its declared types."""
     if by_date:
