@@ -2,8 +2,10 @@
 
 A value decodes against a fixed schema: ``symbol`` (text), ``price`` (double),
 ``volume`` (32-bit integer) and ``timestamp`` (text). Unknown fields are ignored;
-a missing, null, mistyped or out-of-range field alone becomes NULL. A value
-that is NULL or not one complete JSON object decodes to four NULLs.
+a missing, null, mistyped or out-of-range field alone becomes NULL (a text
+price or volume, a fractional or out-of-range volume). A value that is NULL or
+not one complete JSON object decodes to four NULLs. A number given for a text
+field is kept as its JSON text, as Spark's JSON reader does.
 """
 
 from __future__ import annotations
