@@ -101,3 +101,18 @@ def test_backfill_from_staged_folders_equals_backfill_from_table(spark, scratch)
     staging.backfill(daily, f"{scratch}/from_table")
     assert _bag(staging.read_staging(spark, f"{scratch}/from_files", by_date=True)) == \
         _bag(staging.read_staging(spark, f"{scratch}/from_table", by_date=True))
+
+
+def test_historical_report_from_csv_replaces_its_output(spark, small_root, scratch, capsys):
+    src = history.read_history(spark, f"{small_root}/trade_history.parquet")
+    history.export_history_csv(src, f"{scratch}/history.csv")
+    for _ in range(2):
+        report = history.historical_report(spark, f"{scratch}/history.csv", f"{scratch}/report", fmt="csv")
+    assert "only showing top 20 rows" in capsys.readouterr().out
+    assert report.count() == src.select("symbol").distinct().count()
+    want = {r.symbol: (r.avg_price, r.avg_volume) for r in src.groupBy("symbol").agg(
+        F.avg("price").alias("avg_price"), F.avg("volume").alias("avg_volume")).collect()}
+    for r in report.collect():
+        p, v = want[r.symbol]
+        assert (p is None and r.avg_price is None) or abs(p - r.avg_price) <= 1e-9 * max(1.0, abs(p))
+        assert (v is None and r.avg_volume is None) or abs(v - r.avg_volume) <= 1e-9 * max(1.0, abs(v))
