@@ -20,6 +20,3 @@ def iso_day_of_week(d: Column | str) -> Column:
     """ISO day of week: Monday 1 to Sunday 7."""
     return (F.weekday(_col(d)) + 1).cast("int")
 
-
-def is_weekend(d: Column | str) -> Column:
-    return iso_day_of_week(d) >= 6

@@ -54,8 +54,3 @@ def build_date_dimension(spark: SparkSession, holidays: DataFrame | None,
     cal = calendar_attributes(date_series(spark, start, stop))
     return trading_days(cal, holidays).select(*schemas.DIM_DATE.fieldNames())
 
-
-def closed_days(holidays: DataFrame) -> DataFrame:
-    """Distinct holiday dates with ``is_holiday`` = true."""
-    return (holidays.select(F.col("holiday_date").alias("trade_date")).where(F.col("trade_date").isNotNull())
-            .distinct().withColumn("is_holiday", F.lit(True)))

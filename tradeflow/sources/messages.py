@@ -43,7 +43,3 @@ def read_messages(spark: SparkSession, source: str, *, fmt: str = "parquet", top
         reader = reader.option(key, value)
     return reader.format(fmt).load(source)
 
-
-def read_messages_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored topic (Parquet envelope files) as a batch table."""
-    return spark.read.schema(schemas.MESSAGE_ENVELOPE).parquet(path)
