@@ -14,7 +14,7 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import history, messages, reports, staging, warehouse
+from tradeflow.plans import history, messages, reconcile, reports, staging, warehouse
 from tradeflow.streaming import landing, live
 
 TABLES = ["trade_history", "daily_trades", "trade_messages", "company_observations", "market_holidays"]
@@ -41,6 +41,7 @@ CASES = [
     (messages.run_messages_canonical, messages.MESSAGES_CANONICAL_SQL),
     (messages.run_round_message_prices, messages.ROUND_MESSAGE_PRICES_SQL),
     (messages.run_message_day_summary, messages.MESSAGE_DAY_SUMMARY_SQL),
+    (reconcile.run_staged_stream_reconciliation, reconcile.STAGED_STREAM_RECONCILIATION_SQL),
     (messages.run_quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     (live.run_live_volume, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
                            "SELECT symbol, CAST(sum(volume) AS BIGINT) AS total_volume FROM d GROUP BY symbol"),

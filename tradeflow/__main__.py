@@ -15,7 +15,7 @@ import importlib
 import inspect
 
 MODULES = ["tradeflow.plans.history", "tradeflow.plans.staging", "tradeflow.plans.messages",
-           "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.streaming.live",
+           "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile", "tradeflow.streaming.live",
            "tradeflow.streaming.landing"]
 
 
