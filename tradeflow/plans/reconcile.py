@@ -17,8 +17,12 @@ from tradeflow.sources import tables
 
 
 def _per_day(trades: DataFrame, prefix: str) -> DataFrame:
+    # The symbol is split into (is NULL, text) so that the join below is a plain
+    # equi-join on the grouping columns: the aggregation's partitioning is reused
+    # and NULL symbols still meet each other.
     return (trades.where(F.col("trade_date").isNotNull())
-            .groupBy("trade_date", "symbol")
+            .groupBy("trade_date", F.col("symbol").isNull().alias("_null_symbol"),
+                     F.coalesce("symbol", F.lit("")).alias("_symbol_text"))
             .agg(F.count(F.lit(1)).alias(f"{prefix}_trades"),
                  F.sum(F.col("volume").cast("bigint")).alias(f"{prefix}_volume")))
 
@@ -31,15 +35,12 @@ def staged_stream_reconciliation(daily: DataFrame, messages: DataFrame) -> DataF
     left out of both sides. Symbols compare as exact text; NULL symbols form one
     group. ``volume_gap`` is staged minus streamed volume, a missing side counting 0.
     """
-    staged = _per_day(canonical_daily(daily), "staged")
-    streamed = _per_day(canonical_messages(messages), "message").withColumnsRenamed(
-        {"trade_date": "_m_date", "symbol": "_m_symbol"})
-    on = (F.col("trade_date") == F.col("_m_date")) & F.col("symbol").eqNullSafe(F.col("_m_symbol"))
-    joined = staged.join(streamed, on, "full")
+    keys = ["trade_date", "_null_symbol", "_symbol_text"]
+    joined = _per_day(canonical_daily(daily), "staged").join(
+        _per_day(canonical_messages(messages), "message"), keys, "full")
     gap = F.coalesce("staged_volume", F.lit(0)) - F.coalesce("message_volume", F.lit(0))
-    return joined.select(F.coalesce("trade_date", "_m_date").alias("trade_date"),
-                         F.when(F.col("trade_date").isNotNull(), F.col("symbol"))
-                          .otherwise(F.col("_m_symbol")).alias("symbol"),
+    return joined.select("trade_date",
+                         F.when(~F.col("_null_symbol"), F.col("_symbol_text")).alias("symbol"),
                          F.coalesce("staged_trades", F.lit(0)).alias("staged_trades"),
                          "staged_volume",
                          F.coalesce("message_trades", F.lit(0)).alias("message_trades"),
