@@ -26,9 +26,6 @@ from tradeflow.sinks.files import (append_parquet, replace_partition, stage_days
 from tradeflow.sources import tables
 from tradeflow.sources.files import scan_day_or_empty, scan_staged_days
 
-STAGING_COLUMNS = schemas.STAGING_TRADES.fieldNames()
-
-
 def staging_rows(day_rows: DataFrame) -> DataFrame:
     """The four staging columns, copied unchanged; volume widened to BIGINT."""
     return day_rows.select("symbol", "price", F.col("volume").cast("bigint").alias("volume"), "trade_time")
@@ -99,8 +96,12 @@ def read_staging(spark: SparkSession, target: str, by_date: bool = False) -> Dat
 def stage_all_days(spark: SparkSession, daily_table: DataFrame, root: str, scratch: str) -> None:
     """Write every date of ``daily_table`` as its own CSV folder under ``root``.
 
-    The input is first laid out by date under ``scratch``, so each date's CSV
-    write reads only its own partition.
+    A partitioned write names its folders ``stage_date=<date>``, not
+    ``trades_<date>.csv``, so each date is its own write job (several run at a
+    time), straight into its final folder with no renames (renames are copies
+    on object stores). The input is first laid out by date under ``scratch``,
+    so each date's job reads only its own partition; the loop runs over the
+    dates, a list bounded by the calendar.
     """
     write_partitioned(daily_table, scratch, "stage_date")
     by_date = spark.read.schema(schemas.DAILY_TRADES).option("basePath", scratch).parquet(scratch)
