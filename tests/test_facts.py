@@ -115,3 +115,20 @@ def test_orphan_keys_ignores_null_keys(spark):
     facts = spark.createDataFrame([(10, 1), (11, 99), (12, None), (13, 2)], "trade_id long, company_sk int")
     assert [r.trade_id for r in orphan_keys(facts, dim, "company_sk").collect()] == [11]
     assert [r.trade_id for r in orphan_keys(facts, dim, "company_sk", max_broadcast_rows=0).collect()] == [11]
+
+
+def test_daily_job_loads_a_day_and_reruns_unchanged(spark, small_root, scratch):
+    from tradeflow.sinks.files import stage_day
+
+    daily = tables.daily_trades(spark, small_root)
+    day = daily.agg(F.min("stage_date")).first()[0]
+    stage_day(daily, f"{scratch}/files", day)
+    dim = warehouse.company_dimension(spark, small_root)
+    results = []
+    for _ in range(2):
+        assert warehouse.daily_job(spark, f"{scratch}/files", day, f"{scratch}/wh", dim)
+        results.append((spark.read.parquet(f"{scratch}/wh/staging").count(),
+                        spark.read.parquet(f"{scratch}/wh/day_facts").drop("source_date").collect()))
+    assert results[0][0] == results[1][0] == daily.where(F.col("stage_date") == F.lit(day)).count()
+    assert sorted(results[0][1]) == sorted(results[1][1])
+    assert not warehouse.daily_job(spark, f"{scratch}/files", day - dt.timedelta(days=1), f"{scratch}/wh", dim)

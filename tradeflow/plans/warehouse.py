@@ -13,10 +13,11 @@ from tradeflow.operators.calendar import build_date_dimension
 from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades
 from tradeflow.operators.joins import attach_by_key, maybe_broadcast
 from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
-from tradeflow.plans.staging import DAILY_TS_SQL
+from tradeflow.plans.staging import DAILY_TS_SQL, load_day
 from tradeflow.session import workspace
 from tradeflow.sinks.files import replace_partition, write_parquet, write_partitioned
 from tradeflow.sources import tables
+from tradeflow.sources.files import scan_day_or_empty
 
 # Source tags of lineage-derived trade keys (see operators.keys.lineage_ids).
 HISTORY_TAG = 1
@@ -413,3 +414,25 @@ SELECT CAST(strftime(trade_date, '%Y%m%d') AS INTEGER) AS date_key, company_sk,
        TIMESTAMP '2027-01-01 00:00:00' AS created_at
 FROM keyed
 """
+
+
+def daily_job(spark: SparkSession, staged_root: str, day: dt.date, warehouse_root: str, dim_company: DataFrame,
+              load_time=DEFAULT_LOAD_TIME) -> bool:
+    """The once-a-day job: stage, check and load the file of ``day``. Returns False when it has no file.
+
+    Under ``warehouse_root`` it replaces the day's partition of ``staging``
+    (the file as staged), of ``quarantine`` (rows failing a check, with their
+    reasons) and of ``day_facts`` (facts of the file's parseable rows). Every
+    step replaces only that day, so a rerun changes nothing, and a date with no
+    file changes nothing at all.
+    """
+    rows, found = scan_day_or_empty(spark, staged_root, day)
+    if not found:
+        return False
+    staged = rows.withColumn("stage_date", F.lit(day))
+    load_day(staged, f"{warehouse_root}/staging", day, mode="replace")
+    _, bad = daily.split_valid(staged)
+    replace_partition(bad, f"{warehouse_root}/quarantine", "stage_date", day)
+    load_day_facts(staged, dim_company, day, f"{warehouse_root}/day_facts", f"{warehouse_root}/day_facts_set_aside",
+                   load_time)
+    return True
