@@ -53,37 +53,45 @@ def read_lake(spark: SparkSession, target: str) -> DataFrame:
 # ---- runners over a folder of tables -------------------------------------------------------
 
 def run_historical_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-symbol plain average price and volume over the history, written as Parquet and shown."""
     return historical_report(spark, tables.table_path(root, "trade_history"),
                              workspace(spark, "historical-report"))
 
 
 def run_symbol_total_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Total volume per symbol over the history."""
     return aggregates.symbol_volume(tables.trade_history(spark, root))
 
 
 def run_monthly_symbol_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and plain mean price and volume per symbol and calendar month."""
     return aggregates.monthly_symbol_averages(tables.trade_history(spark, root))
 
 
 def run_history_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Trade numbers of the history that are NULL or repeated, with their row counts."""
     return aggregates.key_violations(tables.trade_history(spark, root), "trade_id")
 
 
 def run_non_trading_day_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and volume per history date on which the exchange is closed."""
     return aggregates.closed_day_trades(tables.trade_history(spark, root), tables.market_holidays(spark, root))
 
 
 def run_redelivered_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per trade date: rows, distinct trade numbers and surplus re-delivered copies."""
     return aggregates.redelivered_copies(tables.trade_history(spark, root))
 
 
 def run_export_history_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the history as headed CSV and read it back."""
     target = workspace(spark, "history-csv")
     export_history_csv(tables.trade_history(spark, root), target)
     return scan_csv(spark, target, schemas.TRADE_HISTORY)
 
 
 def run_history_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Store the history as Parquet partitioned by trade date and read it back."""
     target = workspace(spark, "history-lake")
     history_to_lake(tables.trade_history(spark, root), target)
     return read_lake(spark, target)

@@ -30,32 +30,39 @@ def trade_messages_from_daily(daily: DataFrame) -> tuple[DataFrame, DataFrame]:
 # ---- runners over a folder of tables -------------------------------------------------------
 
 def run_decode_trade_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message decoded into its four trade fields."""
     return messages.decode_trades(tables.trade_messages(spark, root))
 
 
 def run_message_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per message: event instant, exchange-local time and date, delay behind the broker."""
     return messages.event_times(tables.trade_messages(spark, root))
 
 
 def run_messages_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Messages as canonical trades with exchange-local trade time and date."""
     return messages.canonical_messages(tables.trade_messages(spark, root))
 
 
 def run_round_message_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Per message: the decoded price and that price rounded to cents, ties to even."""
     return messages.rounded_prices(tables.trade_messages(spark, root))
 
 
 def run_message_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, volume and plain mean price per exchange-local date and symbol."""
     return messages.message_day_summary(tables.trade_messages(spark, root))
 
 
 def run_quarantine_bad_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that cannot give a complete trade, with the first failing check."""
     target = workspace(spark, "message-quarantine")
     write_parquet(messages.quarantine_reasons(tables.trade_messages(spark, root)), target)
     return spark.read.parquet(target)
 
 
 def run_publish_trade_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trades published as keyed JSON messages (unpublished rows set aside)."""
     published, unpublished = trade_messages_from_daily(tables.daily_trades(spark, root))
     target = workspace(spark, "published-messages")
     publish_messages(published, f"{target}/topic")

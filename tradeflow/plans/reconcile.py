@@ -48,6 +48,7 @@ def staged_stream_reconciliation(daily: DataFrame, messages: DataFrame) -> DataF
 
 
 def run_staged_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Staged against streamed trades and volume per trade date and symbol."""
     return staged_stream_reconciliation(tables.daily_trades(spark, root), tables.trade_messages(spark, root))
 
 

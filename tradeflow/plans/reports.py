@@ -145,29 +145,35 @@ def _history_totals(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
 
 
 def run_turnover_by_sector_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume and turnover per sector, year and quarter."""
     totals, dim = _history_totals(spark, root)
     return turnover_by_sector_quarter(totals, dim, date_dimension(spark, root))
 
 
 def run_turnover_by_symbol_year(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume and turnover per company symbol and year."""
     totals, dim = _history_totals(spark, root)
     return turnover_by_symbol_year(totals, dim, date_dimension(spark, root))
 
 
 def run_weekday_volume_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume and mean volume per ISO weekday and trading-day flag."""
     return weekday_volume_profile(date_totals(tables.trade_history(spark, root)), date_dimension(spark, root))
 
 
 def run_daily_symbol_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, volume and turnover per trading day and company symbol."""
     totals, dim = _history_totals(spark, root)
     return daily_symbol_volume(totals, dim, date_dimension(spark, root))
 
 
 def run_averages_by_company_version(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and plain mean price and volume per company version."""
     return averages_by_company_version(tables.trade_history(spark, root), company_dimension(spark, root))
 
 
 def run_current_sector_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Trades, plain mean price and volume per current sector."""
     return current_sector_averages(tables.trade_history(spark, root), company_dimension(spark, root))
 
 

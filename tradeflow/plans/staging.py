@@ -116,6 +116,7 @@ def earliest_stage_date(daily_table: DataFrame) -> dt.date | None:
 # ---- runners over a folder of tables -------------------------------------------------------
 
 def run_daily_load_append(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Append the earliest staged day to an empty staging table."""
     source = tables.daily_trades(spark, root)
     day = day or earliest_stage_date(source)
     target = workspace(spark, "staging-append")
@@ -125,6 +126,7 @@ def run_daily_load_append(spark: SparkSession, root: str, day: dt.date | None =
 
 
 def run_daily_load_replace(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Load the earliest staged day twice with replace semantics (the rerun changes nothing)."""
     source = tables.daily_trades(spark, root)
     day = day or earliest_stage_date(source)
     target = workspace(spark, "staging-replace")
@@ -134,30 +136,36 @@ def run_daily_load_replace(spark: SparkSession, root: str, day: dt.date | None =
 
 
 def run_daily_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Load every staged day into the date-partitioned staging table."""
     target = workspace(spark, "staging-backfill")
     backfill(tables.daily_trades(spark, root), target)
     return read_staging(spark, target, by_date=True)
 
 
 def run_stage_daily_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every staged day as a trades_<date>.csv folder and read them all back."""
     base = workspace(spark, "staged-days")
     stage_all_days(spark, tables.daily_trades(spark, root), f"{base}/files", f"{base}/by-date")
     return scan_staged_days(spark, f"{base}/files")
 
 
 def run_daily_symbol_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Trades and plain mean price and volume per staged file date and symbol."""
     return aggregates.daily_symbol_averages(tables.daily_trades(spark, root))
 
 
 def run_normalize_daily_trade_time(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with their unpadded time typed as a local timestamp."""
     return daily.normalize_trade_time(tables.daily_trades(spark, root))
 
 
 def run_daily_trades_canonical(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows as canonical trades with typed time and trade date."""
     return daily.canonical_daily(tables.daily_trades(spark, root))
 
 
 def run_late_daily_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows that arrived in a later file than their trade date, with days late."""
     return daily.late_rows(tables.daily_trades(spark, root))
 
 
@@ -173,12 +181,14 @@ def validate_for_loading(daily_table: DataFrame, quarantine: str) -> DataFrame:
 
 
 def run_validate_daily_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows failing a check, with all their faults, written to a quarantine table."""
     target = workspace(spark, "daily-quarantine")
     validate_for_loading(tables.daily_trades(spark, root), target)
     return spark.read.parquet(target)
 
 
 def run_staging_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One line per staged file date: rows, bad times, late rows, NULL prices, symbols, volume."""
     return daily.load_audit(tables.daily_trades(spark, root))
 
 

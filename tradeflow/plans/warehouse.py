@@ -169,6 +169,7 @@ def load_star_schema(spark: SparkSession, observations: DataFrame, holidays: Dat
 # ---- runners over a folder of tables -------------------------------------------------------
 
 def run_build_company_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The type-2 company dimension from all observations, written and read back."""
     dim, quarantine = companies.build_company_dimension(tables.company_observations(spark, root))
     target = workspace(spark, "dim-company")
     write_parquet(dim, f"{target}/dim_company")
@@ -177,26 +178,32 @@ def run_build_company_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_current_companies(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of every company."""
     return companies.current_companies(company_dimension(spark, root))
 
 
 def run_company_versions_as_of(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DEFAULT) -> DataFrame:
+    """The version of every company valid on 2023-06-30."""
     return companies.versions_as_of(company_dimension(spark, root), as_of)
 
 
 def run_observation_column_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Company observations breaking a column rule, one row per rule."""
     return companies.column_violations(tables.company_observations(spark, root))
 
 
 def run_observation_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols and dates with more than one distinct (name, sector)."""
     return companies.observation_conflicts(tables.company_observations(spark, root))
 
 
 def run_backdated_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Observations received after a later-dated one of the same symbol."""
     return companies.backdated_observations(tables.company_observations(spark, root))
 
 
 def run_merge_company_batch(spark: SparkSession, root: str, cutoff: dt.date = MERGE_CUTOFF) -> DataFrame:
+    """The dimension of observations before 2025 merged with the later ones as one batch."""
     obs = tables.company_observations(spark, root)
     existing, _ = companies.build_company_dimension(obs.where(F.col("received_on") < F.lit(cutoff)))
     target = workspace(spark, "dim-company-merge")
@@ -209,6 +216,7 @@ def run_merge_company_batch(spark: SparkSession, root: str, cutoff: dt.date = ME
 
 
 def run_replay_company_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension maintained one received day at a time from empty."""
     dim, history, quarantine = replay.replay_company_batches(tables.company_observations(spark, root))
     target = workspace(spark, "dim-company-replay")
     write_parquet(history, f"{target}/history")
@@ -217,12 +225,14 @@ def run_replay_company_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The trading calendar of 2019-2027, written and read back."""
     target = workspace(spark, "dim-date")
     write_parquet(date_dimension(spark, root), target)
     return read_dimension(spark, target, schemas.DIM_DATE)
 
 
 def run_build_fact_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the whole history, written partitioned by date key and read back."""
     facts = build_fact_trades(history_with_keys(spark, root), company_dimension(spark, root))
     target = workspace(spark, "fact-trades")
     write_partitioned(facts, target, "date_key")
@@ -230,6 +240,7 @@ def run_build_fact_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_load_day_facts(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Facts of the earliest staged file, loaded twice (the reload changes nothing)."""
     source = tables.daily_trades(spark, root)
     day = day or source.agg(F.min("stage_date")).first()[0]
     target = workspace(spark, "day-facts")
@@ -241,15 +252,18 @@ def run_load_day_facts(spark: SparkSession, root: str, day: dt.date | None = Non
 
 
 def run_load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Write both dimensions and the facts; row counts and broken references per table."""
     return load_star_schema(spark, tables.company_observations(spark, root), tables.market_holidays(spark, root),
                             history_with_keys(spark, root), workspace(spark, "star-schema"))
 
 
 def run_company_key_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Every history trade with the key of the company version valid on its date."""
     return companies.lookup_company_key(tables.trade_history(spark, root), company_dimension(spark, root))
 
 
 def run_trades_in_quarter(spark: SparkSession, root: str, year: int = 2024, quarter: int = 1) -> DataFrame:
+    """Facts of 2024 Q1 with their calendar date and trading-day flag."""
     first = dt.date(year, 3 * quarter - 2, 1)
     after = dt.date(year + (quarter == 4), (3 * quarter) % 12 + 1, 1)
     # The quarter's dates bound trade_date, so the filter reaches the Parquet scan.
@@ -260,11 +274,13 @@ def run_trades_in_quarter(spark: SparkSession, root: str, year: int = 2024, quar
 
 
 def run_trades_with_company(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact with the symbol, name and sector of its company version."""
     dim = company_dimension(spark, root)
     return trades_with_company(build_fact_trades(history_with_keys(spark, root), dim), dim)
 
 
 def run_orphan_trade_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """History trades whose symbol no observation lists."""
     listed = (tables.company_observations(spark, root).select(F.col("symbol").alias("_listed"))
               .where(F.col("_listed").isNotNull()).distinct())
     history = tables.trade_history(spark, root)
@@ -273,6 +289,7 @@ def run_orphan_trade_symbols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_trades_before_listing(spark: SparkSession, root: str) -> DataFrame:
+    """History trades dated before their symbol's first company version."""
     firsts = companies.first_listing(company_dimension(spark, root)).withColumnRenamed("symbol", "_listed")
     history = tables.trade_history(spark, root).where(F.col("trade_date").isNotNull())
     joined = history.join(maybe_broadcast(firsts), (F.col("symbol") == F.col("_listed"))

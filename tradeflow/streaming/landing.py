@@ -29,6 +29,7 @@ def land_trade_messages(messages: DataFrame, sink: str, checkpoint: str, availab
 
 
 def run_land_trade_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded messages appended exactly once to a Parquet table, read back."""
     base = workspace(spark, "landed-messages")
     messages = read_messages(spark, root, glob="trade_messages.parquet")
     land_trade_messages(messages, f"{base}/table", f"{base}/checkpoint", available_now=True).awaitTermination()

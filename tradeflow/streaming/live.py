@@ -109,8 +109,10 @@ def _run_to_end(spark: SparkSession, root: str, label: str, job) -> DataFrame:
 
 
 def run_live_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Running total volume per symbol over the message stream, as its last snapshot."""
     return _run_to_end(spark, root, "live-volume", live_volume)
 
 
 def run_live_average_price(spark: SparkSession, root: str) -> DataFrame:
+    """Running plain mean price and volume per symbol over the stream, as its last snapshot."""
     return _run_to_end(spark, root, "live-average-price", live_average_price)
