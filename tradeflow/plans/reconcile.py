@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators.daily import canonical_daily
 from tradeflow.operators.messages import canonical_messages
+from tradeflow.plans.messages import MESSAGES_CANONICAL_SQL
+from tradeflow.plans.staging import DAILY_CANONICAL_SQL
 from tradeflow.sources import tables
 
 
@@ -54,10 +56,7 @@ def run_staged_stream_reconciliation(spark: SparkSession, root: str) -> DataFram
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------
 
-def _reconciliation_sql() -> str:
-    from tradeflow.plans.messages import MESSAGES_CANONICAL_SQL
-    from tradeflow.plans.staging import DAILY_CANONICAL_SQL
-    return f"""
+STAGED_STREAM_RECONCILIATION_SQL = f"""
 WITH s AS (
   SELECT trade_date, symbol, CAST(count(*) AS BIGINT) AS staged_trades, CAST(sum(volume) AS BIGINT) AS staged_volume
   FROM ({DAILY_CANONICAL_SQL}) WHERE trade_date IS NOT NULL GROUP BY ALL),
@@ -71,6 +70,3 @@ SELECT coalesce(s.trade_date, m.trade_date) AS trade_date,
        coalesce(s.staged_volume, 0) - coalesce(m.message_volume, 0) AS volume_gap
 FROM s FULL OUTER JOIN m ON s.trade_date = m.trade_date AND s.symbol IS NOT DISTINCT FROM m.symbol
 """
-
-
-STAGED_STREAM_RECONCILIATION_SQL = _reconciliation_sql()
