@@ -20,6 +20,8 @@ def build_session(master: str = "local[*]", app_name: str = "tradeflow",
     which matters because one symbol can carry a large share of all trades.
     Coalesced partitions may be as small as 64 KB: writes partitioned by date
     open a file per date and task, so a small table still needs several tasks.
+    Listing a table's partition folders runs as at most 64 tasks instead of one
+    task per folder (thousands for a table partitioned by date).
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
@@ -29,6 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "tradeflow",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+               .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
                .config("spark.sql.session.timeZone", "UTC"))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
