@@ -11,7 +11,7 @@ from tradeflow.operators.aggregates import symbol_averages, symbol_volume
 from tradeflow.operators.messages import decode_trades, landed_rows
 from tradeflow.sources import tables
 from tradeflow.sources.messages import read_messages
-from tradeflow.streaming.landing import land_trade_messages
+from tradeflow.streaming.landing import land_trade_messages, read_landed
 from tradeflow.streaming.live import live_average_price, live_volume
 
 
@@ -75,8 +75,9 @@ def test_landing_is_exactly_once_across_restarts(spark, small_root, scratch):
     for _ in range(2):  # the second restart finds nothing new
         land_trade_messages(read_messages(spark, f"{scratch}/topic"), f"{scratch}/table", f"{scratch}/ckpt",
                             available_now=True).awaitTermination()
-    landed = spark.read.parquet(f"{scratch}/table")
+    landed = read_landed(spark, f"{scratch}/table")
     assert landed.count() == messages.count()
+    assert spark.read.parquet(f"{scratch}/table").select("broker_date").distinct().count() > 1
     assert landed.select("partition", "offset").distinct().count() == messages.count()
     want = landed_rows(messages)
     assert landed.exceptAll(want).count() == 0 and want.exceptAll(landed).count() == 0

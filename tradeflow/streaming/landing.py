@@ -11,15 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
+from tradeflow.functions.timeparse import wall_clock
 from tradeflow.operators.messages import landed_rows
 from tradeflow.session import workspace
 from tradeflow.sources.messages import read_messages
 
+LANDED_COLUMNS = ["partition", "offset", "broker_time", "symbol", "price", "volume", "event_time_text"]
+
 
 def land_trade_messages(messages: DataFrame, sink: str, checkpoint: str, available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Append every decoded message to the Parquet table at ``sink``."""
-    writer = (landed_rows(messages).writeStream.format("parquet").outputMode("append")
+    """Append every decoded message to the Parquet table at ``sink``.
+
+    The table is partitioned by ``broker_date`` (the broker time's UTC date), so
+    later jobs read single days; a micro-batch touches only the few dates its
+    messages arrived on.
+    """
+    rows = landed_rows(messages).withColumn("broker_date", F.to_date(wall_clock("broker_time", 0)))
+    writer = (rows.writeStream.format("parquet").outputMode("append").partitionBy("broker_date")
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -33,4 +44,9 @@ def run_land_trade_messages(spark: SparkSession, root: str) -> DataFrame:
     base = workspace(spark, "landed-messages")
     messages = read_messages(spark, root, glob="trade_messages.parquet")
     land_trade_messages(messages, f"{base}/table", f"{base}/checkpoint", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return read_landed(spark, f"{base}/table")
+
+
+def read_landed(spark: SparkSession, sink: str) -> DataFrame:
+    """The landed messages (through the sink's commit log, so only committed batches)."""
+    return spark.read.parquet(sink).select(*LANDED_COLUMNS)
