@@ -45,6 +45,9 @@ CASES = [
     (messages.run_quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     (live.run_live_volume, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
                            "SELECT symbol, CAST(sum(volume) AS BIGINT) AS total_volume FROM d GROUP BY symbol"),
+    (live.run_live_average_price, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
+                                  "SELECT symbol, avg(price) AS avg_price, CAST(avg(volume) AS DOUBLE) AS avg_volume "
+                                  "FROM d GROUP BY symbol"),
     (landing.run_land_trade_messages, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
                                       'SELECT partition, "offset", broker_time, symbol, price, volume, '
                                       '"timestamp" AS event_time_text FROM d'),
