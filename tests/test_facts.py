@@ -132,3 +132,13 @@ def test_daily_job_loads_a_day_and_reruns_unchanged(spark, small_root, scratch):
     assert results[0][0] == results[1][0] == daily.where(F.col("stage_date") == F.lit(day)).count()
     assert sorted(results[0][1]) == sorted(results[1][1])
     assert not warehouse.daily_job(spark, f"{scratch}/files", day - dt.timedelta(days=1), f"{scratch}/wh", dim)
+
+
+def test_fact_keys_do_not_depend_on_a_filter(spark, small_root):
+    dim = warehouse.company_dimension(spark, small_root)
+    in_q1 = (F.col("trade_date") >= F.lit(D(2024, 1, 1))) & (F.col("trade_date") < F.lit(D(2024, 4, 1)))
+    quarter = build_fact_trades(warehouse.history_with_keys(spark, small_root, where=in_q1), dim)
+    full = build_fact_trades(warehouse.history_with_keys(spark, small_root), dim)
+    part = full.where((F.col("date_key") >= 20240101) & (F.col("date_key") < 20240401))
+    assert quarter.count() > 0
+    assert quarter.exceptAll(part).count() == 0 and part.exceptAll(quarter).count() == 0
