@@ -46,23 +46,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, registering it with the context.
 
     The folder comes from the session (``spark.checkpoint.dir``) or from an
-    earlier ``setCheckpointDir``. A job cannot run without one: reliable
-    checkpoints and streaming state must live on storage every executor sees.
+    earlier ``setCheckpointDir``. Where neither is set, it lies in the warehouse
+    (``spark.sql.warehouse.dir``), which all executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if current is None and configured:
-        sc.setCheckpointDir(configured)
-        current = sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if current is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder all executors share")
-    # getCheckpointDir() adds a per-application subfolder; use its parent as the root.
-    return current.rstrip("/").rsplit("/", 1)[0]
+    if not configured and sc.getCheckpointDir():
+        # getCheckpointDir() adds a per-application subfolder; use its parent as the root.
+        return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+#: Folders that this process has made, which it may remove again.
+_made: list[str] = []
 
 
 def workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
-    return f"{ensure_checkpoint_dir(spark)}/tradeflow/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{ensure_checkpoint_dir(spark)}/tradeflow/{label}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    return path
+
+
+def remove_workspaces(spark: SparkSession) -> None:
+    """Remove the folders that this process made with ``workspace``, once nothing reads them any more."""
+    jvm = spark.sparkContext._jvm
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
