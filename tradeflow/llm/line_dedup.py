@@ -31,14 +31,14 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(BLANKS)), UPPER, UPPER.lower())
 
 
-def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text") -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text",
+                      doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with the common lines cut from ``text``, and the columns ``n_lines`` and ``n_dropped``.
 
-    A document is known by two hashes of its text: what it loses depends on the text alone,
-    and copies share the answer. Each line's key is a pair of 64-bit hashes.
+    A document is known by two hashes of its id and text, so rows that repeat share the answer. Each line's key is a pair of 64-bit hashes.
     """
-    keyed = (docs.select(whole_text(text).alias("text"))
-             .select(*text_keys(), F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("pos", "key"))
+    keyed = (docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
+             .select(*doc_keys(), F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("pos", "key"))
              .where(F.length("key") >= min_chars)
              .select("doc_a", "doc_b", "pos", *line_hashes()))
     per_doc = (docs.select(F.explode(F.array_distinct(F.transform(lines_of(whole_text(text)), line_key))).alias("key"))
@@ -48,8 +48,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
     dropped = (keyed.withColumn("salt", F.pmod(F.hash("doc_a", "pos"), F.lit(SALTS)))
                .join(common, ["line_a", "line_b", "salt"])
                .groupBy("doc_a", "doc_b").agg(F.collect_set("pos").alias("drop")))
-    lines = (docs.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
-             .select("row", "text", *text_keys())
+    lines = (docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), whole_text(text).alias("text"))
+             .select("row", "text", *doc_keys())
              .join(dropped, ["doc_a", "doc_b"], "left")
              .select("row", "drop", lines_of(F.col("text")).alias("lines")))
     kept = F.filter("lines", lambda line, i: ~F.array_contains(F.col("drop"), i))
@@ -60,8 +60,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
                     (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped")))
 
 
-def text_keys() -> list[Column]:
-    return [F.xxhash64("text").alias("doc_a"), F.xxhash64(F.lit(1), "text").alias("doc_b")]
+def doc_keys() -> list[Column]:
+    return [F.xxhash64("id", "text").alias("doc_a"), F.xxhash64(F.lit(1), "id", "text").alias("doc_b")]
 
 
 def line_hashes() -> list[Column]:

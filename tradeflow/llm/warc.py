@@ -21,12 +21,14 @@ import hashlib
 import re
 from base64 import b32encode
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tradeflow.llm.common import saved, table, whole_text
 from tradeflow.session import workspace
@@ -139,42 +141,6 @@ def split_entries(candidates: DataFrame) -> DataFrame:
                  .select("file", "split", "base", "entry", F.last("last", ignorenulls=True).over(before).alias("owner")), "warc-entries")
 
 
-def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Glue each true record's pieces together; what a split ends or begins with may be part of a record."""
-    schema = pa.schema([("file", pa.int64()), ("start", pa.int64()), ("part", pa.int64()), ("whole", pa.bool_()), ("record", pa.binary())])
-    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
-    key, out, size = None, [], 0
-    start, need, held, begun = None, 0, [], 0
-    for batch in batches:
-        for file, split, value, base, entry, owner in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if key != (file, split):
-                if held:
-                    out.append((key[0], start, begun, False, b"".join(held)))
-                key, end = (file, split), base
-                start, need, held, begun = owner, entry if entry is not None else float("inf"), [], base
-                if split == 0:
-                    end, value = base + len(value) + len(MAGIC), None
-            if value is not None:
-                at = end - len(MAGIC)
-                if at >= need:
-                    if held:
-                        out.append((file, start, begun, False, b"".join(held)))
-                    start, begun, held = at, at, []
-                    need = at + next_record(value.partition(b"\r\n\r\n")[0])
-                held.append(MAGIC + value)
-                end += len(value) + len(MAGIC)
-                if begun == start and end - len(MAGIC) >= need - 4:
-                    out.append((file, start, begun, True, b"".join(held)))
-                    held = []
-                size += len(value)
-            if size > 8 << 20:
-                yield batch_of(out)
-                out, size = [], 0
-    if held:
-        out.append((key[0], start, begun, False, b"".join(held)))
-    yield batch_of(out)
-
-
 RECORD = T.StructType([T.StructField(n, t) for n, t in (
     ("record_type", T.StringType()), ("record_id", T.StringType()), ("refers_to", T.StringType()), ("url", T.StringType()),
     ("payload_bytes", T.LongType()), ("payload_digest", T.StringType()), ("payload", T.BinaryType()))])
@@ -195,6 +161,52 @@ def parse_record(record: bytes, with_payload: bool) -> tuple:
             payload if with_payload and kind != "revisit" else None)
 
 
+#: A parsed record, or a piece of one that other splits complete.
+FOUND = T.StructType([*RECORD.fields, *(T.StructField(n, t) for n, t in (
+    ("file", T.LongType()), ("start", T.LongType()), ("part", T.LongType()), ("piece", T.BinaryType())))])
+
+
+def split_records(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
+    """Parse the true records of each split; what a split begins or ends with may be part of a record."""
+    schema = to_arrow_schema(FOUND)
+    batch_of = lambda rows: pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+    key, out, size = None, [], 0
+    start, need, held, begun = None, 0, [], 0
+
+    def unfinished() -> tuple:
+        return (*[None] * len(RECORD), key[0], start, begun, b"".join(held))
+
+    for batch in batches:
+        for file, split, value, base, entry, owner in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key != (file, split):
+                if held:
+                    out.append(unfinished())
+                key, end = (file, split), base
+                start, need, held, begun = owner, entry if entry is not None else float("inf"), [], base
+                if split == 0:
+                    end, value = base + len(value) + len(MAGIC), None
+            if value is None:
+                continue
+            at = end - len(MAGIC)
+            if at >= need:
+                if held:
+                    out.append(unfinished())
+                start, begun, held = at, at, []
+                need = at + next_record(value.partition(b"\r\n\r\n")[0])
+            held.append(MAGIC + value)
+            end += len(value) + len(MAGIC)
+            size += len(value)
+            if begun == start and end - len(MAGIC) >= need - 4:
+                out.append((*parse_record(b"".join(held), with_payload), *[None] * 4))
+                held = []
+            if size > 8 << 20:
+                yield batch_of(out)
+                out, size = [], 0
+    if held:
+        out.append(unfinished())
+    yield batch_of(out)
+
+
 def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record of the uncompressed archives in ``path``, with its payload if asked for."""
     found = pieces(spark, path)
@@ -202,18 +214,17 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
                          F.expr(r"""CASE WHEN instr(value, '\r\n\r\n') > 0
                                 THEN cast(substring_index(cast(value AS STRING), '\r\n\r\n', 1) AS BINARY) END""").alias("head"))
     candidates = saved(heads.mapInArrow(split_chains, "file long, split long, at long, leaves long, last long"), "warc-chains")
-    parts = (found.join(split_entries(candidates), ["file", "split"]).select("file", "split", "value", "base", "entry", "owner")
-             .mapInArrow(fragments, "file long, start long, part long, whole boolean, record binary"))
+    parts = saved(found.join(split_entries(candidates), ["file", "split"]).select("file", "split", "value", "base", "entry", "owner")
+                  .mapInArrow(partial(split_records, with_payload=with_payload), FOUND), "warc-records")
+    glued = (parts.where("piece IS NOT NULL").groupBy("file", "start")
+             .agg(F.array_sort(F.collect_list(F.struct("part", "piece"))).alias("parts"))
+             .select(F.expr("cast(concat_ws('', transform(parts, p -> cast(p.piece AS STRING))) AS BINARY)").alias("record")))
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame([parse_record(x, with_payload) for x in frame.record], columns=RECORD.names)
 
-    parts = saved(parts, "warc-records")
-    glued = (parts.where("NOT whole").groupBy("file", "start")
-             .agg(F.array_sort(F.collect_list(F.struct("part", "record"))).alias("parts"))
-             .select(F.expr("cast(concat_ws('', transform(parts, p -> cast(p.record AS STRING))) AS BINARY)").alias("record")))
-    return parts.where("whole").select("record").unionByName(glued).mapInPandas(parse, RECORD)
+    return parts.where("piece IS NULL").select(*RECORD.names).unionByName(glued.mapInPandas(parse, RECORD))
 
 
 def run_warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
