@@ -34,7 +34,9 @@ from tradeflow.llm.common import slices, table
 
 WORD = re.compile(r" +[^ ]*")
 #: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
+#: Words solved side by side; the arrays for them take about a kilobyte each.
+SOLVED = 20_000
 
 
 @dataclass(frozen=True)
@@ -199,7 +201,8 @@ class Encoder(dict):
                 numbers += map(self.__getitem__, WORD.findall(f" {text}"))
             ends.append(len(numbers))
         if self.new:
-            tokens, counts = best_pieces([w.encode() for w in self.new], self.model)
+            solved = [best_pieces([w.encode() for w in self.new[i:i + SOLVED]], self.model) for i in range(0, len(self.new), SOLVED)]
+            tokens, counts = (np.concatenate(x) for x in zip(*solved, strict=True))
             self.starts = np.r_[self.starts, len(self.tokens) + np.cumsum(counts) - counts]
             self.tokens, self.counts, self.new = np.r_[self.tokens, tokens.astype(np.int32)], np.r_[self.counts, counts], []
         number = np.array(numbers, np.int64)
@@ -209,46 +212,58 @@ class Encoder(dict):
                                         mask=pa.array([t is None for t in texts]))
 
 
-def _added(docs: DataFrame, source: str, name: str, kind: str, task) -> DataFrame:
-    """``docs`` with the column ``name`` that ``task`` makes of each Arrow batch's column ``source``."""
-    kept = [c for c in docs.columns if c != name]
-    short = [f"c{i}" for i in range(len(kept))]
+class Decoder:
+    """Turns lists of tokens back into texts."""
+
+    def __init__(self, model: Pieces) -> None:
+        self.length = np.array([len(t) for t in model.texts])
+        self.start, self.flat = np.cumsum(self.length) - self.length, np.frombuffer(b"".join(model.texts), np.uint8)
+
+    def decode(self, lists: pa.ListArray) -> list[str | None]:
+        ids = lists.flatten().to_numpy()
+        ends = np.cumsum(np.r_[0, lists.value_lengths().fill_null(0).to_numpy()])
+        data = self.flat[spread(self.start[ids], self.length[ids])].tobytes()
+        cuts = np.r_[0, np.cumsum(self.length[ids])][ends].tolist()
+        return [data[a:b].decode("utf-8", "replace")[1:] if ok else None
+                for a, b, ok in zip(cuts[:-1], cuts[1:], lists.is_valid().to_pylist(), strict=True)]
+
+
+def _added(docs: DataFrame, source: str, new: dict[str, str], task) -> DataFrame:
+    """``docs`` with the columns ``new`` (name and type) that ``task`` makes of each Arrow batch's column ``source``."""
+    kept = [c for c in docs.columns if c not in new]
+    short, made = [f"c{i}" for i in range(len(kept))], [f"new{i}" for i in range(len(new))]
     rows = docs.select(*[F.col(f"`{c}`").alias(s) for c, s in zip(kept, short, strict=True)], F.col(f"`{source}`").alias("value"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, made in task(batches):
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], [*short, "value"])
+        for part, columns in task(batches):
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], *columns], [*short, *made])
 
-    return rows.mapInArrow(run, rows.select(*short, F.lit(None).cast(kind).alias("value")).schema).toDF(*kept, name)
+    schema = rows.select(*short, *[F.lit(None).cast(t).alias(m) for m, t in zip(made, new.values(), strict=True)]).schema
+    return rows.mapInArrow(run, schema).toDF(*kept, *new)
 
 
-def encode(docs: DataFrame, model: Broadcast[Pieces], text: str = "text", name: str = "token_ids") -> DataFrame:
-    """``docs`` with the tokens of ``text``."""
+def encode(docs: DataFrame, model: Broadcast[Pieces], text: str = "text", name: str = "token_ids", exact: str | None = None) -> DataFrame:
+    """``docs`` with the tokens of ``text``, and if ``exact`` names a column, whether they decode to the text again."""
     def task(batches):
-        encoder = Encoder(model.value)
+        encoder, decoder = Encoder(model.value), Decoder(model.value)
         for batch in batches:
-            for part in slices(batch, "value"):
-                yield part, encoder.encode(part.column("value").to_pylist())
-    return _added(docs, text, name, "array<int>", task)
+            for part in slices(batch, "value", 1 << 20):
+                texts = part.column("value").to_pylist()
+                tokens = encoder.encode(texts)
+                same = [pa.array([a == b for a, b in zip(decoder.decode(tokens), texts, strict=True)], pa.bool_())] if exact else []
+                yield part, [tokens, *same]
+    return _added(docs, text, {name: "array<int>"} | ({exact: "boolean"} if exact else {}), task)
 
 
 def decode(docs: DataFrame, model: Broadcast[Pieces], tokens: str = "token_ids", name: str = "decoded") -> DataFrame:
     """``docs`` with the text that ``tokens`` stand for. Bytes that form no character become U+FFFD."""
     def task(batches):
-        texts = model.value.texts
-        length = np.array([len(t) for t in texts])
-        start, flat = np.cumsum(length) - length, np.frombuffer(b"".join(texts), np.uint8)
+        decoder = Decoder(model.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                lists = part.column("value")
-                ids = lists.flatten().to_numpy()
-                ends = np.cumsum(np.r_[0, lists.value_lengths().fill_null(0).to_numpy()])
-                data = flat[spread(start[ids], length[ids])].tobytes()
-                cuts = np.r_[0, np.cumsum(length[ids])][ends].tolist()
-                yield part, pa.array([data[a:b].decode("utf-8", "replace")[1:] if ok else None
-                                      for a, b, ok in zip(cuts[:-1], cuts[1:], lists.is_valid().to_pylist(), strict=True)], pa.string())
-    return _added(docs, tokens, name, "string", task)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                yield part, [pa.array(decoder.decode(part.column("value")), pa.string())]
+    return _added(docs, tokens, {name: "string"}, task)
 
 
 def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[Pieces]:
@@ -260,7 +275,5 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[Pieces
 
 def run_sentencepiece(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens, and whether they decode to its text again."""
-    model = vocabulary(spark)
-    docs = decode(encode(table(spark, root, "documents").select("doc_id", "text"), model), model)
-    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids",
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    docs = encode(table(spark, root, "documents").select("doc_id", "text"), vocabulary(spark), exact="exact")
+    return docs.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "exact")
