@@ -52,9 +52,10 @@ def write_warc(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     """Write ``pages`` (page_id, url, html) to the folder ``path``; payloads under ``min_bytes`` are never revisits."""
     rows = (pages.select("page_id", "url", whole_text("html").alias("html"))
             .withColumns({"sha1": F.sha1("html"), "bytes": F.octet_length("html")}))
+    # Saved, so that Spark knows its size: pages are shuffled only if it is too large to send to every executor.
     shared = (rows.where(F.col("bytes") >= min_bytes).groupBy("sha1").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
               .where("n > 1").select("sha1", "response", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    rows = rows.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS))).join(shared, ["sha1", "salt"], "left")
+    rows = rows.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS))).join(saved(shared, "warc-shared"), ["sha1", "salt"], "left")
     revisit = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     page = F.coalesce(F.col("page_id").cast("string"), F.lit("none"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit("\r\n\r\n"))
