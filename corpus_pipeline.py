@@ -14,7 +14,7 @@ from tradeflow.llm.jaccard_join import jaccard_classes
 from tradeflow.llm.language_id import UNKNOWN, identify, train
 from tradeflow.llm.line_dedup import drop_common_lines
 from tradeflow.llm.mixing import mix_sources
-from tradeflow.llm.sentencepiece import decode, encode, vocabulary
+from tradeflow.llm.sentencepiece import encode, vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +41,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``exact`` says that the tokens decode to the same text."""
-    model = vocabulary(spark)
-    return (decode(encode(docs, model), model)
-            .select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
-                    F.col("decoded").eqNullSafe(F.col("text")).alias("exact")))
+    return (encode(docs, vocabulary(spark), exact="exact")
+            .select("doc_id", "source", "lang", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), "exact"))
 
 
 STAGES = [
