@@ -1,19 +1,29 @@
 """Command line: run any job over a folder of input tables.
 
     python -m tradeflow list
+    python -m tradeflow load-day --staged /data/staged --date 2025-01-02 --table /data/staging [--mode append]
+    python -m tradeflow load-day --staged /data/staged --date 2025-01-02 --jdbc jdbc:postgresql://host/db --table staging
     python -m tradeflow run turnover_by_sector_quarter --root /data/tables [--out /data/out] [--master local[8]]
 
 Without ``--out`` the first rows are printed; with it the result is written as
 Parquet (replacing ``--out``). The checkpoint folder comes from the session's
-``spark.checkpoint.dir`` or ``--checkpoint-dir``.
+``spark.checkpoint.dir`` or ``--checkpoint-dir``. Master and shuffle settings
+given to ``spark-submit`` stay unless ``--master`` replaces the first.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import inspect
 
+from tradeflow.plans.staging import daily_load, staging_rows
+from tradeflow.session import build_session, temporary_workspaces
+from tradeflow.sinks.files import preview, write_parquet
+from tradeflow.sinks.tables import append_jdbc
+from tradeflow.sources.files import scan_day_or_empty
+
 MODULES = ["tradeflow.plans.history", "tradeflow.plans.staging", "tradeflow.plans.messages",
            "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile", "tradeflow.streaming.live",
            "tradeflow.streaming.landing"]
@@ -38,8 +48,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--root", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
-    run.add_argument("--master", default=None)
-    run.add_argument("--checkpoint-dir", default=None)
+    load = sub.add_parser("load-day", help="load one staged day's file into a Parquet or database table")
+    load.add_argument("--staged", required=True, help="folder holding trades_<date>.csv")
+    load.add_argument("--date", required=True, type=dt.date.fromisoformat)
+    load.add_argument("--table", required=True, help="path of the Parquet table, or name of the database table")
+    load.add_argument("--jdbc", help="database URL; its table is appended to")
+    load.add_argument("--mode", choices=["append", "replace"], default="replace", help="for a Parquet table")
+    for command in (run, load):
+        command.add_argument("--master", default=None)
+        command.add_argument("--checkpoint-dir", default=None)
     run.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -49,18 +66,25 @@ def main(argv: list[str] | None = None) -> None:
             doc = (inspect.getdoc(available[name]) or "").splitlines()
             print(name + (f": {doc[0]}" if doc else ""))
         return
-    if args.job not in available:
+    if args.command == "run" and args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
 
-    from tradeflow.session import build_session
-    from tradeflow.sinks.files import preview, write_parquet
-
-    spark = build_session(args.master or "local[*]", f"tradeflow-{args.job}", checkpoint_dir=args.checkpoint_dir)
-    result = available[args.job](spark, args.root)
-    if args.out:
-        write_parquet(result, args.out)
-    else:
-        preview(result, args.rows)
+    spark = build_session(args.master, f"tradeflow-{args.command}", shuffle_partitions=None, checkpoint_dir=args.checkpoint_dir)
+    if args.command == "load-day":
+        if args.jdbc:
+            rows, found = scan_day_or_empty(spark, args.staged, args.date)
+            if found:
+                append_jdbc(staging_rows(rows), args.jdbc, args.table)
+        else:
+            found = daily_load(spark, args.staged, args.date, args.table, args.mode)
+        print(f"{args.date}: {'loaded' if found else 'no file, nothing to load'}")
+        return
+    with temporary_workspaces(spark):
+        result = available[args.job](spark, args.root)
+        if args.out:
+            write_parquet(result, args.out)
+        else:
+            preview(result, args.rows)
 
 
 if __name__ == "__main__":

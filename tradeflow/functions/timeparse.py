@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 # Staged daily time: date, one space, hour and minute of one or two digits,
 # seconds of exactly two digits.
-DAILY_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2}):(\d{2})$"
+DAILY_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2}):(\d{2})\z"
 
 # RFC 3339 date-time: whole or fractional seconds, then Z or a numeric offset.
-RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$"
+RFC3339_PATTERN = r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})\z"
 
 # The exchange's wall clock is a fixed offset from UTC.
 EXCHANGE_OFFSET = "+05:30"
@@ -45,7 +45,9 @@ def parse_daily_time(text: Column | str) -> Column:
 
 def format_daily_time(ts: Column | str) -> Column:
     """Inverse of :func:`parse_daily_time` for unpadded text."""
-    return F.date_format(_col(ts), "yyyy-MM-dd H:m:ss")
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    unpadded = [F.substring(text, start, 2).cast("int").cast("string") for start in (12, 15)]
+    return F.concat(F.substring(text, 1, 11), F.concat_ws(":", *unpadded, F.substring(text, 18, 2)))
 
 
 def parse_rfc3339(text: Column | str) -> Column:
@@ -69,4 +71,5 @@ def wall_clock(instant: Column | str, offset_seconds: int = EXCHANGE_OFFSET_SECO
 
 def format_with_offset(local: Column | str, offset: str = EXCHANGE_OFFSET) -> Column:
     """RFC 3339 text of a local wall-clock time at a fixed offset, whole seconds."""
-    return F.concat(F.date_format(_col(local), "yyyy-MM-dd'T'HH:mm:ss"), F.lit(offset))
+    text = _col(local).cast("timestamp_ntz").cast("string")  # a wall-clock time: no zone rule applies
+    return F.concat(F.translate(F.substring(text, 1, 19), " ", "T"), F.lit(offset))

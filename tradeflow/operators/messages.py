@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
-from tradeflow.functions.codec import encode_trade, is_json_object, parse_value, value_text
+from tradeflow.functions.codec import decoded_fields, encode_trade, is_json_object, parse_value, value_text
 from tradeflow.functions.money import round_half_even
 from tradeflow.functions.timeparse import format_with_offset, parse_rfc3339, wall_clock
 
@@ -21,14 +21,14 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     """The four decoded trade fields of each message, plus envelope columns ``keep``.
 
     Adds ``is_object``: whether the value was one complete JSON object. The
-    value is parsed once; the strict check only runs on values the parser flagged.
+    value is parsed once: the parsed struct passes through ``explode``, which
+    keeps later filters from copying the parse.
     """
-    text = value_text("value")
-    parsed = parse_value(text)
-    ok = is_json_object(text, parsed)
-    staged = messages.select(*keep, ok.alias("is_object"), parsed.alias("_m"))
-    return staged.select(*keep, "is_object",
-                         *[F.when(F.col("is_object"), F.col(f"_m.{f}")).alias(f) for f in FIELDS])
+    parsed = messages.select(*keep, value_text("value").alias("_t")) \
+        .select(*keep, "_t", F.explode_outer(F.array(parse_value("_t"))).alias("_m"))
+    fields = F.struct(is_json_object("_t", F.col("_m")).alias("ok"), *decoded_fields("_t", F.col("_m")))
+    return (parsed.select(*keep, F.explode_outer(F.array(fields)).alias("_f"))
+            .select(*keep, F.col("_f.ok").alias("is_object"), *[F.when(F.col("_f.ok"), F.col(f"_f.{f}")).alias(f) for f in FIELDS]))
 
 
 def encode_trades(trades: DataFrame, time_col: str = "trade_time") -> DataFrame:

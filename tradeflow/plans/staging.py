@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradeflow import schemas
 from tradeflow.operators import aggregates, daily
-from tradeflow.session import workspace
+from tradeflow.session import path_kind, workspace
 from tradeflow.sinks.files import (append_parquet, replace_partition, stage_days, write_parquet,
                                    write_partitioned)
 from tradeflow.sources import tables
@@ -88,6 +88,8 @@ def backfill_from_staged(spark: SparkSession, staged_root: str, target: str) ->
 def read_staging(spark: SparkSession, target: str, by_date: bool = False) -> DataFrame:
     """Read the staging table back with its declared types."""
     if by_date:
+        if path_kind(spark, target) is None:  # no day with a file has been loaded yet
+            return spark.createDataFrame([], schemas.STAGING_BY_DATE)
         df = spark.read.schema(schemas.STAGING_BY_DATE).option("basePath", target).parquet(target)
         return df.select(*schemas.STAGING_BY_DATE.fieldNames())
     return spark.read.schema(schemas.STAGING_TRADES).parquet(target)
@@ -181,10 +183,11 @@ def validate_for_loading(daily_table: DataFrame, quarantine: str) -> DataFrame:
 
 
 def run_validate_daily_trades(spark: SparkSession, root: str) -> DataFrame:
-    """Staged rows failing a check, with all their faults, written to a quarantine table."""
-    target = workspace(spark, "daily-quarantine")
-    validate_for_loading(tables.daily_trades(spark, root), target)
-    return spark.read.parquet(target)
+    """Staged rows failing a check, with all their faults, set aside; the others load into the staging table."""
+    target = workspace(spark, "daily-checked")
+    good = validate_for_loading(tables.daily_trades(spark, root), f"{target}/quarantine")
+    backfill(good, f"{target}/staging")
+    return spark.read.parquet(f"{target}/quarantine")
 
 
 def run_staging_load_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -438,7 +438,7 @@ def daily_job(spark: SparkSession, staged_root: str, day: dt.date, warehouse_roo
     """The once-a-day job: stage, check and load the file of ``day``. Returns False when it has no file.
 
     Under ``warehouse_root`` it replaces the day's partition of ``staging``
-    (the file as staged), of ``quarantine`` (rows failing a check, with their
+    (the rows that pass every check), of ``quarantine`` (rows failing a check, with their
     reasons) and of ``day_facts`` (facts of the file's parseable rows). Every
     step replaces only that day, so a rerun changes nothing, and a date with no
     file changes nothing at all.
@@ -447,9 +447,9 @@ def daily_job(spark: SparkSession, staged_root: str, day: dt.date, warehouse_roo
     if not found:
         return False
     staged = rows.withColumn("stage_date", F.lit(day))
-    load_day(staged, f"{warehouse_root}/staging", day, mode="replace")
-    _, bad = daily.split_valid(staged)
+    good, bad = daily.split_valid(staged)
+    load_day(good, f"{warehouse_root}/staging", day, mode="replace")
     replace_partition(bad, f"{warehouse_root}/quarantine", "stage_date", day)
-    load_day_facts(staged, dim_company, day, f"{warehouse_root}/day_facts", f"{warehouse_root}/day_facts_set_aside",
+    load_day_facts(good, dim_company, day, f"{warehouse_root}/day_facts", f"{warehouse_root}/day_facts_set_aside",
                    load_time)
     return True

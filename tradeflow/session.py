@@ -7,12 +7,14 @@ checkpoints go under the shared folder the cluster names in ``spark.checkpoint.d
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "tradeflow",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = "local[*]", app_name: str = "tradeflow",
+                  shuffle_partitions: int | None = 8, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
@@ -21,18 +23,22 @@ def build_session(master: str = "local[*]", app_name: str = "tradeflow",
     Coalesced partitions may be as small as 64 KB: writes partitioned by date
     open a file per date and task, so a small table still needs several tasks.
     Listing a table's partition folders runs as at most 64 tasks instead of one
-    task per folder (thousands for a table partitioned by date).
+    task per folder (thousands for a table partitioned by date). Without ``master``
+    or ``shuffle_partitions``, what ``spark-submit`` was given stays.
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
                .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "64")
                .config("spark.sql.session.timeZone", "UTC"))
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
@@ -60,7 +66,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-#: Folders that this process has made, which it may remove again.
+#: Folders that this process has made.
 _made: list[str] = []
 
 
@@ -71,9 +77,21 @@ def workspace(spark: SparkSession, label: str) -> str:
     return path
 
 
-def remove_workspaces(spark: SparkSession) -> None:
-    """Remove the folders that this process made with ``workspace``, once nothing reads them any more."""
+@contextmanager
+def temporary_workspaces(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end the folders that ``workspace`` makes within the block; nothing may read them after it."""
+    before = len(_made)
+    yield
     jvm = spark.sparkContext._jvm
-    while _made:
+    while len(_made) > before:
         path = jvm.org.apache.hadoop.fs.Path(_made.pop())
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"``, or None where there is nothing, on any storage Spark reads."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop):
+        return None
+    return "folder" if fs.getFileStatus(hadoop).isDirectory() else "file"

@@ -27,7 +27,9 @@ CSV_OPTIONS = {
 # Reading: only an unquoted empty field is NULL. The reader replaces such a
 # field with ``nullValue`` before comparing, so a marker that never occurs in
 # data keeps a quoted "" as an empty string.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+# Quoted values may hold line breaks, so a file is read whole by one task;
+# writers keep files small for that.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def day_file_name(day: dt.date | str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeflow import schemas
+from tradeflow.session import path_kind
 
 
 def read_messages(spark: SparkSession, source: str, *, fmt: str = "parquet", topic: str | None = None,
@@ -43,3 +44,13 @@ def read_messages(spark: SparkSession, source: str, *, fmt: str = "parquet", top
         reader = reader.option(key, value)
     return reader.format(fmt).load(source)
 
+
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """Stream a stored message table, whether it is one Parquet file or a folder of them.
+
+    The file source takes folders only, so a single file is found by name in its folder.
+    """
+    if path_kind(spark, path) == "file":
+        folder, _, name = path.rpartition("/")
+        return read_messages(spark, folder, glob=name)
+    return read_messages(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tradeflow.functions.timeparse import wall_clock
 from tradeflow.operators.messages import landed_rows
 from tradeflow.session import workspace
-from tradeflow.sources.messages import read_messages
+from tradeflow.sources.messages import stream_table
 
 LANDED_COLUMNS = ["partition", "offset", "broker_time", "symbol", "price", "volume", "event_time_text"]
 
@@ -42,7 +42,7 @@ def land_trade_messages(messages: DataFrame, sink: str, checkpoint: str, availab
 def run_land_trade_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decoded messages appended exactly once to a Parquet table, read back."""
     base = workspace(spark, "landed-messages")
-    messages = read_messages(spark, root, glob="trade_messages.parquet")
+    messages = stream_table(spark, f"{root}/trade_messages.parquet")
     land_trade_messages(messages, f"{base}/table", f"{base}/checkpoint", available_now=True).awaitTermination()
     return read_landed(spark, f"{base}/table")
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradeflow.operators.aggregates import symbol_averages, symbol_volume
 from tradeflow.operators.messages import decode_trades
 from tradeflow.session import workspace
-from tradeflow.sources.messages import read_messages
+from tradeflow.sources.messages import read_messages, stream_table
 
 
 def snapshot_writer(sink: str):
@@ -102,7 +102,7 @@ def live_volume_from_latest(spark: SparkSession, source: str, *, fmt: str = "kaf
 
 def _run_to_end(spark: SparkSession, root: str, label: str, job) -> DataFrame:
     base = workspace(spark, label)
-    messages = read_messages(spark, root, glob="trade_messages.parquet")
+    messages = stream_table(spark, f"{root}/trade_messages.parquet")
     query = job(messages, f"{base}/snapshot", f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.parquet(f"{base}/snapshot")
