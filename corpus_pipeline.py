@@ -18,9 +18,9 @@ from tradeflow.llm.sentencepiece import encode, vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no language has half of the text."""
+    """Drop documents whose language cannot be told: those without letters."""
     found = identify(docs, train(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
