@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradeflow import schemas
 from tradeflow.functions.timeparse import format_daily_time, format_with_offset, parse_rfc3339
@@ -57,7 +56,6 @@ def test_streams_read_a_file_and_a_folder_alike(spark, small_root, scratch, job)
 
 def test_written_times_ignore_the_session_zone(spark):
     # 02:30 on this day does not exist in New York.
-    rows = spark.range(1).select(F.lit(dt.datetime(2025, 3, 9, 2, 30)).cast("string").cast("timestamp_ntz").alias("t"))
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         for zone in ("UTC", "America/New_York"):

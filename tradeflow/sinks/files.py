@@ -64,7 +64,7 @@ def write_csv(df: DataFrame, uri: str) -> None:
     Surrounding spaces are kept, NULL is written as an empty field and an empty
     string as ``""``, so reading back with the same options restores both.
     """
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(uri)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", 1_000_000).csv(uri)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> None:
