@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradeflow import schemas
 from tradeflow.operators import companies
-from tradeflow.operators.facts import build_fact_trades
+from tradeflow.operators.facts import build_fact_trades, lost_values
 from tradeflow.operators.keys import lineage_ids, sequential_ids
 from tradeflow.plans import warehouse
 from tradeflow.sources import tables
@@ -70,16 +70,37 @@ def test_star_schema_reports_counts_and_broken_references(spark, small_root, scr
     assert got["fact_trades"] == (tables.trade_history(spark, small_root).count(), 0)
     assert got["dim_date"] == (3287, 0)
     assert got["dim_company"][1] == 0
-    facts = warehouse.read_facts(spark, f"{scratch}/star/fact_trades")
+    facts = warehouse.read_facts(spark, f"{warehouse.published(spark, f'{scratch}/star')}/fact_trades")
     assert facts.select("trade_id").distinct().count() == facts.count()
     # A second load writes the same facts and keys.
     warehouse.load_star_schema(spark, tables.company_observations(spark, small_root),
                                tables.market_holidays(spark, small_root),
                                warehouse.history_with_keys(spark, small_root), f"{scratch}/star2")
-    again = warehouse.read_facts(spark, f"{scratch}/star2/fact_trades")
+    again = warehouse.read_facts(spark, f"{warehouse.published(spark, f'{scratch}/star2')}/fact_trades")
     assert facts.exceptAll(again).count() == 0 and again.exceptAll(facts).count() == 0
 
 
+def test_broken_load_leaves_the_published_tables(spark, scratch):
+    obs = spark.createDataFrame([("AAA", "Alpha", "Banks", D(2024, 1, 1), D(2024, 1, 1))], schemas.COMPANY_OBSERVATIONS)
+    holidays = spark.createDataFrame([], schemas.MARKET_HOLIDAYS)
+    load = lambda day: warehouse.load_star_schema(
+        spark, obs, holidays, spark.createDataFrame([(1, "AAA", 1.0, 1, day)], schemas.TRADE_HISTORY).withColumn("row_id", F.lit(1)),
+        f"{scratch}/star")
+    load(D(2024, 1, 2))
+    first = warehouse.published(spark, f"{scratch}/star")
+    broken = load(D(2090, 1, 2))  # a day outside the calendar
+    assert broken.where("orphan_count > 0").count() == 1
+    assert warehouse.published(spark, f"{scratch}/star") == first
+    load(D(2024, 1, 3))
+    assert warehouse.published(spark, f"{scratch}/star") != first
+
+
+def test_values_that_do_not_fit_are_reported(spark):
+    trades = spark.createDataFrame([(1, "A", 1e9, 1, None), (2, "A", 9e7, 2_000_000_000, None), (3, "A", 2.0, 3, None),
+                                    (4, "A", None, 3, None)], schemas.TRADE_HISTORY)
+    assert {r.trade_id: r.reason for r in lost_values(trades).collect()} == {1: "price_does_not_fit", 2: "turnover_does_not_fit"}
+
+
 def test_report_counts_injected_faults(spark):
     dim_c = spark.createDataFrame([(1, "A", "a", None, True, D(2024, 1, 1), None),
                                    (1, "B", "b", None, True, D(2024, 1, 1), None),

@@ -14,7 +14,7 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import history, messages, reconcile, reports, staging, warehouse
+from tradeflow.plans import cleaning, history, messages, prices, reconcile, reports, schedule, staging, warehouse
 from tradeflow.streaming import landing, live
 
 TABLES = ["trade_history", "daily_trades", "trade_messages", "company_observations", "market_holidays"]
@@ -43,14 +43,14 @@ CASES = [
     (messages.run_message_day_summary, messages.MESSAGE_DAY_SUMMARY_SQL),
     (reconcile.run_staged_stream_reconciliation, reconcile.STAGED_STREAM_RECONCILIATION_SQL),
     (messages.run_quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
-    (live.run_live_volume, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
-                           "SELECT symbol, CAST(sum(volume) AS BIGINT) AS total_volume FROM d GROUP BY symbol"),
-    (live.run_live_average_price, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
-                                  "SELECT symbol, avg(price) AS avg_price, CAST(avg(volume) AS DOUBLE) AS avg_volume "
-                                  "FROM d GROUP BY symbol"),
-    (landing.run_land_trade_messages, f"WITH d AS ({messages.DECODED_MESSAGES_SQL}) "
-                                      'SELECT partition, "offset", broker_time, symbol, price, volume, '
-                                      '"timestamp" AS event_time_text FROM d'),
+    (live.run_live_volume, live.LIVE_VOLUME_SQL),
+    (live.run_live_average_price, live.LIVE_AVERAGE_PRICE_SQL),
+    (landing.run_land_trade_messages, landing.LAND_TRADE_MESSAGES_SQL),
+    (cleaning.run_clean_trade_history, cleaning.CLEAN_TRADE_HISTORY_SQL),
+    (prices.run_symbol_price_trend, prices.SYMBOL_PRICE_TREND_SQL),
+    (prices.run_live_price_bars, prices.LIVE_PRICE_BARS_SQL),
+    (prices.run_staged_trades_vs_live_price, prices.STAGED_TRADES_VS_LIVE_PRICE_SQL),
+    (schedule.run_scheduled_daily_runs, schedule.SCHEDULED_DAILY_RUNS_SQL),
     (warehouse.run_build_company_dimension, warehouse.BUILD_COMPANY_DIMENSION_SQL),
     (warehouse.run_current_companies, warehouse.CURRENT_COMPANIES_SQL),
     (warehouse.run_company_versions_as_of, warehouse.COMPANY_VERSIONS_AS_OF_SQL),

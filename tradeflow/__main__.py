@@ -25,7 +25,8 @@ from tradeflow.sinks.tables import append_jdbc
 from tradeflow.sources.files import scan_day_or_empty
 
 MODULES = ["tradeflow.plans.history", "tradeflow.plans.staging", "tradeflow.plans.messages",
-           "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile", "tradeflow.streaming.live",
+           "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile",
+           "tradeflow.plans.cleaning", "tradeflow.plans.prices", "tradeflow.plans.schedule", "tradeflow.streaming.live",
            "tradeflow.streaming.landing"]
 
 

@@ -43,6 +43,14 @@ def build_fact_trades(trades: DataFrame, dim_company: DataFrame, load_time=DEFAU
                         load_time_literal(load_time).alias("created_at"))
 
 
+def lost_values(trades: DataFrame) -> DataFrame:
+    """Trades whose price or turnover does not fit the fact table, where it is NULL, with the ``reason``."""
+    price = to_price("price")
+    reason = (F.when(F.col("price").isNotNull() & price.isNull(), "price_does_not_fit")
+              .when(price.isNotNull() & F.col("volume").isNotNull() & turnover(price, "volume").isNull(), "turnover_does_not_fit"))
+    return trades.withColumn("reason", reason).where("reason IS NOT NULL")
+
+
 def trade_day_totals(trades: DataFrame, date_col: str = "trade_date") -> DataFrame:
     """Per (symbol, trade date): trade count, price and volume sums and counts, exact turnover.
 

@@ -5,8 +5,12 @@ Neither helper sorts the whole input in one task or collects it to the driver.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +48,16 @@ def sequential_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
     return numbered.withColumn(id_col, ident).drop("_part", "_pos", "_offset")
 
 
+def metadata_path(uri: str) -> str:
+    """A file's path as the scan's metadata column writes it, from the URI that the file list holds."""
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(uri))
+
+
+def path_hash(path: str) -> int:
+    """The first 60 bits of the path's SHA-256."""
+    return int(hashlib.sha256(path.encode()).hexdigest()[:15], 16)
+
+
 def lineage_ids(df: DataFrame, id_col: str, tag: int, file_col: str = "source_file",
                 row_col: str = "source_row", files_of: DataFrame | None = None) -> DataFrame:
     """A unique, repeatable BIGINT per row from where it sits in its source file.
@@ -51,20 +65,28 @@ def lineage_ids(df: DataFrame, id_col: str, tag: int, file_col: str = "source_fi
     ``df`` carries the row's file path and row index (see
     ``sources.tables.with_source_position``). Files are numbered in path order;
     the key packs ``tag``, the file number and the row index, so two sources
-    with different tags never collide. Only the file list is broadcast, and its
-    size is checked against what the key layout can hold. Pass the unfiltered
-    scan as ``files_of`` when ``df`` is filtered, so file numbers (and so keys)
-    do not depend on the filter.
+    with different tags never collide. The file list is the one that the scan
+    has already made, so no job runs for it. Rows find their file's number by a
+    64-bit hash of its path; Spark chooses the join by the size of that list, 12
+    bytes a file. Pass the unfiltered scan as ``files_of`` when ``df`` is
+    filtered, so file numbers (and so keys) do not depend on the filter.
     """
     if not 0 < tag < 16:
         raise ValueError("tag must be between 1 and 15")
     source = files_of if files_of is not None else df
-    files = sequential_ids(source.select(file_col).distinct(), [file_col], "_file_no", start=0)
-    n_files = files.count()
-    if n_files >= MAX_FILES:
-        raise ValueError(f"{n_files} source files exceed the {MAX_FILES} a lineage key can number")
-    key = F.lit(tag << TAG_SHIFT) + F.col("_file_no") * F.lit(1 << FILE_SHIFT) + F.col(row_col)
-    return df.join(F.broadcast(files), file_col).withColumn(id_col, key.cast("bigint")).drop("_file_no")
+    paths = sorted(metadata_path(uri) for uri in source.inputFiles())
+    if len(paths) >= MAX_FILES:
+        raise ValueError(f"{len(paths)} source files exceed the {MAX_FILES} a lineage key can number")
+    numbers = {path_hash(path): i for i, path in enumerate(paths)}
+    if len(numbers) < len(paths):
+        raise ValueError("two source files share a path hash; rename one of them")
+    files = df.sparkSession.createDataFrame(
+        pa.table({"_file": pa.array(numbers.keys(), pa.int64()), "_file_no": pa.array(numbers.values(), pa.int32())}))
+    number = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("not among the scan's files: "), F.col(file_col))).cast("int"))
+    key = F.lit(tag << TAG_SHIFT) + number * F.lit(1 << FILE_SHIFT) + F.col(row_col)
+    hashed = F.conv(F.substring(F.sha2(F.col(file_col), 256), 1, 15), 16, 10).cast("bigint")
+    return (df.withColumn("_file", hashed).join(files, "_file", "left")
+            .withColumn(id_col, key.cast("bigint")).select(*df.columns, id_col))
 
 
 def assign_trade_ids(scan: DataFrame, tag: int, where=None, id_col: str = "row_id") -> DataFrame:

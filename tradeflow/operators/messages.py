@@ -125,6 +125,15 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
     return timed.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def complete_trades(messages: DataFrame) -> DataFrame:
+    """The messages that give a complete trade, with exchange-local ``trade_time`` and their source position."""
+    decoded = decode_messages(messages.withColumnRenamed("timestamp", "broker_time"), keep=("partition", "offset", "broker_time"))
+    timed = normalize_event_time(decoded).where("is_object AND symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL "
+                                                "AND event_time IS NOT NULL")
+    return timed.select("symbol", "price", "volume", "event_time", wall_clock("event_time", whole_seconds=True).alias("trade_time"),
+                        "broker_time", "partition", "offset")
+
+
 def landed_rows(messages: DataFrame) -> DataFrame:
     """Rows of the landed trade table: source position, broker time and decoded fields."""
     decoded = decode_messages(messages.withColumnRenamed("timestamp", "broker_time"),

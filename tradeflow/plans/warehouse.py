@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeflow import schemas
 from tradeflow.operators import companies, daily, replay
 from tradeflow.operators.calendar import build_date_dimension
-from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades
+from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades, lost_values
 from tradeflow.operators.joins import attach_by_key, maybe_broadcast
 from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
 from tradeflow.plans.staging import DAILY_TS_SQL, load_day
@@ -91,6 +92,8 @@ def facts_for_day(day_rows: DataFrame, dim_company: DataFrame, day: dt.date,
     good = typed.where(F.col("trade_ts").isNotNull())
     base = int(day.strftime("%Y%m%d")) * DAY_KEY_STRIDE
     numbered = sequential_ids(good, ["symbol", "price", "volume", "trade_time", "stage_date"], "row_id", start=base)
+    too_many = F.raise_error(F.lit(f"the file of {day} has more than {DAY_KEY_STRIDE} rows")).cast("bigint")
+    numbered = numbered.withColumn("row_id", F.when(F.col("row_id") < base + DAY_KEY_STRIDE, F.col("row_id")).otherwise(too_many))
     return build_fact_trades(numbered, dim_company, load_time), set_aside
 
 
@@ -142,14 +145,16 @@ def star_schema_report(dim_company: DataFrame, dim_date: DataFrame, facts: DataF
 
 
 def load_star_schema(spark: SparkSession, observations: DataFrame, holidays: DataFrame, history: DataFrame,
-                     target: str, load_time=DEFAULT_LOAD_TIME, require_clean: bool = False) -> DataFrame:
-    """Write ``dim_company``, ``dim_date`` and ``fact_trades`` under ``target`` and report on them.
-
-    ``history`` carries a unique ``row_id`` per trade. Facts are keyed against
-    the dimensions as written. The report (row counts and broken references)
-    is computed from the written tables and then published as ``_report``;
-    with ``require_clean`` any broken reference stops the load before that.
+                     target: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
+    """Write ``dim_company``, ``dim_date`` and ``fact_trades``, check them, then publish them under ``target``.
+
+    ``history`` carries a unique ``row_id`` per trade. Each load writes into a
+    folder of its own; facts are keyed against the dimensions as written. Only a
+    load without broken keys or references becomes the published one (see
+    :func:`published`); otherwise the tables of the load before stay in force.
+    Returns the report: row counts and broken references per table.
     """
+    base, target = target, f"{target}/loads/{uuid.uuid4().hex}"
     dim_company, quarantine = companies.build_company_dimension(observations)
     write_parquet(dim_company, f"{target}/dim_company")
     write_parquet(quarantine, f"{target}/dim_company_quarantine")
@@ -158,12 +163,16 @@ def load_star_schema(spark: SparkSession, observations: DataFrame, holidays: Dat
     dim_d = read_dimension(spark, f"{target}/dim_date", schemas.DIM_DATE)
     write_partitioned(build_fact_trades(history, dim_c, load_time), f"{target}/fact_trades", "date_key")
     report = star_schema_report(dim_c, dim_d, read_facts(spark, f"{target}/fact_trades"))
-    write_parquet(report.coalesce(1), f"{target}/_validation")
-    checked = spark.read.parquet(f"{target}/_validation")
-    if require_clean and checked.where(F.col("orphan_count") > 0).limit(1).count() > 0:
-        raise ValueError(f"broken keys or references in {target}; see {target}/_validation")
-    write_parquet(checked, f"{target}/_report")
-    return spark.read.parquet(f"{target}/_report").select("table_name", "row_count", "orphan_count")
+    write_parquet(report.coalesce(1), f"{target}/report")
+    checked = spark.read.parquet(f"{target}/report").select("table_name", "row_count", "orphan_count")
+    if checked.where("orphan_count > 0").isEmpty():
+        write_parquet(spark.range(1).select(F.lit(target).alias("folder")), f"{base}/published")
+    return checked
+
+
+def published(spark: SparkSession, target: str) -> str:
+    """The folder that holds the tables of the last sound load of :func:`load_star_schema`."""
+    return spark.read.parquet(f"{target}/published").first().folder
 
 
 # ---- runners over a folder of tables -------------------------------------------------------
@@ -233,10 +242,11 @@ def run_build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def run_build_fact_trades(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows of the whole history, written partitioned by date key and read back."""
-    facts = build_fact_trades(history_with_keys(spark, root), company_dimension(spark, root))
+    history = history_with_keys(spark, root)
     target = workspace(spark, "fact-trades")
-    write_partitioned(facts, target, "date_key")
-    return read_facts(spark, target)
+    write_partitioned(build_fact_trades(history, company_dimension(spark, root)), f"{target}/facts", "date_key")
+    write_parquet(lost_values(history), f"{target}/lost_values")
+    return read_facts(spark, f"{target}/facts")
 
 
 def run_load_day_facts(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:

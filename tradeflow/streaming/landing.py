@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.timeparse import wall_clock
 from tradeflow.operators.messages import landed_rows
+from tradeflow.plans.messages import DECODED_MESSAGES_SQL
 from tradeflow.session import workspace
 from tradeflow.sources.messages import stream_table
 
@@ -50,3 +51,9 @@ def run_land_trade_messages(spark: SparkSession, root: str) -> DataFrame:
 def read_landed(spark: SparkSession, sink: str) -> DataFrame:
     """The landed messages (through the sink's commit log, so only committed batches)."""
     return spark.read.parquet(sink).select(*LANDED_COLUMNS)
+
+
+LAND_TRADE_MESSAGES_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL})
+SELECT partition, "offset", broker_time, symbol, price, volume, "timestamp" AS event_time_text FROM d
+"""

@@ -11,10 +11,13 @@ partitions is fixed by ``spark.sql.shuffle.partitions`` at the first run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tradeflow import schemas
 from tradeflow.operators.aggregates import symbol_averages, symbol_volume
 from tradeflow.operators.messages import decode_trades
+from tradeflow.plans.messages import DECODED_MESSAGES_SQL
 from tradeflow.session import workspace
 from tradeflow.sources.messages import read_messages, stream_table
 
@@ -73,6 +76,18 @@ def live_average_price(messages: DataFrame, sink: str, checkpoint: str, **trigge
     return write_snapshots(running_average_price(messages), sink, checkpoint, **trigger)
 
 
+def after_latest(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages whose offset is above all that ``stored`` holds of their topic partition now.
+
+    The driver sees one row per topic partition.
+    """
+    latest = stored.groupBy("topic", "partition").agg(F.max("offset").alias("_latest"))
+    fixed = stored.sparkSession.createDataFrame(latest.collect(), latest.schema)
+    return (messages.join(F.broadcast(fixed), ["topic", "partition"], "left")
+            .where(F.col("_latest").isNull() | (F.col("offset") > F.col("_latest")))
+            .select(*messages.columns))
+
+
 def live_volume_from_latest(spark: SparkSession, source: str, *, fmt: str = "kafka", topic: str | None = None,
                             output: str = "console", query_name: str | None = None) -> StreamingQuery:
     """The running-volume job started the simple way: from the latest offsets, printed to the console.
@@ -83,14 +98,15 @@ def live_volume_from_latest(spark: SparkSession, source: str, *, fmt: str = "kaf
     was down. Prefer :func:`live_volume` for totals that survive restarts.
 
     ``fmt="kafka"`` subscribes to ``topic`` at ``source`` from its latest
-    offsets. A folder of Parquet envelope files has no offsets: point the job
-    at a folder that receives new files, since files present at the start are
-    read as well. ``output="memory"`` keeps the snapshot as the table ``query_name``.
+    offsets. For a topic stored as a folder of envelope files, the latest offset
+    of each partition is looked up at the start, and only messages after it
+    count. ``output="memory"`` keeps the snapshot as the table ``query_name``.
     """
     if fmt == "kafka":
         messages = read_messages(spark, source, fmt="kafka", topic=topic, starting_offsets="latest")
     else:
-        messages = read_messages(spark, source, fmt=fmt)
+        messages = after_latest(read_messages(spark, source, fmt=fmt),
+                                spark.read.format(fmt).schema(schemas.MESSAGE_ENVELOPE).load(source))
     writer = (running_volume(messages).writeStream.outputMode("complete").format(output)
               .option("checkpointLocation", workspace(spark, "live-volume-latest-checkpoint")))
     if query_name:
@@ -100,7 +116,8 @@ def live_volume_from_latest(spark: SparkSession, source: str, *, fmt: str = "kaf
 
 # ---- runners over a folder of tables -------------------------------------------------------
 
-def _run_to_end(spark: SparkSession, root: str, label: str, job) -> DataFrame:
+def run_to_end(spark: SparkSession, root: str, label: str, job) -> DataFrame:
+    """Run a streaming job over the stored message table until it has read all, and return its snapshot."""
     base = workspace(spark, label)
     messages = stream_table(spark, f"{root}/trade_messages.parquet")
     query = job(messages, f"{base}/snapshot", f"{base}/checkpoint", available_now=True)
@@ -110,9 +127,22 @@ def _run_to_end(spark: SparkSession, root: str, label: str, job) -> DataFrame:
 
 def run_live_volume(spark: SparkSession, root: str) -> DataFrame:
     """Running total volume per symbol over the message stream, as its last snapshot."""
-    return _run_to_end(spark, root, "live-volume", live_volume)
+    return run_to_end(spark, root, "live-volume", live_volume)
 
 
 def run_live_average_price(spark: SparkSession, root: str) -> DataFrame:
     """Running plain mean price and volume per symbol over the stream, as its last snapshot."""
-    return _run_to_end(spark, root, "live-average-price", live_average_price)
+    return run_to_end(spark, root, "live-average-price", live_average_price)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+LIVE_VOLUME_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL})
+SELECT symbol, CAST(sum(volume) AS BIGINT) AS total_volume FROM d GROUP BY symbol
+"""
+
+LIVE_AVERAGE_PRICE_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL})
+SELECT symbol, avg(price) AS avg_price, CAST(avg(volume) AS DOUBLE) AS avg_volume FROM d GROUP BY symbol
+"""
