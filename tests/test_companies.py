@@ -14,6 +14,7 @@ from tests.models import sort_key
 from tradeflow import schemas
 from tradeflow.operators import companies, replay
 from tradeflow.operators.joins import attach_version
+from tradeflow.plans import warehouse
 from tradeflow.sources import tables
 
 D = dt.date
@@ -186,3 +187,13 @@ def test_replay_quarantine_keeps_repeated_rows(spark):
     got = sorted((r.symbol or "", r.reason) for r in quarantine.collect())
     assert got == [("", "symbol_null"), ("AAA", "backdated"), ("AAA", "backdated"),
                    ("CCC", "conflict"), ("CCC", "conflict"), ("CCC", "conflict")]
+
+
+def test_replay_resumes_after_its_last_save(spark, small_root, scratch):
+    obs = tables.company_observations(spark, small_root)
+    days = sorted(r[0] for r in obs.select("received_on").distinct().collect())
+    warehouse.replay_with_saves(obs.where(F.col("received_on") <= F.lit(days[len(days) // 2])), scratch)
+    resumed = warehouse.replay_with_saves(obs, scratch)
+    assert spark.read.parquet(f"{scratch}/progress").count() == 2  # the second call did not start over
+    full = replay.replay_company_batches(obs)[1].select(*resumed.columns)
+    assert sorted(map(repr, resumed.collect())) == sorted(map(repr, full.collect()))

@@ -27,11 +27,11 @@ def test_sequential_ids_are_consecutive_in_order(spark):
 def test_lineage_ids_are_unique_and_repeatable(spark, small_root, scratch):
     # Two files in one folder, so the file number matters.
     src = tables.trade_history(spark, small_root)
-    src.where("trade_id % 2 = 0").write.parquet(f"{scratch}/t/part=0")
-    src.where("trade_id % 2 = 1 or trade_id is null").write.parquet(f"{scratch}/t/part=1")
+    src.where("trade_id % 2 = 0").write.parquet(f"{scratch}/a b%c/part=0")
+    src.where("trade_id % 2 = 1 or trade_id is null").write.parquet(f"{scratch}/a b%c/part=1")
 
     def keyed():
-        scan = tables.with_source_position(spark.read.schema(schemas.TRADE_HISTORY).parquet(f"{scratch}/t"))
+        scan = tables.with_source_position(spark.read.schema(schemas.TRADE_HISTORY).parquet(f"{scratch}/a b%c"))
         return lineage_ids(scan, "row_id", 1)
 
     first = keyed().select("trade_id", "row_id")

@@ -3,6 +3,8 @@
     python -m tradeflow list
     python -m tradeflow load-day --staged /data/staged --date 2025-01-02 --table /data/staging [--mode append]
     python -m tradeflow load-day --staged /data/staged --date 2025-01-02 --jdbc jdbc:postgresql://host/db --table staging
+    python -m tradeflow run-days --root /data/tables --target /data/warehouse [--first 2025-01-02] [--last 2025-01-31]
+    python -m tradeflow live-volume --servers broker:9092 --topic trades
     python -m tradeflow run turnover_by_sector_quarter --root /data/tables [--out /data/out] [--master local[8]]
 
 Without ``--out`` the first rows are printed; with it the result is written as
@@ -18,11 +20,14 @@ import datetime as dt
 import importlib
 import inspect
 
+from tradeflow.plans.schedule import scheduled_runs
 from tradeflow.plans.staging import daily_load, staging_rows
 from tradeflow.session import build_session, temporary_workspaces
 from tradeflow.sinks.files import preview, write_parquet
 from tradeflow.sinks.tables import append_jdbc
+from tradeflow.sources import tables
 from tradeflow.sources.files import scan_day_or_empty
+from tradeflow.streaming.live import live_volume_from_latest
 
 MODULES = ["tradeflow.plans.history", "tradeflow.plans.staging", "tradeflow.plans.messages",
            "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile",
@@ -55,7 +60,15 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--table", required=True, help="path of the Parquet table, or name of the database table")
     load.add_argument("--jdbc", help="database URL; its table is appended to")
     load.add_argument("--mode", choices=["append", "replace"], default="replace", help="for a Parquet table")
-    for command in (run, load):
+    days = sub.add_parser("run-days", help="run the daily load for a date or range, with a run log")
+    days.add_argument("--root", required=True, help="folder holding daily_trades.parquet and market_holidays.parquet")
+    days.add_argument("--target", required=True, help="folder of the staging, quarantine and log tables")
+    days.add_argument("--first", type=dt.date.fromisoformat, help="first run date; by default that of the earliest file")
+    days.add_argument("--last", type=dt.date.fromisoformat, help="last run date; by default that of the latest file")
+    live = sub.add_parser("live-volume", help="print running volumes per symbol from the latest offsets of a topic")
+    live.add_argument("--servers", required=True)
+    live.add_argument("--topic", required=True)
+    for command in (run, load, days, live):
         command.add_argument("--master", default=None)
         command.add_argument("--checkpoint-dir", default=None)
     run.add_argument("--rows", type=int, default=20)
@@ -80,6 +93,13 @@ def main(argv: list[str] | None = None) -> None:
             found = daily_load(spark, args.staged, args.date, args.table, args.mode)
         print(f"{args.date}: {'loaded' if found else 'no file, nothing to load'}")
         return
+    if args.command == "run-days":
+        preview(scheduled_runs(tables.daily_trades(spark, args.root), tables.market_holidays(spark, args.root),
+                               args.target, args.first, args.last), order_by=["run_date"])
+        return
+    if args.command == "live-volume":
+        live_volume_from_latest(spark, args.servers, topic=args.topic).awaitTermination()
+        return
     with temporary_workspaces(spark):
         result = available[args.job](spark, args.root)
         if args.out:

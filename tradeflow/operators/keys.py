@@ -8,7 +8,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -50,7 +49,7 @@ def sequential_ids(df: DataFrame, order_by: Sequence[str | Column], id_col: str,
 
 def metadata_path(uri: str) -> str:
     """A file's path as the scan's metadata column writes it, from the URI that the file list holds."""
-    return re.sub(r"^([\w+.-]+):///", r"\1:/", unquote(uri))
+    return re.sub(r"^([\w+.-]+):///", r"\1:/", uri)
 
 
 def path_hash(path: str) -> int:

@@ -15,8 +15,8 @@ from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fac
 from tradeflow.operators.joins import attach_by_key, maybe_broadcast
 from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
 from tradeflow.plans.staging import DAILY_TS_SQL, load_day
-from tradeflow.session import workspace
-from tradeflow.sinks.files import replace_partition, write_parquet, write_partitioned
+from tradeflow.session import path_kind, workspace
+from tradeflow.sinks.files import append_parquet, replace_partition, write_parquet, write_partitioned
 from tradeflow.sources import tables
 from tradeflow.sources.files import scan_day_or_empty
 
@@ -175,6 +175,33 @@ def published(spark: SparkSession, target: str) -> str:
     return spark.read.parquet(f"{target}/published").first().folder
 
 
+def replay_with_saves(observations: DataFrame, target: str, days_per_save: int = 365) -> DataFrame:
+    """Apply observations by received day, saving under ``target`` as it goes; a new call resumes after the last save.
+
+    Returns the history of the dimension, from which :func:`replay.dimension_after`
+    gives the dimension after any single day. One save covers up to
+    ``days_per_save`` received days. The list of these days is bounded by the calendar.
+    """
+    spark = observations.sparkSession
+    progress = f"{target}/progress"
+    last = spark.read.parquet(progress).orderBy(F.desc("through")).first() if path_kind(spark, progress) else None
+    state = spark.read.parquet(last.history) if last else None
+    through = last.through if last else None
+    later = observations.where(F.col("received_on") > F.lit(through)) if last else observations
+    days = sorted(r.received_on for r in later.select("received_on").distinct().collect())
+    steps = days[days_per_save - 1::days_per_save]
+    if days and (not steps or steps[-1] != days[-1]):
+        steps.append(days[-1])
+    for end in steps:
+        _, history, quarantine = replay.replay_company_batches(observations.where(F.col("received_on") <= F.lit(end)), state, through)
+        write_parquet(history, f"{target}/history/{end}")
+        write_parquet(quarantine, f"{target}/quarantine/{end}")
+        done = spark.range(1).select(F.lit(end).alias("through"), F.lit(f"{target}/history/{end}").alias("history"))
+        append_parquet(done, progress)
+        state, through = spark.read.parquet(f"{target}/history/{end}"), end
+    return state if state is not None else replay.replay_company_batches(observations)[1]
+
+
 # ---- runners over a folder of tables -------------------------------------------------------
 
 def run_build_company_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -226,11 +253,8 @@ def run_merge_company_batch(spark: SparkSession, root: str, cutoff: dt.date = ME
 
 def run_replay_company_batches(spark: SparkSession, root: str) -> DataFrame:
     """The dimension maintained one received day at a time from empty."""
-    dim, history, quarantine = replay.replay_company_batches(tables.company_observations(spark, root))
-    target = workspace(spark, "dim-company-replay")
-    write_parquet(history, f"{target}/history")
-    write_parquet(quarantine, f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/history").select(*companies.DIMENSION_COLUMNS)
+    history = replay_with_saves(tables.company_observations(spark, root), workspace(spark, "dim-company-replay"))
+    return history.select(*companies.DIMENSION_COLUMNS)
 
 
 def run_build_date_dimension(spark: SparkSession, root: str) -> DataFrame:
