@@ -12,7 +12,7 @@ from tradeflow.operators.messages import decode_trades, landed_rows
 from tradeflow.sources import tables
 from tradeflow.sources.messages import read_messages
 from tradeflow.streaming.landing import land_trade_messages, read_landed
-from tradeflow.streaming.live import live_average_price, live_volume
+from tradeflow.streaming.live import after_latest, live_average_price, live_volume
 
 
 def _envelope(spark, values, start_offset=0):
@@ -103,3 +103,9 @@ def test_published_stream_round_trips_exactly_once(spark, small_root, scratch):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     decoded = decode_trades(got)
     assert decoded.where(F.col("timestamp").endswith("+05:30")).count() == got.count()
+
+
+def test_messages_after_the_latest_offset_of_their_partition(spark):
+    rows = lambda *spots: spark.createDataFrame([(None, None, "t", p, o, None, 0) for p, o in spots], schemas.MESSAGE_ENVELOPE)
+    found = after_latest(rows((0, 1), (0, 2), (0, 3), (1, 1), (2, 0)), rows((0, 1), (0, 2), (1, 5)))
+    assert sorted((r.partition, r.offset) for r in found.collect()) == [(0, 3), (2, 0)]
