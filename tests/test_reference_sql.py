@@ -15,7 +15,7 @@ import duckdb
 import pytest
 
 from tradeflow.plans import cleaning, history, messages, prices, reconcile, reports, schedule, staging, warehouse
-from tradeflow.streaming import landing, live
+from tradeflow.streaming import facts, landing, live
 
 TABLES = ["trade_history", "daily_trades", "trade_messages", "company_observations", "market_holidays"]
 
@@ -137,6 +137,7 @@ KEYED_CASES = [
     (warehouse.run_trades_with_company, warehouse.FACTS_WITH_COMPANY_WITHOUT_KEY_SQL),
     (warehouse.run_trades_in_quarter, warehouse.QUARTER_FACTS_WITHOUT_KEY_SQL),
     (warehouse.run_load_day_facts, warehouse.DAY_FACTS_WITHOUT_KEY_SQL),
+    (facts.run_load_message_facts, facts.MESSAGE_FACTS_WITHOUT_KEY_SQL),
 ]
 
 

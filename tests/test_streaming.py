@@ -11,6 +11,7 @@ from tradeflow.operators.aggregates import symbol_averages, symbol_volume
 from tradeflow.operators.messages import decode_trades, landed_rows
 from tradeflow.sources import tables
 from tradeflow.sources.messages import read_messages
+from tradeflow.streaming.facts import load_message_facts
 from tradeflow.streaming.landing import land_trade_messages, read_landed
 from tradeflow.streaming.live import after_latest, live_average_price, live_volume
 
@@ -109,3 +110,19 @@ def test_messages_after_the_latest_offset_of_their_partition(spark):
     rows = lambda *spots: spark.createDataFrame([(None, None, "t", p, o, None, 0) for p, o in spots], schemas.MESSAGE_ENVELOPE)
     found = after_latest(rows((0, 1), (0, 2), (0, 3), (1, 1), (2, 0)), rows((0, 1), (0, 2), (1, 5)))
     assert sorted((r.partition, r.offset) for r in found.collect()) == [(0, 3), (2, 0)]
+
+
+def test_a_trade_sent_again_after_a_restart_makes_no_second_fact(spark, scratch):
+    companies = spark.createDataFrame([(7, "AAA", "A", None, True, dt.date(2021, 1, 1), None)], schemas.DIM_COMPANY)
+    too_dear = '{"symbol":"BBB","price":123456789,"volume":5,"timestamp":"2024-03-01T04:00:01Z"}'
+    for part, values in enumerate([[*FIRST, FIRST[0]], [FIRST[0], *SECOND, too_dear]]):
+        _envelope(spark, values, start_offset=10 * part).write.mode("append").parquet(f"{scratch}/topic")
+        for query in load_message_facts(read_messages(spark, f"{scratch}/topic"), companies, f"{scratch}/facts",
+                                        f"{scratch}/bad", f"{scratch}/ckpt", availableNow=True):
+            query.awaitTermination()
+    facts = spark.read.parquet(f"{scratch}/facts").collect()
+    assert sorted((r.date_key, r.company_sk, str(r.turnover)) for r in facts if r.company_sk) == [(20240301, 7, "1001.30")]
+    assert sorted((r.date_key, str(r.price)) for r in facts if not r.company_sk) == [(20200101, "101.50"), (20240301, "50.00")]
+    assert len({r.trade_id for r in facts}) == 3
+    assert {r.offset: r.reason for r in spark.read.parquet(f"{scratch}/bad").collect()} == {
+        13: "bad_volume", 14: "bad_volume", 15: "missing_symbol", 16: "not_json", 17: "price_does_not_fit"}

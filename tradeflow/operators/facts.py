@@ -8,7 +8,7 @@ price x volume.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
@@ -43,12 +43,16 @@ def build_fact_trades(trades: DataFrame, dim_company: DataFrame, load_time=DEFAU
                         load_time_literal(load_time).alias("created_at"))
 
 
+def lost_value_reason() -> Column:
+    """Why a trade's ``price`` or turnover does not fit the fact table, where it would be NULL; NULL if both fit."""
+    price = to_price("price")
+    return (F.when(F.col("price").isNotNull() & price.isNull(), "price_does_not_fit")
+            .when(price.isNotNull() & F.col("volume").isNotNull() & turnover(price, "volume").isNull(), "turnover_does_not_fit"))
+
+
 def lost_values(trades: DataFrame) -> DataFrame:
     """Trades whose price or turnover does not fit the fact table, where it is NULL, with the ``reason``."""
-    price = to_price("price")
-    reason = (F.when(F.col("price").isNotNull() & price.isNull(), "price_does_not_fit")
-              .when(price.isNotNull() & F.col("volume").isNotNull() & turnover(price, "volume").isNull(), "turnover_does_not_fit"))
-    return trades.withColumn("reason", reason).where("reason IS NOT NULL")
+    return trades.withColumn("reason", lost_value_reason()).where("reason IS NOT NULL")
 
 
 def trade_day_totals(trades: DataFrame, date_col: str = "trade_date") -> DataFrame:

@@ -114,15 +114,19 @@ def rounded_prices(messages: DataFrame) -> DataFrame:
 QUARANTINE_CHECKS = ["not_json", "missing_symbol", "bad_price", "bad_volume", "bad_timestamp"]
 
 
-def quarantine_reasons(messages: DataFrame) -> DataFrame:
-    """Messages that cannot give a complete trade, with the first failing check."""
-    timed = normalize_event_time(decode_messages(messages, keep=("partition", "offset")))
+def judged_messages(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Decoded messages with their event times and ``reason``: the first failing check, NULL for a complete trade."""
     reason = (F.when(~F.col("is_object"), F.lit("not_json"))
               .when(F.col("symbol").isNull(), F.lit("missing_symbol"))
               .when(F.col("price").isNull(), F.lit("bad_price"))
               .when(F.col("volume").isNull(), F.lit("bad_volume"))
               .when(F.col("event_time").isNull(), F.lit("bad_timestamp")))
-    return timed.select("partition", "offset", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return normalize_event_time(decode_messages(messages, keep=keep)).withColumn("reason", reason)
+
+
+def quarantine_reasons(messages: DataFrame) -> DataFrame:
+    """Messages that cannot give a complete trade, with the first failing check."""
+    return judged_messages(messages, ("partition", "offset")).select("partition", "offset", "reason").where("reason IS NOT NULL")
 
 
 def complete_trades(messages: DataFrame) -> DataFrame:

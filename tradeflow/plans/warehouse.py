@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow import schemas
+from tradeflow.functions.calendar import date_key
 from tradeflow.operators import companies, daily, replay
 from tradeflow.operators.calendar import build_date_dimension
 from tradeflow.operators.facts import DEFAULT_LOAD_TIME, FACT_COLUMNS, build_fact_trades, lost_values
-from tradeflow.operators.joins import attach_by_key, maybe_broadcast
+from tradeflow.operators.joins import attach_by_key, attach_version, maybe_broadcast
 from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
 from tradeflow.plans.staging import DAILY_TS_SQL, load_day
 from tradeflow.session import path_kind, workspace
@@ -113,6 +114,38 @@ def read_day_facts(spark: SparkSession, target: str, day: dt.date) -> DataFrame:
     return spark.read.schema(schemas.FACT_TRADES).parquet(f"{target}/source_date={day.isoformat()}")
 
 
+def rekey_facts(trades: DataFrame, before: DataFrame, after: DataFrame, facts: str, work: str) -> DataFrame:
+    """Point facts to the company versions that a merge added, and return the trades this concerns.
+
+    ``trades`` are the trades behind the fact table at ``facts``, with the
+    ``row_id`` that became the fact's key; ``before`` and ``after`` are the
+    dimension on both sides of the merge. A merge only adds versions and closes
+    earlier ones, so exactly the trades that fall in an added version change
+    their key. Only the days that hold a fact with an outdated key are written
+    again. They are complete in the new folder ``work`` before the table is
+    touched, so a run that stops midway can be repeated; a repeated run finds
+    nothing to correct.
+    """
+    spark = trades.sparkSession
+    added = after.join(before.select("company_sk"), "company_sk", "left_anti")
+    found = attach_version(trades, added, how="inner").withColumnRenamed("company_sk", "new_company_sk")
+    write_parquet(attach_version(found, before).withColumnRenamed("company_sk", "old_company_sk"), f"{work}/moved")
+    moved = spark.read.parquet(f"{work}/moved")
+    keys = moved.select(F.col("row_id").alias("trade_id"), F.col("new_company_sk").alias("_new"), date_key("trade_date").alias("_day"))
+
+    def days(rows: DataFrame, column: str) -> list[int]:  # bounded by the calendar
+        return [r[0] for r in rows.select(column).distinct().collect()]
+
+    touched = read_facts(spark, facts).where(F.col("date_key").isin(days(keys, "_day"))).join(keys.drop("_day"), "trade_id", "left")
+    outdated = days(touched.where(F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("company_sk"))), "date_key")
+    if outdated:
+        corrected = (touched.where(F.col("date_key").isin(outdated))
+                     .withColumn("company_sk", F.coalesce("_new", "company_sk")).select(*FACT_COLUMNS))
+        write_partitioned(corrected, f"{work}/days", "date_key")
+        write_partitioned(read_facts(spark, f"{work}/days"), facts, "date_key", dynamic=True)
+    return moved
+
+
 def dimension_check(name: str, dim: DataFrame, key: str) -> DataFrame:
     """One report row: the dimension's row count and its rows whose key is NULL or repeated."""
     per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
@@ -238,8 +271,8 @@ def run_backdated_observations(spark: SparkSession, root: str) -> DataFrame:
     return companies.backdated_observations(tables.company_observations(spark, root))
 
 
-def run_merge_company_batch(spark: SparkSession, root: str, cutoff: dt.date = MERGE_CUTOFF) -> DataFrame:
-    """The dimension of observations before 2025 merged with the later ones as one batch."""
+def merged_dimensions(spark: SparkSession, root: str, cutoff: dt.date = MERGE_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The dimension of observations received before ``cutoff``, and the same after merging the later ones."""
     obs = tables.company_observations(spark, root)
     existing, _ = companies.build_company_dimension(obs.where(F.col("received_on") < F.lit(cutoff)))
     target = workspace(spark, "dim-company-merge")
@@ -248,7 +281,22 @@ def run_merge_company_batch(spark: SparkSession, root: str, cutoff: dt.date = ME
     merged, quarantine = companies.merge_company_batch(before, obs.where(F.col("received_on") >= F.lit(cutoff)))
     write_parquet(merged, f"{target}/after")  # a new location, never over the input
     write_parquet(quarantine, f"{target}/quarantine")
-    return read_dimension(spark, f"{target}/after", schemas.DIM_COMPANY)
+    return before, read_dimension(spark, f"{target}/after", schemas.DIM_COMPANY)
+
+
+def run_merge_company_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The dimension of observations before 2025 merged with the later ones as one batch."""
+    return merged_dimensions(spark, root)[1]
+
+
+def run_rekey_facts_after_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The trades whose company key changed when the later observations were merged; their facts are corrected."""
+    before, after = merged_dimensions(spark, root)
+    history = history_with_keys(spark, root)
+    target = workspace(spark, "rekeyed-facts")
+    write_partitioned(build_fact_trades(history, before), f"{target}/facts", "date_key")
+    moved = rekey_facts(history, before, after, f"{target}/facts", f"{target}/corrections")
+    return moved.select("trade_id", "symbol", "trade_date", "old_company_sk", "new_company_sk")
 
 
 def run_replay_company_batches(spark: SparkSession, root: str) -> DataFrame:
