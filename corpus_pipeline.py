@@ -29,9 +29,12 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    firsts = jaccard_classes(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi")
+    """Keep the first document of each class of near duplicates; a row that repeats stays once.
+
+    A document without an id has no class and stays, unless its text repeats.
+    """
+    others = jaccard_classes(docs).where("doc_id != class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
