@@ -69,6 +69,16 @@ def test_jaccard_classes_match_brute_force(spark, texts):
     assert all((r.class_id == i) or alike(grams[i], grams[i]) for i, r in got.items())
 
 
+def test_pairs_meet_though_all_their_groups_split_to_the_last(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL", 1)
+    rng = np.random.default_rng(3)
+    one = rng.integers(0, 1 << 32, (1000, jaccard_join.SKETCH), np.uint32)
+    other = np.where(rng.random(one.shape) < 0.8, one, one + np.uint32(1))
+    rows = [(i + 1000 * k, bytearray(s.tobytes())) for k, side in enumerate((one, other)) for i, s in enumerate(side)]
+    links = jaccard_join.candidate_links(spark.createDataFrame(rows, "id long, sketch binary"), 0.8, 0.999)
+    assert links.select("a", "b").distinct().count() >= 996
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "a long, b long")
     assert Counter(r.component for r in components(links).collect()) == {0: 201, 500: 2}

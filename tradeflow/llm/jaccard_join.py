@@ -5,7 +5,7 @@ class has a set of hashed word n-grams and a sketch of 64 minimum hashes. The
 chosen-path method finds candidates: a node of a path picks some sketch positions at
 random, and classes that agree there go on together. Groups that are still large split
 again, small ones are compared by sketch. Independent runs repeat this until a pair at
-the threshold is met with the target recall. Candidates that hang together then meet
+the threshold is met with the target recall, however often its groups split. Candidates that hang together then meet
 with their full n-gram sets, and the exact similarity decides.
 
 Defined cases: words are runs of anything but blanks, in lower case; a text of fewer
@@ -97,7 +97,7 @@ def sketch_array(column: pa.Array) -> np.ndarray:
     return np.frombuffer(text_bytes(column)[0], np.uint32).reshape(-1, SKETCH)
 
 
-def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: int) -> Iterator[pa.RecordBatch]:
+def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: range) -> Iterator[pa.RecordBatch]:
     """The children of each path: at ``1 / threshold`` positions on average, the path goes on with the value there.
 
     Rows without a ``key`` begin one path for each run.
@@ -109,7 +109,7 @@ def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: int) -
             part = batch.slice(at, 20_000)
             sketch = sketch_array(part.column("sketch"))
             begun = "key" in part.schema.names
-            for path in [part.column("key").to_numpy().view(np.uint64)] if begun else mixed(np.arange(1, runs + 1, dtype=np.uint64)):
+            for path in [part.column("key").to_numpy().view(np.uint64)] if begun else mixed(np.arange(runs.start + 1, runs.stop + 1, dtype=np.uint64)):
                 here = mixed(np.atleast_1d(path)[:, None] + steps)
                 row, position = np.nonzero(np.broadcast_to(here < chance, sketch.shape))
                 here = here[row if begun else 0, position]
@@ -117,15 +117,37 @@ def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: int) -
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(key.view(np.int64))], ["id", "key"])
 
 
-def runs_for(threshold: float, recall: float) -> int:
-    """Runs until a pair at the threshold shares a child in one of them; a run's chance at the first node is 1 - 1/e."""
-    return math.ceil(math.log(1 - recall) / -1)
+def agreements(threshold: float) -> np.ndarray:
+    """The chance of each number of equal sketch positions, for a pair at the threshold."""
+    return np.array([math.comb(SKETCH, k) * threshold**k * (1 - threshold) ** (SKETCH - k) for k in range(SKETCH + 1)])
 
 
-def candidate_links(classes: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Links (a, b) between classes that meet in a small group and look alike by sketch."""
-    runs = runs_for(threshold, recall)
-    front, groups = classes.select("id", "sketch"), None
+def least_agreement(threshold: float, missed: float) -> int:
+    """The largest number of equal sketch positions that a pair at the threshold stays below with at most the chance ``missed``."""
+    return int(np.searchsorted(np.cumsum(agreements(threshold)), missed, side="right"))
+
+
+def runs_for(threshold: float, missed: float, depth: int) -> int:
+    """Runs until a pair at the threshold stays together down to ``depth`` in one of them, but for the chance ``missed``.
+
+    Pairs that the comparison by sketch leaves out do not count.
+    """
+    equal = np.arange(least_agreement(threshold, missed), SKETCH + 1)
+    parted = np.zeros(len(equal))
+    for _ in range(depth):
+        parted = (1 - (1 - parted) / (threshold * SKETCH)) ** equal
+    runs = 1
+    while agreements(threshold)[equal] @ parted**runs > missed:
+        runs += 1
+    return runs
+
+
+def meetings(members: DataFrame, threshold: float, runs: range) -> tuple[DataFrame, DataFrame, int]:
+    """Follow ``runs`` over rows (id, sketch) until groups are small.
+
+    Returns the rows (id, key) of the last groups, the members whose first groups split again, and the depth reached.
+    """
+    front, groups, split = members.select("id", "sketch"), None, None
     for depth in range(1, DEEPEST + 1):
         paths = saved(front.mapInArrow(lambda b: next_paths(b, threshold, runs), "id long, key long"), "paths")
         shared = paths.groupBy("key").count().where("count > 1")
@@ -133,11 +155,27 @@ def candidate_links(classes: DataFrame, threshold: float, recall: float) -> Data
         done = met.select("id", "key") if depth == DEEPEST else met.where(F.col("count") <= SMALL).select("id", "key")
         groups = done if groups is None else groups.unionByName(done)
         front = met.where(F.col("count") > SMALL)
+        split = front.select("id").distinct() if split is None else split
         if depth == DEEPEST or front.isEmpty():
             break
-        front = front.join(classes, "id").select("id", "key", "sketch")
-    # A sketch misses the similarity by three standard deviations once in 700 pairs.
-    least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / SKETCH)
+        front = front.join(members, "id").select("id", "key", "sketch")
+    return groups, members.join(split, "id", "left_semi"), depth
+
+
+def candidate_links(classes: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links (a, b) between classes that meet in a small group and look alike by sketch.
+
+    The deeper groups split, the more pairs part on the way, so members of groups that split again take part in more runs.
+    """
+    # A pair can be missed in the first groups, further down, and in the comparison by sketch.
+    missed = (1 - recall) / 3
+    groups, members, begun, depth = None, classes, 0, 1
+    while begun < (runs := runs_for(threshold, missed, depth)):
+        met, split, reached = meetings(members, threshold, range(begun, runs))
+        groups = met if groups is None else groups.unionByName(met)
+        members = members if begun else saved(split, "split-again")
+        begun, depth = runs, max(depth, reached)
+    least = least_agreement(threshold, missed) / SKETCH
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches):
