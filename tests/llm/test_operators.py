@@ -101,6 +101,19 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].kept for i in range(6))
 
 
+@pytest.mark.parametrize("rows", [2_000, 1_000_000, 10_000_000])
+def test_near_vectors_share_ranges_whatever_the_table_size(rows):
+    rng = np.random.default_rng(4)
+    one, other = (vector_dedup.unit(rng.standard_normal((10_000, 64))) for _ in range(2))
+    other = vector_dedup.unit(other - (one * other).sum(axis=1, keepdims=True) * one)
+    both = np.r_[one, 0.95 * one + np.sqrt(1 - 0.95**2) * other]
+    own, sets = vector_dedup.range_sets(rows, vector_dedup.LINES, 0.99)
+    met = np.zeros(len(one), bool)
+    for key in vector_dedup.range_keys(both, np.sqrt(0.1 / 64), own, sets, np.random.default_rng(64)):
+        met |= key[:len(one)] == key[len(one):]
+    assert met.mean() >= 0.987
+
+
 def test_top_k_matches_brute_force(spark):
     matrix, data = vectors(spark)
     whole = np.floor(256 * matrix).astype(int)

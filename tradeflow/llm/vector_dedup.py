@@ -3,8 +3,8 @@
 Vectors are projected on random lines. Near vectors lie near each other on every line,
 so each vector has a window around itself on each line, and a pair's count of windows
 that hold the other tells near from far. To meet at all, both must fall into the same
-ranges of some lines; several such sets of ranges, drawn at random, give every near
-pair its chance. The width of windows and ranges, the least count and the number of sets
+ranges of some lines; several such sets of ranges, each on random lines of its own, give
+every near pair its chance. The width of windows and ranges, the least count and the number of sets
 follow from the cosine and the recall asked for, under the normal distribution that
 projections of a near pair's difference have. Pairs that pass hang together in
 candidate groups, and the exact cosine decides within each.
@@ -55,6 +55,21 @@ def range_sets(rows: int, lines: int, recall: float) -> tuple[int, int]:
     return own, math.ceil(math.log(1 - recall) / math.log(1 - together))
 
 
+def range_keys(matrix: np.ndarray, far: float, own: int, sets: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """For each set of ranges, a key of the ranges that every row falls into.
+
+    Each set has new lines: on shared ones, a pair that lies far apart on some would fail in many sets together.
+    """
+    d = matrix.shape[1]
+    for nth in range(sets):
+        spots = matrix @ (rng.standard_normal((d, own)) / math.sqrt(d))
+        cell = np.floor(spots / (RANGE * far) + rng.random(own)).astype(np.int64).view(np.uint64)
+        key = np.full(len(matrix), nth * 1_000_003 + d, np.uint64)
+        for column in cell.T:
+            key = mixed(key * np.uint64(31) + column)
+        yield key.view(np.int64)
+
+
 def unit(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1, also where squares would overflow."""
     matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
@@ -69,7 +84,9 @@ def near_classes(data: DataFrame, cosine: float = 0.95, recall: float = 0.99, ve
     same = saved(usable.groupBy("key_a", "key_b").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "vector-copies")
     firsts = same.select(F.col("first").alias("id"), "copies")
     classes = saved(usable.select("id", "vector").join(firsts, "id").dropDuplicates(["id"]), "vector-classes")
-    own, sets = range_sets(classes.count(), LINES, recall)
+    # A tenth of the pairs that may be missed is left to the count of windows.
+    missed = (1 - recall) / 10
+    own, sets = range_sets(classes.count(), LINES, recall + missed)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,19 +96,15 @@ def near_classes(data: DataFrame, cosine: float = 0.95, recall: float = 0.99, ve
                 rng = np.random.default_rng(int(d))
                 lines = np.linalg.qr(rng.standard_normal((d, d)))[0][:, :LINES]
                 far = math.sqrt((2 - 2 * cosine) / d)
-                spots = unit(vectors(part.column("vector"))) @ lines
+                matrix = unit(vectors(part.column("vector")))
+                spots = matrix @ lines
                 codes = np.zeros((len(spots), LINES), np.int16)
                 codes[:, :lines.shape[1]] = np.clip(np.round(spots * (SCALE / (WINDOW * far) / 64)), -SCALE * 2, SCALE * 2 - 1)
                 data = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * LINES), len(codes), [None, pa.py_buffer(codes.tobytes())]).cast(pa.binary())
-                for nth in range(sets):
-                    chosen = rng.choice(lines.shape[1], min(own, lines.shape[1]), replace=False)
-                    cell = np.floor(spots[:, chosen] / (RANGE * far) + rng.random(len(chosen))).astype(np.int64).view(np.uint64)
-                    key = np.full(len(spots), nth * 1_000_003 + int(d), np.uint64)
-                    for column in cell.T:
-                        key = mixed(key * np.uint64(31) + column)
-                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(key.view(np.int64)), data], ["id", "key", "codes"])
-
-    least = least_count(LINES, 0.999)
+                for key in range_keys(matrix, far, own, sets, rng):
+                    yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(key), data], ["id", "key", "codes"])
+
+    least = least_count(LINES, 1 - missed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds in whole_groups(batches):
