@@ -24,8 +24,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that ten or more documents share."""
-    return drop_common_lines(docs).select(docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut lines that ten or more different documents share.
+
+    Copies of a text count once: else ten of them would lose all their lines, and the next stage could keep none.
+    """
+    return drop_common_lines(docs, copies_once=True).select(docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

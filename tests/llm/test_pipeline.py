@@ -28,6 +28,15 @@ def test_stages_on_odd_rows(spark):
     assert docs.where("NOT exact OR n_tokens = 0").isEmpty()
 
 
+def test_one_of_many_copies_keeps_its_text(spark):
+    page = f"{TEXT} joy\nand a second line"
+    rows = [(i, page if i < 12 else f"Menu\nstory {i} of its own", "en", "web", 9) for i in range(24)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        docs = corpus_pipeline.saved(stage(spark, docs, ""), f"test-{name}")
+    assert sorted(r.text for r in docs.collect()) == sorted([page, *[f"story {i} of its own" for i in range(12, 24)]])
+
+
 def test_pipeline_on_an_empty_table(spark, scratch):
     spark.createDataFrame([], DOCS).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -32,10 +32,11 @@ def line_key(line: Column) -> Column:
 
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, text: str = "text",
-                      doc_id: str = "doc_id") -> DataFrame:
+                      doc_id: str = "doc_id", copies_once: bool = False) -> DataFrame:
     """``docs`` with the common lines cut from ``text``, and the columns ``n_lines`` and ``n_dropped``.
 
     A document is known by two hashes of its id and text, so rows that repeat share the answer. Each line's key is a pair of 64-bit hashes.
+    With ``copies_once``, documents with the same lines count as one, so that copies of a text do not make its lines common.
     """
     keyed = (docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
              .select(*doc_keys(), F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("pos", "key"))
@@ -43,6 +44,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
              .select("doc_a", "doc_b", "pos", *line_hashes()))
     per_doc = (docs.select(F.explode(F.array_distinct(F.transform(lines_of(whole_text(text)), line_key))).alias("key"))
                .where(F.length("key") >= min_chars).select(*line_hashes()))
+    if copies_once:
+        lines = F.filter(F.array_distinct(F.transform(lines_of(whole_text(text)), line_key)), lambda key: F.length(key) >= min_chars)
+        per_doc = (docs.select(lines.alias("keys"))
+                   .select(F.xxhash64("keys").alias("text_a"), F.xxhash64(F.lit(1), "keys").alias("text_b"), F.explode("keys").alias("key"))
+                   .select("text_a", "text_b", *line_hashes()).distinct())
     common = (per_doc.groupBy("line_a", "line_b").count().where(F.col("count") >= min_docs)
               .select("line_a", "line_b", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     dropped = (keyed.withColumn("salt", F.pmod(F.hash("doc_a", "pos"), F.lit(SALTS)))
