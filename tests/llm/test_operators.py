@@ -125,6 +125,12 @@ def test_top_k_matches_brute_force(spark):
         assert [got[q, k + 1] for k in range(5)] == [(j, -s) for s, j in ranked]
 
 
+def test_top_k_of_large_components_has_all_answers(spark):
+    data = spark.createDataFrame([(i, [1e5, 1e5]) for i in range(12)], "vec_id long, embedding array<float>")
+    got = topk_search.top_k(data, data.where("vec_id = 1"), 3, scale=1 << 10).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [0, 2, 3]
+
+
 def test_warc_ignores_records_inside_payloads(spark, tmp_path):
     trap = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     rows = [(i, "http://a", f"{i} " + trap * (i % 5) + "é" * i) for i in range(60)] + [(98, None, None), (99, "u", ""), (100, "u", trap * 50)]

@@ -95,7 +95,7 @@ def search_length(data: DataFrame, query: DataFrame, k: int, scale: int) -> Data
                 score = q[at:at + 200] @ x.T
                 # Rows stand by id, so a small step down for each keeps ties in order.
                 rank = score * len(x) - np.arange(len(x))
-                rank[asks[at:at + 200, None] == ids[None, :]] = np.iinfo(np.int64).min if rank.dtype == np.int64 else -np.inf
+                rank[asks[at:at + 200, None] == ids[None, :]] = -np.iinfo(np.int64).max if rank.dtype == np.int64 else -np.inf
                 best = np.argpartition(-rank, min(k, len(x)) - 1, axis=1)[:, :k] if len(x) > k else np.tile(np.arange(len(x)), (len(rank), 1))
                 row = np.repeat(np.arange(len(rank)), best.shape[1])
                 col = best.ravel()
