@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ from tradeflow.session import workspace
 
 #: Characters that separate words: space and the controls from tab to carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
+BLANK = re.compile(rb"[ \t-\r]")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,6 +65,16 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
         yield batch.slice(start, end - start)
 
 
+def word_blocks(text: bytes, most: int = 1 << 20) -> Iterator[bytes]:
+    """A text in parts of about ``most`` bytes, cut before blanks, so that lists of its words stay short."""
+    start = 0
+    while start < len(text):
+        cut = BLANK.search(text, start + most)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each text begins (with the end appended)."""
     column = column.cast(pa.large_binary())
