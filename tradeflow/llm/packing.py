@@ -105,18 +105,17 @@ def packed(sizes: list[int], length: int) -> list[Pieces]:
     for i, b in zip(order, first_fit([sizes[i] for i in order], length), strict=True):
         bins.setdefault(b, []).append((i, 0, sizes[i]))
     count = lambda pieces: sum(p[2] for p in pieces)
-    full, done = sorted(bins.values(), key=lambda pieces: -count(pieces)), []
-    full.reverse()
-    while len(full) > 1:
-        pieces = full.pop()  # the fullest; the emptiest, now first, fill its gap
+    full, done = sorted(bins.values(), key=count), []
+    while full:
+        pieces = full.pop()  # the fullest; the emptiest, which comes first, fills its gap
         while full and (gap := length - count(pieces)) > PADDED:
             pieces += take(full[0], gap)
             if not full[0]:
                 del full[0]
-        done.append(pieces)
-    for rest in full:
-        while size := count(rest):
-            done.append(take(rest, size if size >= length - PADDED else 1 << size.bit_length() - 1))
+        while 0 < (size := count(pieces)) < length - PADDED:
+            done.append(take(pieces, 1 << size.bit_length() - 1))
+        if pieces:
+            done.append(pieces)
     return done
 
 
