@@ -95,3 +95,10 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not fs.exists(hadoop):
         return None
     return "folder" if fs.getFileStatus(hadoop).isDirectory() else "file"
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files that ``path`` names; it may hold wildcards."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(hadoop) or [])

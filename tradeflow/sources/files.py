@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradeflow import schemas
+from tradeflow.sources.long_csv import has_broken_lines, has_long_files, read_in_splits
 
 # CSV options shared by every reader and writer here: values keep their
 # surrounding spaces; NULL is written as an empty field and "" as a quoted
@@ -27,9 +28,7 @@ CSV_OPTIONS = {
 # Reading: only an unquoted empty field is NULL. The reader replaces such a
 # field with ``nullValue`` before comparing, so a marker that never occurs in
 # data keeps a quoted "" as an empty string.
-# Quoted values may hold line breaks, so a file is read whole by one task;
-# writers keep files small for that.
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def day_file_name(day: dt.date | str) -> str:
@@ -41,11 +40,21 @@ def day_path(root: str, day: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{day_file_name(day)}"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV. With no schema the types are inferred, which costs an extra pass."""
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, file: str | None = None) -> DataFrame:
+    """Read headed CSV files. With no schema the types are inferred, which costs an extra pass.
+
+    Quoted values may hold line breaks. A file of up to one split is read whole; a larger one is read by many tasks.
+    ``file`` names a column for the path of each row's file.
+    """
+    broken, long = True, has_long_files(spark, path)
+    if long:
+        broken = has_broken_lines(spark, path)
+    reader = spark.read.options(**CSV_READ_OPTIONS, multiLine=broken)
+    rows = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", "true").csv(path)
+    if long and broken:
+        rows = read_in_splits(spark, path, rows.schema, CSV_READ_OPTIONS)
+        return rows.withColumnRenamed("file", file) if file else rows.drop("file")
+    return rows.select("*", F.col("_metadata.file_path").alias(file)) if file else rows
 
 
 def scan_day(spark: SparkSession, root: str, day: dt.date | str) -> DataFrame:
@@ -72,8 +81,8 @@ def scan_day_or_empty(spark: SparkSession, root: str, day: dt.date | str) -> tup
 def scan_staged_days(spark: SparkSession, root: str) -> DataFrame:
     """Read every staged day under ``root`` with its date taken from the folder name."""
     pattern = f"{root.rstrip('/')}/trades_*.csv"
-    df = scan_csv(spark, pattern, schemas.DAILY_FILE)
-    stage_date = F.to_date(F.regexp_extract(F.col("_metadata.file_path"),
+    df = scan_csv(spark, pattern, schemas.DAILY_FILE, file="_file")
+    stage_date = F.to_date(F.regexp_extract(F.col("_file"),
                                             r"trades_(\d{4}-\d{2}-\d{2})\.csv", 1))
     return df.select(stage_date.alias("stage_date"), *schemas.DAILY_FILE.fieldNames())
 
