@@ -31,7 +31,7 @@ from tradeflow.llm.common import saved, table, whole_text, word_blocks
 #: Sources and terms of a block, on average.
 SOURCES, TERMS = 64, 8_192
 #: Counts that a task holds before it passes them on.
-HELD = 500_000
+HELD = 150_000
 #: Terms are runs of ASCII letters and of all characters beyond ASCII; only ASCII letters are lower-cased.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
@@ -39,10 +39,12 @@ TERM_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)
 def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each language, source and term, its documents and occurrences; an empty term marks that the group occurs."""
     def written() -> pa.RecordBatch:
-        rows = [(lang, source, term, docs[lang, source][term], n) for (lang, source), terms in counts.items() for term, n in terms.items()]
-        types = (pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                          ["lang", "source", "term", "docs", "n"])
+        size = [len(terms) for terms in counts.values()]
+        repeated = lambda names: pa.array(names, pa.string()).take(pa.array(np.repeat(np.arange(len(size)), size)))
+        each = lambda values, kind: pa.array((v for group, terms in counts.items() for v in values(group, terms)), kind, size=sum(size))
+        return pa.RecordBatch.from_arrays([repeated([lang for lang, _ in counts]), repeated([source for _, source in counts]),
+                                           each(lambda _, terms: terms, pa.binary()), each(lambda group, terms: map(docs[group].__getitem__, terms), pa.int64()),
+                                           each(lambda _, terms: terms.values(), pa.int64())], ["lang", "source", "term", "docs", "n"])
 
     counts, docs = defaultdict(lambda: Counter({b"": 0})), defaultdict(Counter)
     for batch in batches:
@@ -97,18 +99,21 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, text:
 
     A language's terms are those of at least ``min_docs`` of its documents.
     """
+    # Tasks have added up their counts, so one shuffle by term is all these need.
+    of_term = Window.partitionBy("lang", "term")
     counts = saved(docs.select(whole_text(lang).alias("lang"), whole_text(source).alias("source"), whole_text(text).cast("binary").alias("text"))
-                   .mapInArrow(term_counts, "lang string, source string, term binary, docs long, n long")
-                   .groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "term-counts")
-    terms = saved(counts.where("term != ''").groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("total"))
-                  .where(F.col("docs") >= min_docs).select("lang", "term", "total", F.monotonically_increasing_id().alias("term_id")), "common-terms")
-    used = saved(counts.drop("docs").join(terms, ["lang", "term"]), "used-terms")
-    langs = (counts.where("term = ''").groupBy("lang").agg(F.count("*").alias("sources"))
-             .join(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_n")), "lang", "left")
-             .fillna(0, ["terms", "lang_n"]))
-    groups = (counts.where("term = ''").select("lang", "source")
-              .join(used.groupBy("lang", "source").agg(F.sum("n").alias("group_n")), ["lang", "source"], "left").fillna(0, ["group_n"]).join(langs, "lang"))
-    groups = saved(groups.select("*", F.monotonically_increasing_id().alias("group")), "source-groups")
+                   .mapInArrow(term_counts, "lang string, source string, term binary, docs long, n long").repartition("lang", "term")
+                   .groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+                   .select("lang", "source", F.col("term").cast("string").alias("term"), "n", F.sum("docs").over(of_term).alias("docs"), F.sum("n").over(of_term).alias("total"))
+                   .where((F.col("docs") >= min_docs) | (F.col("term") == "")), "term-counts")
+    found = counts.where("term = ''").select("lang", "source")
+    terms = saved(counts.where("term != ''").select("lang", "term", "total").distinct().withColumn("term_id", F.monotonically_increasing_id()), "common-terms")
+    used = counts.drop("docs", "total").join(terms, ["lang", "term"])
+    langs = (found.groupBy("lang").agg(F.count("*").alias("sources"))
+             .join(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("lang_n")), "lang", "left").fillna(0, ["terms", "lang_n"]))
+    sizes = counts.where("term != ''").groupBy("lang", "source").agg(F.sum("n").alias("group_n"))
+    groups = found.join(sizes, ["lang", "source"], "left").fillna(0, ["group_n"]).join(langs, "lang")
+    groups = saved(groups.withColumn("group", F.monotonically_increasing_id()), "source-groups")
 
     shares = (used.join(groups, ["lang", "source"])
               .select("lang", "source", "term", "term_id", "group", "sources", "terms", share(F.col("n"), F.col("group_n"), F.col("terms")).alias("p"),
