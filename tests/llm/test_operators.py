@@ -66,7 +66,10 @@ def test_jaccard_classes_match_brute_force(spark, texts):
     links = [sum(alike(a, b) for j, b in enumerate(grams) if i != j) for i, a in enumerate(grams)]
     got = {r.doc_id: r for r in jaccard_join.jaccard_classes(documents(spark, texts)).collect()}
     assert [got[i].n_links for i in range(len(texts))] == links
-    assert all((r.class_id == i) or alike(grams[i], grams[i]) for i, r in got.items())
+    first = {i: min([i, *[j for j, b in enumerate(grams) if alike(a, b)]]) for i, a in enumerate(grams)}
+    while any(first[first[i]] != first[i] for i in first) or any(first[i] != first[j] for i, a in enumerate(grams) for j, b in enumerate(grams) if alike(a, b)):
+        first = {i: min([first[first[i]], *[first[j] for j, b in enumerate(grams) if alike(a, b)]]) for i, a in enumerate(grams)}
+    assert {i: r.class_id for i, r in got.items()} == first
 
 
 def test_pairs_meet_though_all_their_groups_split_to_the_last(spark, monkeypatch):
@@ -79,6 +82,16 @@ def test_pairs_meet_though_all_their_groups_split_to_the_last(spark, monkeypatch
     assert links.select("a", "b").distinct().count() >= 996
 
 
+def test_texts_that_share_a_passage_hardly_meet(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL", 20)
+    rng, written, saved = np.random.default_rng(6), [], jaccard_join.saved
+    monkeypatch.setattr(jaccard_join, "saved", lambda df, label: written.append((label, saved(df, label))) or written[-1][1])
+    own = rng.integers(0, 1 << 32, (2000, jaccard_join.SKETCH), np.uint32)
+    texts = np.where(rng.random(own.shape) < 0.2, own[0], own)
+    jaccard_join.candidate_links(spark.createDataFrame([(i, bytearray(c.tobytes())) for i, c in enumerate(texts)], "id long, sketch binary"), 0.8, 0.999)
+    assert sum(df.count() for label, df in written if label == "paths-shared") < 10 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501)], "a long, b long")
     assert Counter(r.component for r in components(links).collect()) == {0: 201, 500: 2}

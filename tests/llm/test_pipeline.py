@@ -28,6 +28,12 @@ def test_stages_on_odd_rows(spark):
     assert docs.where("NOT exact OR n_tokens = 0").isEmpty()
 
 
+def test_a_corpus_without_labels_passes_the_language_stage(spark):
+    docs = spark.createDataFrame(ROWS, DOCS).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 2, 2, 3, 3, 7]
+
+
 def test_one_of_many_copies_keeps_its_text(spark):
     page = f"{TEXT} joy\nand a second line"
     rows = [(i, page if i < 12 else f"Menu\nstory {i} of its own", "en", "web", 9) for i in range(24)]

@@ -3,8 +3,8 @@
 Texts with the same words are one class; only one of each class is compared. Each
 class has a set of hashed word n-grams and a sketch of 64 minimum hashes. The
 chosen-path method finds candidates: a node of a path picks some sketch positions at
-random, and classes that agree there go on together. Groups that are still large split
-again, small ones are compared by sketch. Independent runs repeat this until a pair at
+random, and classes that agree there go on together. The first nodes follow at once, so texts
+that share no more than a common passage hardly meet. Groups that are still large split again, small ones are compared by sketch. Independent runs repeat this until a pair at
 the threshold is met with the target recall, however often its groups split. Candidates that hang together then meet
 with their full n-gram sets, and the exact similarity decides.
 
@@ -28,8 +28,9 @@ from tradeflow.llm.groups import components, exact_links, in_blocks, linked_clas
 
 SKETCH = 64
 #: A group of at most so many classes is compared rather than split again.
-SMALL = 256
-DEEPEST = 6
+SMALL = 3_000
+#: Nodes of a path before groups are looked at, and at most.
+FIRST, DEEPEST = 3, 6
 #: Rows per block in comparisons by sketch, and by full sets.
 SKETCH_BLOCK, SET_BLOCK = 4_000, 1_000
 STEP = 0x9E3779B97F4A7C15
@@ -100,7 +101,7 @@ def sketch_array(column: pa.Array) -> np.ndarray:
 def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: range) -> Iterator[pa.RecordBatch]:
     """The children of each path: at ``1 / threshold`` positions on average, the path goes on with the value there.
 
-    Rows without a ``key`` begin one path for each run.
+    Rows without a ``key`` begin one path for each run, which goes on for ``FIRST`` nodes.
     """
     chance = np.uint64(int((1 << 64) / (threshold * SKETCH)))
     steps = (np.arange(SKETCH, dtype=np.uint64) + np.uint64(1)) * np.uint64(STEP)
@@ -110,10 +111,12 @@ def next_paths(batches: Iterator[pa.RecordBatch], threshold: float, runs: range)
             sketch = sketch_array(part.column("sketch"))
             begun = "key" in part.schema.names
             for path in [part.column("key").to_numpy().view(np.uint64)] if begun else mixed(np.arange(runs.start + 1, runs.stop + 1, dtype=np.uint64)):
-                here = mixed(np.atleast_1d(path)[:, None] + steps)
-                row, position = np.nonzero(np.broadcast_to(here < chance, sketch.shape))
-                here = here[row if begun else 0, position]
-                key = mixed(here + sketch[row, position] * np.uint64(0xFF51AFD7ED558CCD))
+                row, key = np.arange(len(sketch)), np.broadcast_to(path, len(sketch))
+                for _ in range(1 if begun else FIRST):
+                    here = mixed(key[:, None] + steps)
+                    parent, position = np.nonzero(here < chance)
+                    row = row[parent]
+                    key = mixed(here[parent, position] + sketch[row, position] * np.uint64(0xFF51AFD7ED558CCD))
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(key.view(np.int64))], ["id", "key"])
 
 
@@ -148,7 +151,7 @@ def meetings(members: DataFrame, threshold: float, runs: range) -> tuple[DataFra
     Returns the rows (id, key) of the last groups, the members whose first groups split again, and the depth reached.
     """
     front, groups, split = members.select("id", "sketch"), None, None
-    for depth in range(1, DEEPEST + 1):
+    for depth in range(FIRST, DEEPEST + 1):
         paths = saved(front.mapInArrow(lambda b: next_paths(b, threshold, runs), "id long, key long"), "paths")
         shared = paths.groupBy("key").count().where("count > 1")
         met = saved(paths.join(shared, "key"), "paths-shared")
@@ -169,7 +172,7 @@ def candidate_links(classes: DataFrame, threshold: float, recall: float) -> Data
     """
     # A pair can be missed in the first groups, further down, and in the comparison by sketch.
     missed = (1 - recall) / 3
-    groups, members, begun, depth = None, classes, 0, 1
+    groups, members, begun, depth = None, classes, 0, FIRST
     while begun < (runs := runs_for(threshold, missed, depth)):
         met, split, reached = meetings(members, threshold, range(begun, runs))
         groups = met if groups is None else groups.unionByName(met)
