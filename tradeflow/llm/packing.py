@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,31 +36,59 @@ END = 1
 GROUP = 1_000
 #: Gaps up to this many tokens are padded rather than filled with so short a piece.
 PADDED = 8
-#: Bytes of words whose tokens a task remembers.
-REMEMBERED = 16 << 20
+#: Bytes that a worker may use to remember the tokens of words; besides its letters and tokens, a word takes about 200.
+REMEMBERED = 40 << 20
+Piece = tuple[int | None, int, bytes, int]
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class Words(dict):
-    """The tokens of words met so far. Words part at blanks, where the tokenizer always parts them too."""
+    """The tokens of words met so far, as bytes. Words part at blanks, where the tokenizer always parts them too."""
+
+    #: A word of its own that stands between new words when they are encoded together.
+    BETWEEN = "\0"
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer, self.bytes = tokenizer, 0
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The tokens of a text and the end mark."""
+        (self.between,) = tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
+
+    def numbers(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: list[bytes]) -> None:
+        joined = f" {self.BETWEEN} ".encode().join(words)
+        if joined.count(self.BETWEEN.encode()) >= len(words):  # a word holds it as well
+            found = [self.numbers(w.decode("utf-8", "replace")).tobytes() for w in words]
+        else:
+            ids = self.numbers(joined.decode("utf-8", "replace"))
+            cuts, data = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            found = [data[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(data)], strict=True)]
+        self.update(zip(words, found, strict=True))
+        self.bytes += 200 * len(words) + 3 * len(joined)
+
+    def encode(self, text: bytes) -> bytes:
+        """The tokens of a text and the end mark, as little-endian 32-bit numbers."""
+        # The tokenizer takes no notice of case, except in the names of special tokens.
+        text = text if b"<|" in text else text.lower()
         found = []
         for block in word_blocks(text):
             words = block.split()
-            if self.bytes > REMEMBERED:
-                self.clear()
-                self.bytes = 0
-            new = list(set(words) - self.keys())
-            coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.update(zip(new, (c.ids for c in coded), strict=True))
-            self.bytes += sum(map(len, new))
-            found.append(np.fromiter(chain.from_iterable(map(self.__getitem__, words)), "<u4"))
-        return np.concatenate([*found, np.array([END], "<u4")])
+            ids = list(map(self.get, words))
+            if None in ids:
+                if self.bytes > REMEMBERED:
+                    for word in list(self)[len(self) // 2:]:  # frequent words were met first
+                        del self[word]
+                    self.bytes //= 2
+                self.learn(list({w for w in words if w not in self}))
+                ids = map(self.__getitem__, words)
+            found += ids
+        return b"".join([*found, END.to_bytes(4, "little")])
+
+
+@lru_cache(maxsize=1)
+def known_words(tokenizer: str) -> Words:
+    """The words of a tokenizer, given as JSON text; a worker keeps them from task to task."""
+    return Words(Tokenizer.from_str(tokenizer))
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[int]:
@@ -80,10 +108,10 @@ def first_fit(sizes: list[int], capacity: int) -> list[int]:
     return bins
 
 
-Pieces = list[tuple[int, int, int]]
+Places = list[tuple[int, int, int]]
 
 
-def take(pieces: Pieces, size: int) -> Pieces:
+def take(pieces: Places, size: int) -> Places:
     """Move up to ``size`` tokens from the end of a sequence; the last piece may be cut."""
     moved = []
     while size and pieces:
@@ -95,13 +123,13 @@ def take(pieces: Pieces, size: int) -> Pieces:
     return moved
 
 
-def packed(sizes: list[int], length: int) -> list[Pieces]:
+def packed(sizes: list[int], length: int) -> list[Places]:
     """Sequences of pieces (document, start, length) for documents shorter than a sequence.
 
     All but one are full. What is left for the last goes into sequences of a power of two, which need no padding.
     """
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    bins: dict[int, Pieces] = {}
+    bins: dict[int, Places] = {}
     for i, b in zip(order, first_fit([sizes[i] for i in order], length), strict=True):
         bins.setdefault(b, []).append((i, 0, sizes[i]))
     count = lambda pieces: sum(p[2] for p in pieces)
@@ -130,36 +158,37 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str = "tex
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        words = Words(Tokenizer.from_str(model.value))
+        words = known_words(model.value)
         number = TaskContext.get().partitionId() << 40
 
-        def written(sequences: list[list[tuple[int | None, int, np.ndarray, int]]]) -> pa.RecordBatch:
+        def written(sequences: list[list[Piece]]) -> pa.RecordBatch:
             nonlocal number
             rows = []
             for pieces in sequences:
                 offset = 0
                 for doc, start, ids, total in pieces:
-                    rows.append((doc, start, len(ids), ids.tobytes(), total, number, offset))
-                    offset += len(ids)
+                    rows.append((doc, start, len(ids) // 4, ids, total, number, offset))
+                    offset += len(ids) // 4
                 number += 1
             types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                               [c.split()[0] for c in PIECE.split(", ")])
 
-        def group(held: list[tuple[int | None, int, np.ndarray, int]]) -> pa.RecordBatch:
-            return written([[(held[i][0], held[i][1] + start, held[i][2][start:start + size], held[i][3]) for i, start, size in pieces]
-                            for pieces in packed([len(h[2]) for h in held], length)])
+        def group(held: list[Piece]) -> pa.RecordBatch:
+            return written([[(held[i][0], held[i][1] + start, held[i][2][4 * start:4 * (start + size)], held[i][3]) for i, start, size in pieces]
+                            for pieces in packed([len(ids) // 4 for _, _, ids, _ in held], length)])
 
         held, tokens = [], 0
         for batch in batches:
             for doc, data in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
                 ids = words.encode(data.as_py())
-                rest = len(ids) // length * length
+                total = len(ids) // 4
+                rest = total // length * length
                 for start in range(0, rest, length * 100):
-                    yield written([[(doc, at, ids[at:at + length], len(ids))] for at in range(start, min(start + length * 100, rest), length)])
-                if rest < len(ids):
-                    held.append((doc, rest, ids[rest:].copy(), len(ids)))
-                    tokens += len(ids) - rest
+                    yield written([[(doc, at, ids[4 * at:4 * (at + length)], total)] for at in range(start, min(start + length * 100, rest), length)])
+                if rest < total:
+                    held.append((doc, rest, ids[4 * rest:], total))
+                    tokens += total - rest
                 if tokens >= GROUP * length:
                     yield group(held)
                     held, tokens = [], 0
