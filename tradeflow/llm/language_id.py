@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import held_out, mixed, slices, table, whole_text
+from tradeflow.llm.common import held_out, mixed, sampled, slices, table, whole_text
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
@@ -63,11 +63,8 @@ def trigram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(docs: DataFrame, limit: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn from ``docs`` (text, lang). With more than ``limit`` rows, a sample by text hash trains."""
-    rows = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    n = rows.count()
-    if n > limit:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * limit / n))
+    """Learn from ``docs`` (text, lang). With more than ``limit`` rows, a sample by row hash trains."""
+    rows = sampled(docs.where("lang IS NOT NULL AND text IS NOT NULL"), limit)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, np.ndarray] = {}

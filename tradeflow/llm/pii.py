@@ -39,8 +39,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TOKEN = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.DOTALL)
 #: The longest candidate span, in tokens (runs of digits, letters or blanks, or single signs).
 LONGEST = 16
-#: At most so many documents with digits or ``@`` train the model.
-TRAINING_DOCS = 2_000
+#: At most so many places with digits or ``@`` train the model.
+TRAINING_PLACES = 2_000
 
 
 def luhn(digits: str) -> bool:
@@ -95,6 +95,18 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def regions_with_spans(text: str, spans: list[Span]) -> Iterator[tuple[int, int, list[Span]]]:
+    """Each region with the spans that reach into it; both come in order, so one walk over them is enough."""
+    first = 0
+    for a, b in regions(text):
+        while first < len(spans) and spans[first][1] <= a:
+            first += 1
+        last = first
+        while last < len(spans) and spans[last][0] < b:
+            last += 1
+        yield a, b, [s for s in spans[first:last] if a < s[1]]
+
+
 def shape(text: str) -> str:
     """A span with every digit as 9 and every run of letters as a."""
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "9", text))
@@ -198,24 +210,23 @@ def distorted(text: str, kind: str, rng: np.random.Generator) -> str:
     return text
 
 
-def train(docs: DataFrame, text: str = "text", limit: int = TRAINING_DOCS, passes: int = 4) -> SpanField:
-    """Fit the field on at most ``limit`` documents, those with the smallest text hashes among all with a signal."""
+def train(docs: DataFrame, text: str = "text", limit: int = TRAINING_PLACES, passes: int = 4) -> SpanField:
+    """Fit the field on at most ``limit`` different places with a signal, those with the smallest hashes of all documents."""
     sample = (docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-              .select(F.xxhash64("text").alias("h"), "text"))
+              .select("text"))
 
     def lessons(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for h, t in zip(frame.h, frame.text, strict=True):
-                spans = regular_spans(t)
-                for a, b in regions(t):
+            for t in frame.text:
+                for a, b, spans in regions_with_spans(t, regular_spans(t)):
                     if b - a <= 120:
                         inside = [s for s in spans if a <= s[0] and s[1] <= b]
-                        rows.append((h, t[a:b], ",".join(f"{x - a}:{y - a}:{k}" for x, y, k in inside)))
-            yield pd.DataFrame(rows, columns=["h", "part", "spans"])
+                        rows.append((t[a:b], ",".join(f"{x - a}:{y - a}:{k}" for x, y, k in inside)))
+            yield pd.DataFrame(rows, columns=["part", "spans"])
 
-    found = (sample.mapInPandas(lessons, "h long, part string, spans string").dropDuplicates(["part", "spans"])
-             .orderBy("h", "part").limit(limit).toPandas())
+    found = (sample.mapInPandas(lessons, "part string, spans string").distinct()
+             .orderBy(F.xxhash64("part", "spans"), "part", "spans").limit(limit).toPandas())
     field, rng = SpanField(), np.random.default_rng(11)
     numbers = re.compile(r"[0-9][0-9 -]{10,22}[0-9]")
     for turn in range(passes):
@@ -248,8 +259,8 @@ def find_pii(docs: DataFrame, field: SpanField, text: str = "text") -> DataFrame
             for t in part:
                 regular = regular_spans(t)
                 added = []
-                for a, b in regions(t):
-                    taken = [(x - a, y - a) for x, y, _ in regular if x < b and a < y]
+                for a, b, inside in regions_with_spans(t, regular):
+                    taken = [(x - a, y - a) for x, y, _ in inside]
                     added += [(x + a, y + a, k) for x, y, k in known.decode(t[a:b], taken)]
                 rows.append(([dict(zip(("start", "end", "kind"), s, strict=True)) for s in regular],
                              [dict(zip(("start", "end", "kind"), s, strict=True)) for s in added]))

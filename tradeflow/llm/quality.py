@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.llm.common import held_out, table, whole_text
+from tradeflow.llm.common import held_out, sampled, table, whole_text
 
 #: At most so many labelled rows train the model.
 TRAINING_ROWS = 20_000
@@ -93,11 +93,8 @@ def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 6
 
 
 def train(labelled: DataFrame, label: str, text: str = "text", limit: int = TRAINING_ROWS, trees: int = 30, penalty: float = 2e-4) -> RuleModel:
-    """Fit rules on ``labelled``. With more than ``limit`` rows, a sample by text hash trains."""
-    rows = labelled.where(F.col(label).isNotNull())
-    n = rows.count()
-    if n > limit:
-        rows = rows.where(F.pmod(F.xxhash64(whole_text(text)), F.lit(1_000_000)) < int(1e6 * limit / n))
+    """Fit rules on ``labelled``. With more than ``limit`` rows, a sample by row hash trains."""
+    rows = sampled(labelled.where(F.col(label).isNotNull()), limit)
     stats = statistics(whole_text(text))
     found = rows.select(*[c.alias(k) for k, c in stats.items()], F.col(label).cast("double").alias("_label")).toPandas()
     if found.empty:
