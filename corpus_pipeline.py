@@ -18,8 +18,11 @@ from tradeflow.llm.sentencepiece import encode, vocabulary
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without letters."""
-    found = identify(docs, train(docs))
+    """Drop documents without letters, whose language cannot be told. A corpus without any label keeps all others too."""
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
