@@ -53,7 +53,7 @@ def format_daily_time(ts: Column | str) -> Column:
 def parse_rfc3339(text: Column | str) -> Column:
     """The instant (TIMESTAMP) an RFC 3339 text names, honouring its offset; NULL otherwise."""
     t = _col(text)
-    return F.when(t.rlike(RFC3339_PATTERN), t.try_cast("timestamp"))
+    return F.when(t.rlike(RFC3339_PATTERN), F.upper(t).try_cast("timestamp"))
 
 
 def wall_clock(instant: Column | str, offset_seconds: int = EXCHANGE_OFFSET_SECONDS,

@@ -74,11 +74,17 @@ def conform_types(df: DataFrame, schema) -> DataFrame:
     """Cast the columns of ``schema`` to its types (e.g. float price to DECIMAL(10,2)).
 
     Values that do not fit the target type become NULL instead of failing the
-    load; compare NULL counts before and after to find them.
+    load; :func:`unfit_reasons` names them beforehand.
     """
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def unfit_reasons(schema) -> Column:
+    """The columns of ``schema`` whose value :func:`conform_types` would lose, as an array of ``<column>_does_not_fit``."""
+    lost = lambda f: F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()
+    return F.array_compact(F.array(*[F.when(lost(f), F.lit(f"{f.name}_does_not_fit")) for f in schema.fields]))
+
+
 def apply_defaults(df: DataFrame, table: str, load_time=DEFAULT_LOAD_TIME) -> DataFrame:
     """Add warehouse columns that ``df`` omits: ``is_current`` (true) and ``start_date``
     (the load date) for companies, ``created_at`` (the load time) for facts.

@@ -129,13 +129,13 @@ def quarantine_reasons(messages: DataFrame) -> DataFrame:
     return judged_messages(messages, ("partition", "offset")).select("partition", "offset", "reason").where("reason IS NOT NULL")
 
 
-def complete_trades(messages: DataFrame) -> DataFrame:
-    """The messages that give a complete trade, with exchange-local ``trade_time`` and their source position."""
-    decoded = decode_messages(messages.withColumnRenamed("timestamp", "broker_time"), keep=("partition", "offset", "broker_time"))
+def complete_trades(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The messages that give a complete trade, with exchange-local ``trade_time``, their source position and columns ``keep``."""
+    decoded = decode_messages(messages.withColumnRenamed("timestamp", "broker_time"), keep=("partition", "offset", "broker_time", *keep))
     timed = normalize_event_time(decoded).where("is_object AND symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL "
                                                 "AND event_time IS NOT NULL")
     return timed.select("symbol", "price", "volume", "event_time", wall_clock("event_time", whole_seconds=True).alias("trade_time"),
-                        "broker_time", "partition", "offset")
+                        "broker_time", "partition", "offset", *keep)
 
 
 def landed_rows(messages: DataFrame) -> DataFrame:

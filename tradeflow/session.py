@@ -102,3 +102,17 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return sum(fs.getContentSummary(found.getPath()).getLength() for found in fs.globStatus(hadoop) or [])
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it does not exist."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listStatus(hadoop) if fs.exists(hadoop) else []
+    return [f.getPath().getName() for f in found if not f.getPath().getName().startswith(("_", "."))]
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; an error if it exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop, False).close()

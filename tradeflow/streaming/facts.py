@@ -38,9 +38,10 @@ def message_key() -> F.Column:
 
 
 def judged_trades(messages: DataFrame) -> DataFrame:
-    """Decoded messages with their trade date, fingerprint, and the ``reason`` against making a fact, if any."""
+    """Decoded messages with their place, broker time, trade date, fingerprint, and the ``reason`` against making a fact, if any."""
     fingerprint = F.unhex(F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256))
-    judged = judged_messages(messages.withColumn("fingerprint", fingerprint), ("partition", "offset", "fingerprint"))
+    judged = judged_messages(messages.withColumn("fingerprint", fingerprint).withColumnRenamed("timestamp", "broker_time"),
+                             ("partition", "offset", "broker_time", "fingerprint"))
     return (judged.withColumn("trade_date", F.to_date(wall_clock("event_time", whole_seconds=True)))
             .withColumn("reason", F.coalesce("reason", lost_value_reason())))
 
