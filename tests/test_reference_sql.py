@@ -14,8 +14,8 @@ import os
 import duckdb
 import pytest
 
-from tradeflow.plans import cleaning, history, messages, prices, reconcile, reports, schedule, staging, warehouse
-from tradeflow.streaming import facts, landing, live
+from tradeflow.plans import cleaning, history, market, messages, prices, reconcile, reports, schedule, staging, warehouse
+from tradeflow.streaming import board, facts, landing, live
 
 TABLES = ["trade_history", "daily_trades", "trade_messages", "company_observations", "market_holidays"]
 
@@ -48,7 +48,12 @@ CASES = [
     (landing.run_land_trade_messages, landing.LAND_TRADE_MESSAGES_SQL),
     (cleaning.run_clean_trade_history, cleaning.CLEAN_TRADE_HISTORY_SQL),
     (prices.run_symbol_price_trend, prices.SYMBOL_PRICE_TREND_SQL),
-    (prices.run_live_price_bars, prices.LIVE_PRICE_BARS_SQL),
+    (board.run_live_price_bars, board.LIVE_PRICE_BARS_SQL),
+    (board.run_live_ticker_board, board.LIVE_TICKER_BOARD_SQL),
+    (market.run_closing_prices, market.CLOSING_PRICES_SQL),
+    (market.run_implausible_prices, market.IMPLAUSIBLE_PRICES_SQL),
+    (market.run_sector_price_index, market.SECTOR_PRICE_INDEX_SQL),
+    (market.run_related_companies, market.RELATED_COMPANIES_SQL),
     (prices.run_staged_trades_vs_live_price, prices.STAGED_TRADES_VS_LIVE_PRICE_SQL),
     (schedule.run_scheduled_daily_runs, schedule.SCHEDULED_DAILY_RUNS_SQL),
     (warehouse.run_build_company_dimension, warehouse.BUILD_COMPANY_DIMENSION_SQL),

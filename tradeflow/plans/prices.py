@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.functions.timeparse import EXCHANGE_OFFSET_SECONDS, parse_daily_time
 from tradeflow.operators.daily import DAILY_COLUMNS
@@ -12,7 +11,6 @@ from tradeflow.operators.messages import complete_trades
 from tradeflow.plans.messages import DECODED_MESSAGES_SQL, EVENT_TIME_SQL
 from tradeflow.plans.staging import DAILY_TS_SQL
 from tradeflow.sources import tables
-from tradeflow.streaming.live import run_to_end, write_snapshots
 
 #: Groups that rows without a usable time or symbol are spread over.
 SPREAD = 64
@@ -43,14 +41,6 @@ def price_bars(messages: DataFrame, seconds: int = 3600) -> DataFrame:
                  F.count("*").alias("trades")))
 
 
-def live_price_bars(messages: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Start the bar job: all bars so far replace the snapshot at ``sink`` after each micro-batch.
-
-    The checkpoint holds every bar, so late messages still reach theirs, also after a restart.
-    """
-    return write_snapshots(price_bars(messages), sink, checkpoint, **trigger)
-
-
 def with_live_price(daily: DataFrame, messages: DataFrame) -> DataFrame:
     """Every staged trade with the last streamed price of its symbol at its own time (an as-of join).
 
@@ -84,11 +74,6 @@ def run_symbol_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return symbol_price_trend(tables.trade_history(spark, root))
 
 
-def run_live_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly price bars per symbol over the message stream, as their last snapshot."""
-    return run_to_end(spark, root, "live-price-bars", live_price_bars)
-
-
 def run_staged_trades_vs_live_price(spark: SparkSession, root: str) -> DataFrame:
     """Every staged trade beside the last streamed price of its symbol at that moment."""
     return with_live_price(tables.daily_trades(spark, root), tables.trade_messages(spark, root))
@@ -106,7 +91,7 @@ SELECT symbol, trade_date, avg_price, avg_price / nullif(lag(avg_price) OVER w,
 FROM days WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
 """
 
-_LIVE_PRICES_SQL = f"""
+LIVE_PRICES_SQL = f"""
 d AS ({DECODED_MESSAGES_SQL}),
 live AS (
   SELECT symbol, price, volume, broker_time, partition, "offset",
@@ -114,17 +99,8 @@ live AS (
   FROM d WHERE is_object AND symbol IS NOT NULL AND price IS NOT NULL AND volume IS NOT NULL AND {EVENT_TIME_SQL} IS NOT NULL)
 """
 
-LIVE_PRICE_BARS_SQL = f"""
-WITH {_LIVE_PRICES_SQL}
-SELECT symbol, CAST(date_trunc('hour', live_time) AS TIMESTAMP) AS bar_start,
-       first(price ORDER BY live_time, broker_time, partition, "offset") AS open, max(price) AS high, min(price) AS low,
-       last(price ORDER BY live_time, broker_time, partition, "offset") AS close,
-       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
-FROM live GROUP BY ALL
-"""
-
 STAGED_TRADES_VS_LIVE_PRICE_SQL = f"""
-WITH {_LIVE_PRICES_SQL},
+WITH {LIVE_PRICES_SQL},
 quotes AS (
   SELECT symbol, live_time, last(price ORDER BY broker_time, partition, "offset") AS live_price FROM live GROUP BY ALL),
 staged AS (SELECT *, {DAILY_TS_SQL} AS ts FROM daily_trades)

@@ -18,6 +18,7 @@ from tradeflow.operators.keys import TAG_SHIFT, assign_trade_ids, sequential_ids
 from tradeflow.plans.staging import DAILY_TS_SQL, load_day
 from tradeflow.session import path_kind, workspace
 from tradeflow.sinks.files import append_parquet, replace_partition, write_parquet, write_partitioned
+from tradeflow.sinks.versions import part_name, publish, read_current
 from tradeflow.sources import tables
 from tradeflow.sources.files import scan_day_or_empty
 
@@ -114,35 +115,33 @@ def read_day_facts(spark: SparkSession, target: str, day: dt.date) -> DataFrame:
     return spark.read.schema(schemas.FACT_TRADES).parquet(f"{target}/source_date={day.isoformat()}")
 
 
-def rekey_facts(trades: DataFrame, before: DataFrame, after: DataFrame, facts: str, work: str) -> DataFrame:
+def rekey_facts(trades: DataFrame, before: DataFrame, after: DataFrame, store: str) -> DataFrame:
     """Point facts to the company versions that a merge added, and return the trades this concerns.
 
-    ``trades`` are the trades behind the fact table at ``facts``, with the
+    ``trades`` are the trades behind the table ``facts`` of ``store`` (see ``sinks.versions``), with the
     ``row_id`` that became the fact's key; ``before`` and ``after`` are the
     dimension on both sides of the merge. A merge only adds versions and closes
     earlier ones, so exactly the trades that fall in an added version change
     their key. Only the days that hold a fact with an outdated key are written
-    again. They are complete in the new folder ``work`` before the table is
-    touched, so a run that stops midway can be repeated; a repeated run finds
-    nothing to correct.
+    again, and all of them come into force in one step: a run that stops midway
+    loses nothing and can be repeated, and a repeated run finds nothing to correct.
     """
     spark = trades.sparkSession
     added = after.join(before.select("company_sk"), "company_sk", "left_anti")
     found = attach_version(trades, added, how="inner").withColumnRenamed("company_sk", "new_company_sk")
-    write_parquet(attach_version(found, before).withColumnRenamed("company_sk", "old_company_sk"), f"{work}/moved")
-    moved = spark.read.parquet(f"{work}/moved")
+    work = workspace(spark, "rekeyed-trades")
+    write_parquet(attach_version(found, before).withColumnRenamed("company_sk", "old_company_sk"), work)
+    moved = spark.read.parquet(work)
     keys = moved.select(F.col("row_id").alias("trade_id"), F.col("new_company_sk").alias("_new"), date_key("trade_date").alias("_day"))
 
-    def days(rows: DataFrame, column: str) -> list[int]:  # bounded by the calendar
-        return [r[0] for r in rows.select(column).distinct().collect()]
+    def parts(rows: DataFrame, column: str) -> list[str]:  # bounded by the calendar
+        return [part_name("date_key", r[0]) for r in rows.select(column).distinct().collect()]
 
-    touched = read_facts(spark, facts).where(F.col("date_key").isin(days(keys, "_day"))).join(keys.drop("_day"), "trade_id", "left")
-    outdated = days(touched.where(F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("company_sk"))), "date_key")
+    touched = read_current(spark, store, "facts", schemas.FACT_TRADES, parts(keys, "_day")).join(keys.drop("_day"), "trade_id", "left")
+    outdated = parts(touched.where(F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("company_sk"))), "date_key")
     if outdated:
-        corrected = (touched.where(F.col("date_key").isin(outdated))
-                     .withColumn("company_sk", F.coalesce("_new", "company_sk")).select(*FACT_COLUMNS))
-        write_partitioned(corrected, f"{work}/days", "date_key")
-        write_partitioned(read_facts(spark, f"{work}/days"), facts, "date_key", dynamic=True)
+        facts = read_current(spark, store, "facts", schemas.FACT_TRADES, outdated).join(keys.drop("_day"), "trade_id", "left")
+        publish(store, {"facts": (facts.withColumn("company_sk", F.coalesce("_new", "company_sk")).select(*FACT_COLUMNS), "date_key")})
     return moved
 
 
@@ -293,9 +292,9 @@ def run_rekey_facts_after_merge(spark: SparkSession, root: str) -> DataFrame:
     """The trades whose company key changed when the later observations were merged; their facts are corrected."""
     before, after = merged_dimensions(spark, root)
     history = history_with_keys(spark, root)
-    target = workspace(spark, "rekeyed-facts")
-    write_partitioned(build_fact_trades(history, before), f"{target}/facts", "date_key")
-    moved = rekey_facts(history, before, after, f"{target}/facts", f"{target}/corrections")
+    store = workspace(spark, "rekeyed-facts")
+    publish(store, {"facts": (build_fact_trades(history, before), "date_key")})
+    moved = rekey_facts(history, before, after, store)
     return moved.select("trade_id", "symbol", "trade_date", "old_company_sk", "new_company_sk")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tradeflow.operators.messages import complete_trades
 from tradeflow.plans.messages import DECODED_MESSAGES_SQL, EVENT_TIME_SQL
-from tradeflow.plans.prices import price_bars
+from tradeflow.plans.prices import LIVE_PRICES_SQL, price_bars
 from tradeflow.session import workspace
 from tradeflow.sinks.versions import publish, read_current, upsert
 from tradeflow.sources.messages import stream_table
@@ -23,7 +23,7 @@ BARS = "symbol string, bar_start timestamp_ntz, open double, high double, low do
 TRADES = ("message binary, symbol string, price double, volume int, trade_time timestamp_ntz, broker_time timestamp, partition int, offset long, "
           "trade_date date")
 DAYS = ("symbol string, trade_date date, last_price double, last_time timestamp_ntz, high double, low double, volume long, trades long")
-BOARD = (f"{DAYS}, previous_close double, change_ratio double")
+BOARD = f"{DAYS}, previous_close double, change_ratio double"
 
 
 def started(rows: DataFrame, mode: str, write, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -102,6 +102,15 @@ def run_live_ticker_board(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------
 
+LIVE_PRICE_BARS_SQL = f"""
+WITH {LIVE_PRICES_SQL}
+SELECT symbol, CAST(date_trunc('hour', live_time) AS TIMESTAMP) AS bar_start,
+       first(price ORDER BY live_time, broker_time, partition, "offset") AS open, max(price) AS high, min(price) AS low,
+       last(price ORDER BY live_time, broker_time, partition, "offset") AS close,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
+FROM live GROUP BY ALL
+"""
+
 LIVE_TICKER_BOARD_SQL = f"""
 WITH d AS ({DECODED_MESSAGES_SQL}),
 usable AS (
