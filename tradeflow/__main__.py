@@ -31,8 +31,9 @@ from tradeflow.streaming.live import live_volume_from_latest
 
 MODULES = ["tradeflow.plans.history", "tradeflow.plans.staging", "tradeflow.plans.messages",
            "tradeflow.plans.warehouse", "tradeflow.plans.reports", "tradeflow.plans.reconcile",
-           "tradeflow.plans.cleaning", "tradeflow.plans.prices", "tradeflow.plans.schedule", "tradeflow.streaming.live",
-           "tradeflow.streaming.landing", "tradeflow.streaming.facts"]
+           "tradeflow.plans.cleaning", "tradeflow.plans.prices", "tradeflow.plans.schedule", "tradeflow.plans.market",
+           "tradeflow.plans.nightly", "tradeflow.streaming.live", "tradeflow.streaming.board", "tradeflow.streaming.landing",
+           "tradeflow.streaming.facts", "tradeflow.streaming.following"]
 
 
 def jobs() -> dict:

@@ -83,7 +83,7 @@ def live_ticker_board(messages: DataFrame, store: str, checkpoint: str, **trigge
 
 # ---- runners over a folder of tables -------------------------------------------------------
 
-def run_job(spark: SparkSession, root: str, job, name: str, schema: str) -> DataFrame:
+def table_after(spark: SparkSession, root: str, job, name: str, schema: str) -> DataFrame:
     """Run a job over the stored message table until it has read all, and return one of its tables."""
     base = workspace(spark, name)
     job(stream_table(spark, f"{root}/trade_messages.parquet"), f"{base}/store", f"{base}/checkpoint", availableNow=True).awaitTermination()
@@ -92,12 +92,12 @@ def run_job(spark: SparkSession, root: str, job, name: str, schema: str) -> Data
 
 def run_live_price_bars(spark: SparkSession, root: str) -> DataFrame:
     """Hourly price bars per symbol over the message stream."""
-    return run_job(spark, root, live_price_bars, "bars", BARS)
+    return table_after(spark, root, live_price_bars, "bars", BARS)
 
 
 def run_live_ticker_board(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's last price, change and day figures after the whole message stream."""
-    return run_job(spark, root, live_ticker_board, "board", BOARD)
+    return table_after(spark, root, live_ticker_board, "board", BOARD)
 
 
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------

@@ -51,10 +51,11 @@ def keyed(facts: DataFrame, history: DataFrame) -> DataFrame:
     return key_as_known(key_as_known(facts, history, "company_sk"), history, "first_company_sk", day)
 
 
-def follow_companies(messages: DataFrame, observations: DataFrame, store: str, checkpoint: str, **trigger) -> list[StreamingQuery]:
+def follow_companies(messages: DataFrame | None, observations: DataFrame | None, store: str, checkpoint: str, **trigger) -> list[StreamingQuery]:
     """Start both streams. ``store`` keeps the tables ``facts``, ``unusable``, ``observations``, ``companies`` and ``refused``.
 
     ``trigger`` is that of ``DataStreamWriter.trigger``. The streams of one call take turns in writing to the store.
+    Without one of the two, only the other starts.
     """
     turn = Lock()
 
@@ -85,6 +86,8 @@ def follow_companies(messages: DataFrame, observations: DataFrame, store: str, c
     writers = [(messages, add_facts, "messages"), (observations, merge_companies, "observations")]
     queries = []
     for rows, write, name in writers:
+        if rows is None:
+            continue
         writer = rows.writeStream.option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(write)
         queries.append((writer.trigger(**trigger) if trigger else writer).start())
     return queries
