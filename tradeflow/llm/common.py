@@ -51,10 +51,14 @@ def held_out(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
-def sampled(rows: DataFrame, limit: int) -> DataFrame:
-    """About ``limit`` rows, or all if they are fewer. A hash of the whole row draws them, so copies of a text count apart."""
+def sampled(rows: DataFrame, limit: int, label: str | None = None) -> DataFrame:
+    """About ``limit`` rows, or all if they are fewer. A hash of the whole row draws them, so copies of a text count apart.
+
+    The column ``label`` is left out of the hash: if it was joined to the others, they are drawn before the join.
+    """
     n = rows.count()
-    return rows if n <= limit else rows.where(F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(1 << 62)) < (limit << 62) // n)
+    drawn = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns if c != label])
+    return rows if n <= limit else rows.where(F.pmod(drawn, F.lit(1 << 62)) < (limit << 62) // n)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,7 @@ def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, rounds: int = 6
 
 def train(labelled: DataFrame, label: str, text: str = "text", limit: int = TRAINING_ROWS, trees: int = 30, penalty: float = 2e-4) -> RuleModel:
     """Fit rules on ``labelled``. With more than ``limit`` rows, a sample by row hash trains."""
-    rows = sampled(labelled.where(F.col(label).isNotNull()), limit)
+    rows = sampled(labelled.where(F.col(label).isNotNull()), limit, label)
     stats = statistics(whole_text(text))
     found = rows.select(*[c.alias(k) for k, c in stats.items()], F.col(label).cast("double").alias("_label")).toPandas()
     if found.empty:
