@@ -48,39 +48,37 @@ class Words(dict):
     #: A word of its own that stands between new words when they are encoded together.
     BETWEEN = "\0"
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer, self.bytes = tokenizer, 0
-        (self.between,) = tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
-
-    def numbers(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def __init__(self, tokenizer: str) -> None:
+        self.tokenizer, self.bytes = Tokenizer.from_str(tokenizer), 0
+        (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
 
     def learn(self, words: list[bytes]) -> None:
+        numbers = lambda text: np.array(self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
         joined = f" {self.BETWEEN} ".encode().join(words)
         if joined.count(self.BETWEEN.encode()) >= len(words):  # a word holds it as well
-            found = [self.numbers(w.decode("utf-8", "replace")).tobytes() for w in words]
+            found = [numbers(w).tobytes() for w in words]
         else:
-            ids = self.numbers(joined.decode("utf-8", "replace"))
+            ids = numbers(joined)
             cuts, data = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
             found = [data[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(data)], strict=True)]
         self.update(zip(words, found, strict=True))
-        self.bytes += 200 * len(words) + 3 * len(joined)
 
     def encode(self, text: bytes) -> bytes:
         """The tokens of a text and the end mark, as little-endian 32-bit numbers."""
         # The tokenizer takes no notice of case, except in the names of special tokens.
-        text = text if b"<|" in text else text.lower()
-        found = []
+        text, found = text if b"<|" in text else text.lower(), []
         for block in word_blocks(text):
             words = block.split()
             ids = list(map(self.get, words))
             if None in ids:
-                if self.bytes > REMEMBERED:
-                    for word in list(self)[len(self) // 2:]:  # frequent words were met first
+                new = list({w for w in words if w not in self})
+                self.learn(new)
+                ids = list(map(self.__getitem__, words))
+                if self.bytes < REMEMBERED:
+                    self.bytes += 200 * len(new) + 3 * sum(map(len, new))
+                else:  # frequent words were met before
+                    for word in new:
                         del self[word]
-                    self.bytes //= 2
-                self.learn(list({w for w in words if w not in self}))
-                ids = map(self.__getitem__, words)
             found += ids
         return b"".join([*found, END.to_bytes(4, "little")])
 
@@ -88,7 +86,7 @@ class Words(dict):
 @lru_cache(maxsize=1)
 def known_words(tokenizer: str) -> Words:
     """The words of a tokenizer, given as JSON text; a worker keeps them from task to task."""
-    return Words(Tokenizer.from_str(tokenizer))
+    return Words(tokenizer)
 
 
 def first_fit(sizes: list[int], capacity: int) -> list[int]:
