@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, StructType
 
 from tradeflow.functions.timeparse import parse_rfc3339
 from tradeflow.operators.facts import conform_types, unfit_reasons
 
-SCHEMA = StructType.fromDDL("price decimal(5,2), volume int, day date")
+SCHEMA = StructType().add("price", DecimalType(5, 2)).add("volume", IntegerType()).add("day", DateType())
 
 
 def test_reasons_name_exactly_the_values_that_become_null(spark):

@@ -27,10 +27,9 @@ BLOCK = 256
 
 def listed_days(dim_company: DataFrame, days: DataFrame) -> DataFrame:
     """``symbol``, ``sector`` and ``trade_date``: every company on each of ``days`` (trade_date) on which it has a version."""
-    last = days.agg(F.max("trade_date").alias("_last"))
-    until = F.least(F.coalesce(F.date_sub("end_date", 1), "_last"), "_last")
-    valid = dim_company.crossJoin(F.broadcast(last)).where(F.col("start_date") <= until)  # one row
-    return (valid.select("symbol", "sector", F.explode(F.sequence("start_date", until)).alias("trade_date"))
+    last = F.lit(days.agg(F.max("trade_date")).first()[0]).cast("date")
+    until = F.least(F.coalesce(F.date_sub("end_date", 1), last), last)
+    return (dim_company.where(F.col("start_date") <= until).select("symbol", "sector", F.explode(F.sequence("start_date", until)).alias("trade_date"))
             .join(F.broadcast(days), "trade_date", "left_semi"))
 
 
@@ -104,8 +103,8 @@ def related_companies(trades: DataFrame, peers: int = 10, least_days: int = 60)
     """
     series = (daily_changes(trades).where("change IS NOT NULL").groupBy("symbol")
               .agg(F.collect_list(F.datediff("trade_date", F.lit("1970-01-01"))).alias("days"), F.collect_list("change").alias("changes")))
-    series = series.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy(F.lit(1))) / BLOCK).cast("int"))
-    cells = (series.withColumn("block", F.pmod(F.hash("symbol"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = -(-trades.select("symbol").distinct().count() // BLOCK) or 1
+    cells = (series.withColumn("block", F.pmod(F.hash("symbol"), F.lit(blocks))).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
              .select("symbol", "days", "changes", "block", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
