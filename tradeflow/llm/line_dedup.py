@@ -39,7 +39,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
     With ``copies_once``, documents with the same lines count as one, so that copies of a text do not make its lines common.
     """
     keyed = (docs.select(F.col(doc_id).alias("id"), whole_text(text).alias("text"))
-             .select(*doc_keys(), F.posexplode(F.transform(lines_of(F.col("text")), line_key)).alias("pos", "key"))
+             .select(*doc_keys(), F.transform(lines_of(F.col("text")), line_key).alias("keys"))  # once a text, not once a line
+             .select("doc_a", "doc_b", F.posexplode("keys").alias("pos", "key"))
              .where(F.length("key") >= min_chars)
              .select("doc_a", "doc_b", "pos", *line_hashes()))
     per_doc = (docs.select(F.explode(F.array_distinct(F.transform(lines_of(whole_text(text)), line_key))).alias("key"))
@@ -53,14 +54,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
               .select("line_a", "line_b", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     dropped = (keyed.withColumn("salt", F.pmod(F.hash("doc_a", "pos"), F.lit(SALTS)))
                .join(common, ["line_a", "line_b", "salt"])
-               .groupBy("doc_a", "doc_b").agg(F.array_sort(F.collect_set("pos")).alias("drop")))
+               .groupBy("doc_a", "doc_b").agg(F.collect_set("pos").alias("drop")))
     lines = (docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), whole_text(text).alias("text"))
              .select("row", "text", *doc_keys())
              .join(dropped, ["doc_a", "doc_b"], "left")
              .select("row", "drop", lines_of(F.col("text")).alias("lines")))
-    # The runs of lines between those to drop, so that long texts take linear time.
-    begin, end = F.concat(F.array(F.lit(-1)), "drop"), F.concat("drop", F.array(F.size("lines")))
-    kept = F.flatten(F.transform(F.arrays_zip(begin.alias("begin"), end.alias("end")), lambda run: F.slice("lines", run.begin + 2, run.end - run.begin - 1)))
+    # Sets of positions and access by position keep long texts at linear time.
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drop")
+    kept = F.transform(left, lambda position: F.get("lines", position))
     return (lines.withColumn("kept", F.when(F.col("drop").isNull(), F.col("lines")).otherwise(kept))
             .select(*[F.array_join("kept", "\n").alias(c) if c == text else F.col(f"row.`{c}`")
                       for c in docs.columns if c not in ("n_lines", "n_dropped")],
