@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.llm import topk_search
+from tradeflow.llm import topk_search, vector_dedup
 
 
 @pytest.fixture(scope="module")
@@ -42,3 +44,20 @@ def test_bounds_leave_few_rows_of_clusters(clustered):
     need = cells.above(query) >= cells.sure(query)[:, None]
     own = np.isin(np.arange(len(matrix))[1::50] % 3, [1, 2])  # those that are no copy of the common vector
     assert (need[own] @ cells.rows).mean() < 0.1 * len(matrix)
+
+
+@pytest.mark.parametrize("size", [48, 64, 200])
+def test_almost_near_vectors_form_no_large_groups(spark, size):
+    """1500 vectors with cosines about 0.88 to each other, of which 300 have a partner at 0.951."""
+    rng = np.random.default_rng(size)
+    unit = vector_dedup.unit
+    across = lambda noise, v: unit(noise - (noise * v).sum(axis=1, keepdims=True) * v)
+    centre = np.tile(unit(rng.standard_normal((1, size))), (1500, 1))
+    rows = np.sqrt(0.88) * centre + np.sqrt(0.12) * across(rng.standard_normal(centre.shape), centre)
+    partners = 0.951 * rows[:300] + np.sqrt(1 - 0.951**2) * across(rng.standard_normal((300, size)), rows[:300])
+    data = [(i, v.tolist()) for i, v in enumerate([*rows, *partners])]
+    groups = vector_dedup.candidate_groups(spark.createDataFrame(data, "id long, vector array<float>"), 0.95, 0.99)
+    found = {r.id: r.component for r in groups.collect()}
+    assert sum(found.get(i, -1) == found.get(1500 + i, -2) for i in range(300)) >= 294
+    if size <= vector_dedup.LINES:
+        assert max(Counter(found.values()).values()) < 200
