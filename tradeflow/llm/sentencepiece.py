@@ -7,7 +7,9 @@ front, and blanks show as U+2581 in piece names; decoding undoes both, so every
 comes back exactly, U+2581 itself included.
 
 Pieces hold blanks only in front, so a text splits at blanks without changing the
-result. Each distinct word is solved once and remembered, many words at a time.
+result. Each distinct word is solved once and remembered, many words at a time. In
+scripts without blanks a word can be a whole text; a long one is cut where no piece
+spans the cut, which leaves the result as it is too.
 
 A file whose scores are merge ranks has no log scores; its pieces then get those of
 Zipf's law, by rank.
@@ -33,10 +35,12 @@ from pyspark.sql import functions as F
 from tradeflow.llm.common import slices, table
 
 WORD = re.compile(r" +[^ ]*")
-#: Words whose tokens a task remembers.
-REMEMBERED = 100_000
-#: Words solved side by side; the arrays for them take about a kilobyte each.
-SOLVED = 20_000
+#: Words whose tokens a task remembers, and the characters they may have in all.
+REMEMBERED, REMEMBERED_CHARACTERS = 100_000, 4_000_000
+#: Words solved side by side, and their bytes; the arrays for them take about 150 bytes for each of these.
+SOLVED, SOLVED_BYTES = 20_000, 1 << 18
+#: Bytes after which a word is cut at the next place that allows it.
+LONG_WORD = 500
 
 
 @dataclass(frozen=True)
@@ -120,13 +124,9 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def best_pieces(words: list[bytes], model: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """The best tokens of all words in a row, and how many each word has."""
-    size = np.array([len(w) for w in words])
-    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int32)
-    first = np.cumsum(size) - size
-    end = np.repeat(first + size, size)
-    # Every piece that occurs, by walking the trie from all positions at once.
+def occurrences(data: np.ndarray, end: np.ndarray, model: Pieces) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Start, stop and number of every piece that occurs, by length. ``end`` says for each byte where its word ends."""
+    # The trie is walked from all positions at once.
     at, state, depth = np.arange(len(data)), np.zeros(len(data), np.int32), 0
     found = []
     while len(at):
@@ -137,6 +137,40 @@ def best_pieces(words: list[bytes], model: Pieces) -> tuple[np.ndarray, np.ndarr
         found.append((at[hit], at[hit] + depth, model.piece[state[hit]]))
         more = at + depth < end[at]
         at, state = at[more], state[more]
+    return found
+
+
+def short_parts(word: bytes, model: Pieces) -> Iterator[bytes]:
+    """Cut a long word between characters where no piece spans the cut. Where there is no such place, it stays whole."""
+    start, size = 0, SOLVED_BYTES
+    longest = max(map(len, model.texts)) if len(word) > LONG_WORD else 0
+    while len(word) - start > LONG_WORD:
+        size = min(size, len(word) - start)
+        data = np.frombuffer(word, np.uint8, size, start).astype(np.int32)
+        inside = np.zeros(size + 1, np.int64)
+        for begin, stop, _ in occurrences(data, np.full(size, size), model):
+            inside += np.bincount(begin + 1, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
+        free = np.flatnonzero((np.cumsum(inside)[:size] == 0) & ((data & 0xC0) != 0x80))
+        # Pieces that reach beyond these bytes are not seen.
+        free = free[free <= (size if start + size == len(word) else size - longest)]
+        nth = np.searchsorted(free, np.arange(LONG_WORD, size, LONG_WORD))
+        cuts = np.unique(free[nth[nth < len(free)]]).tolist()
+        for a, b in zip([0, *cuts], cuts, strict=False):
+            yield word[start + a:start + b]
+        if start + size == len(word):
+            start += cuts[-1] if cuts else 0
+            break
+        start, size = (start + cuts[-1], SOLVED_BYTES) if cuts else (start, 2 * size)
+    yield word[start:]
+
+
+def best_pieces(words: list[bytes], model: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The best tokens of all words in a row, and how many each word has."""
+    size = np.array([len(w) for w in words])
+    data = np.frombuffer(b"".join(words), np.uint8).astype(np.int32)
+    first = np.cumsum(size) - size
+    end = np.repeat(first + size, size)
+    found = occurrences(data, end, model)
     # Characters without a piece of their own may also go byte by byte; the first byte bears the cost.
     lead = np.flatnonzero((data & 0xC0) != 0x80)
     width = np.diff(np.r_[lead, len(data)])
@@ -183,7 +217,7 @@ class Encoder(dict):
     """Numbers the distinct words it meets and keeps their tokens."""
 
     def __init__(self, model: Pieces) -> None:
-        self.model, self.new = model, []
+        self.model, self.new, self.characters = model, [], 0
         self.tokens, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: str) -> int:
@@ -192,8 +226,9 @@ class Encoder(dict):
         return number
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
-        if len(self) > REMEMBERED:
+        if len(self) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
             self.clear()
+            self.characters = 0
             self.tokens, self.starts, self.counts = self.tokens[:0], self.starts[:0], self.counts[:0]
         numbers, ends = [], []
         for text in texts:
@@ -201,8 +236,15 @@ class Encoder(dict):
                 numbers += map(self.__getitem__, WORD.findall(f" {text}"))
             ends.append(len(numbers))
         if self.new:
-            solved = [best_pieces([w.encode() for w in self.new[i:i + SOLVED]], self.model) for i in range(0, len(self.new), SOLVED)]
-            tokens, counts = (np.concatenate(x) for x in zip(*solved, strict=True))
+            words = [list(short_parts(w.encode(), self.model)) for w in self.new]
+            parts = [p for w in words for p in w]
+            size = np.array([len(p) for p in parts])
+            turn = (np.cumsum(size) - size) // SOLVED_BYTES + np.arange(len(parts)) // SOLVED
+            cuts = np.r_[0, np.flatnonzero(np.diff(turn)) + 1, len(parts)]
+            tokens, counts = (np.concatenate(x) for x in zip(*[best_pieces(parts[a:b], self.model) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
+            each = np.array([len(w) for w in words])
+            counts = np.add.reduceat(counts, np.cumsum(each) - each)
+            self.characters += sum(map(len, self.new))
             self.starts = np.r_[self.starts, len(self.tokens) + np.cumsum(counts) - counts]
             self.tokens, self.counts, self.new = np.r_[self.tokens, tokens.astype(np.int32)], np.r_[self.counts, counts], []
         number = np.array(numbers, np.int64)
