@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from tradeflow.llm.common import slices, table
 
 WORD = re.compile(r" +[^ ]*")
-#: Words whose tokens a task remembers, and the characters they may have in all.
-REMEMBERED, REMEMBERED_CHARACTERS = 100_000, 4_000_000
+#: Words whose tokens a task remembers, and the bytes they may have in all.
+REMEMBERED, REMEMBERED_BYTES = 100_000, 4_000_000
 #: Words solved side by side, and their bytes; the arrays for them take about 150 bytes for each of these.
 SOLVED, SOLVED_BYTES = 20_000, 1 << 18
 #: Bytes after which a word is cut at the next place that allows it.
@@ -143,7 +143,7 @@ def occurrences(data: np.ndarray, end: np.ndarray, model: Pieces) -> list[tuple[
 def short_parts(word: bytes, model: Pieces) -> Iterator[bytes]:
     """Cut a long word between characters where no piece spans the cut. Where there is no such place, it stays whole."""
     start, size = 0, SOLVED_BYTES
-    longest = max(map(len, model.texts)) if len(word) > LONG_WORD else 0
+    longest = max(map(len, model.texts))
     while len(word) - start > LONG_WORD:
         size = min(size, len(word) - start)
         data = np.frombuffer(word, np.uint8, size, start).astype(np.int32)
@@ -217,7 +217,7 @@ class Encoder(dict):
     """Numbers the distinct words it meets and keeps their tokens."""
 
     def __init__(self, model: Pieces) -> None:
-        self.model, self.new, self.characters = model, [], 0
+        self.model, self.new, self.size = model, [], 0
         self.tokens, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def __missing__(self, word: str) -> int:
@@ -226,9 +226,9 @@ class Encoder(dict):
         return number
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
-        if len(self) > REMEMBERED or self.characters > REMEMBERED_CHARACTERS:
+        if len(self) > REMEMBERED or self.size > REMEMBERED_BYTES:
             self.clear()
-            self.characters = 0
+            self.size = 0
             self.tokens, self.starts, self.counts = self.tokens[:0], self.starts[:0], self.counts[:0]
         numbers, ends = [], []
         for text in texts:
@@ -236,15 +236,20 @@ class Encoder(dict):
                 numbers += map(self.__getitem__, WORD.findall(f" {text}"))
             ends.append(len(numbers))
         if self.new:
-            words = [list(short_parts(w.encode(), self.model)) for w in self.new]
-            parts = [p for w in words for p in w]
-            size = np.array([len(p) for p in parts])
+            parts = words = [w.encode() for w in self.new]
+            size = np.array(list(map(len, words)))
+            self.size += int(size.sum())
+            long = size.max() > LONG_WORD
+            if long:
+                cut = [list(short_parts(w, self.model)) if len(w) > LONG_WORD else [w] for w in words]
+                parts = [p for w in cut for p in w]
+                size = np.array(list(map(len, parts)))
             turn = (np.cumsum(size) - size) // SOLVED_BYTES + np.arange(len(parts)) // SOLVED
             cuts = np.r_[0, np.flatnonzero(np.diff(turn)) + 1, len(parts)]
             tokens, counts = (np.concatenate(x) for x in zip(*[best_pieces(parts[a:b], self.model) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
-            each = np.array([len(w) for w in words])
-            counts = np.add.reduceat(counts, np.cumsum(each) - each)
-            self.characters += sum(map(len, self.new))
+            if long:
+                each = np.array(list(map(len, cut)))
+                counts = np.add.reduceat(counts, np.cumsum(each) - each)
             self.starts = np.r_[self.starts, len(self.tokens) + np.cumsum(counts) - counts]
             self.tokens, self.counts, self.new = np.r_[self.tokens, tokens.astype(np.int32)], np.r_[self.counts, counts], []
         number = np.array(numbers, np.int64)
