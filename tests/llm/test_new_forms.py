@@ -71,6 +71,31 @@ def test_packed_pieces_make_up_all_documents(spark, rows, monkeypatch):
         assert Counter(at for r in mine for at in range(r.start, r.start + r.length)) == dict.fromkeys(range(len(ids)), copies[doc])
 
 
+@pytest.mark.parametrize(("together", "remembered"), [(2 << 20, 40 << 20), (50, 2_000)])
+def test_words_have_the_tokens_of_their_texts(monkeypatch, together, remembered):
+    monkeypatch.setattr(packing, "TOGETHER", together)
+    monkeypatch.setattr(packing, "REMEMBERED", remembered)
+    # Made up for the test: letters that combine, change or part when the tokenizer normalizes them, marks and special tokens.
+    parts = ["a", "Wo", "the", "é", "É", "e\u0301", "İ", "ß", "Σ", "ж", "ế", "語", "\u1100", "\u1161", "ª", "ŉ", "\u0338", "'", "'s", "'ll", "<", "|", ">",
+             "<|endoftext|>", "</w>", "3", "²", "٣", ".", ",", "(", ")", "-", "\0", "\x1c", "\x85", "\xa0", "\u3000", " ", " ", " ", "\n"]
+    rng = random.Random(together)
+    texts = ["", " ", *["".join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(3_000)]]
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        words = packing.Words(file.read())
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(t.encode() for t in texts)]
+    assert got == [[*e.ids, 1] for e in Tokenizer.from_file(tokenizer_file()).encode_batch(texts, add_special_tokens=False)]
+
+
+def test_letters_are_tokenized_once_whatever_marks_surround_them(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        words = packing.Words(file.read())
+    seen, numbers = [], words.numbers
+    monkeypatch.setattr(words, "numbers", lambda texts: seen.extend(texts) or numbers(texts))
+    for texts in (["Thereof, (thereof) été", 'thereof. "thereof"'], ["thereof; -thereof!", "(été) été?"]):
+        list(words.encode(t.encode() for t in texts))
+    assert " ".join(seen).count("thereof") == " ".join(seen).count("été") == 1
+
+
 def test_sequences_are_gapless_and_hardly_padded(spark, rows):
     pieces = packing.pack(spark.createDataFrame(rows, DOCS), tokenizer_file()).collect()
     used, padded = Counter(), 0

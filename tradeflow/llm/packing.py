@@ -16,9 +16,12 @@ a document of any length is cut, never shortened; rows that repeat are packed ea
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,49 +41,90 @@ GROUP = 1_000
 PADDED = 8
 #: Bytes that a worker may use to remember the tokens of words; besides its letters and tokens, a word takes about 200.
 REMEMBERED = 40 << 20
+#: Bytes of texts whose new words are learned together.
+TOGETHER = 2 << 20
 Piece = tuple[int | None, int, bytes, int]
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class Words(dict):
-    """The tokens of words met so far, as bytes. Words part at blanks, where the tokenizer always parts them too."""
+    """The tokens of words met so far, as bytes. Words part at blanks, where the tokenizer always parts them too.
 
-    #: A word of its own that stands between new words when they are encoded together.
-    BETWEEN = "\0"
+    If the tokenizer marks the ends of words, it must also part letters from the ``MARKS`` around them:
+    then "word", "word," and "(word)" share the tokens of their letters.
+    """
+
+    #: Characters that are cut off around letters. An apostrophe can belong to the letters after it, and "<" begins a special token.
+    MARKS = (string.digits + string.punctuation).translate({ord("'"): None, ord("<"): None}).encode()
+    #: Where letters are looked for: from Latin to Georgian, and Latin and Greek with accents. None of them combine with each other.
+    ALPHABETS = (*range(0x1100), *range(0x1E00, 0x2000))
 
     def __init__(self, tokenizer: str) -> None:
         self.tokenizer, self.bytes = Tokenizer.from_str(tokenizer), 0
-        (self.between,) = self.tokenizer.encode(self.BETWEEN, add_special_tokens=False).ids
-
-    def learn(self, words: list[bytes]) -> None:
-        numbers = lambda text: np.array(self.tokenizer.encode_batch_fast([text.decode("utf-8", "replace")], add_special_tokens=False)[0].ids, "<u4")
-        joined = f" {self.BETWEEN} ".encode().join(words)
-        if joined.count(self.BETWEEN.encode()) >= len(words):  # a word holds it as well
-            found = [numbers(w).tobytes() for w in words]
-        else:
-            ids = numbers(joined)
-            cuts, data = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
-            found = [data[a:b] for a, b in zip([0, *[c + 4 for c in cuts]], [*cuts, len(data)], strict=True)]
-        self.update(zip(words, found, strict=True))
-
-    def encode(self, text: bytes) -> bytes:
-        """The tokens of a text and the end mark, as little-endian 32-bit numbers."""
-        # The tokenizer takes no notice of case, except in the names of special tokens.
-        text, found = text if b"<|" in text else text.lower(), []
-        for block in word_blocks(text):
-            words = block.split()
-            ids = list(map(self.get, words))
-            if None in ids:
-                new = list({w for w in words if w not in self})
-                self.learn(new)
-                ids = list(map(self.__getitem__, words))
-                if self.bytes < REMEMBERED:
-                    self.bytes += 200 * len(new) + 3 * sum(map(len, new))
-                else:  # frequent words were met before
-                    for word in new:
-                        del self[word]
-            found += ids
-        return b"".join([*found, END.to_bytes(4, "little")])
+        suffix, names = json.loads(tokenizer)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(names.values()) + 1, bool)
+        self.ends[[i for name, i in names.items() if suffix and name.endswith(suffix)]] = True
+        letters = [c for c in map(chr, self.ALPHABETS) if c.isalpha()]
+        # Letters that the tokenizer keeps in one word with those beside them.
+        self.letters = {c for c, ids in zip(letters, self.numbers([f"a{c}a" for c in letters]), strict=True) if self.ends[ids].sum() == 1}
+
+    def numbers(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """The tokens of new words. They are remembered while there is room; frequent words are met early."""
+        parts, plain, others = {}, set(), set()
+        for word in words:
+            letters = word.strip(self.MARKS)
+            if letters and self.letters.issuperset(letters.decode("utf-8", "replace")):
+                plain.add(letters)
+                if letters != word:
+                    parts[word] = before, _, after = word.partition(letters)
+                    others |= {before, after}
+            else:
+                others.add(word)
+        found = {w: self[w] for w in plain | others if w in self}
+        plain, others = list(plain - found.keys()), list(others - found.keys())
+        new = dict(zip(others, (ids.tobytes() for ids in self.numbers([w.decode("utf-8", "replace") for w in others])), strict=True))
+        if plain:
+            (ids,) = self.numbers([b" ".join(plain).decode()])
+            cuts, data = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist(), ids.tobytes()
+            new.update(zip(plain, (data[a:b] for a, b in pairwise([0, *cuts])), strict=True))
+        found |= new
+        new |= {word: b"".join([found[p] for p in pieces]) for word, pieces in parts.items()}
+        if self.bytes < REMEMBERED:
+            self.update(new)
+            self.bytes += 200 * len(new) + 3 * sum(map(len, new))
+        return found | new
+
+    def tokens(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The tokens of each text. New words of all texts are learned at once, which takes much less time than one text after the other."""
+        words, ends = [], [0]
+        for text in texts:
+            words += text.split()
+            ends.append(len(words))
+        ids = list(map(self.get, words))
+        new = [i for i, known in enumerate(ids) if known is None]
+        found = self.learn({words[i] for i in new}) if new else {}
+        for i in new:
+            ids[i] = found[words[i]]
+        return (b"".join(ids[a:b]) for a, b in pairwise(ends))
+
+    def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
+        """The tokens of each text and the end mark, as little-endian 32-bit numbers."""
+        end, held, size = END.to_bytes(4, "little"), [], 0
+        for text in texts:
+            # The tokenizer takes no notice of case, except in the names of special tokens.
+            text = text if b"<|" in text else text.lower()
+            if size + len(text) > TOGETHER:
+                yield from (ids + end for ids in self.tokens(held))
+                held, size = [], 0
+            if len(text) > TOGETHER:
+                yield b"".join([*(ids for block in word_blocks(text) for ids in self.tokens([block])), end])
+            else:
+                held.append(text)
+                size += len(text)
+        yield from (ids + end for ids in self.tokens(held))
 
 
 @lru_cache(maxsize=1)
@@ -178,8 +222,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str = "tex
 
         held, tokens = [], 0
         for batch in batches:
-            for doc, data in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = words.encode(data.as_py())
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc, ids in zip(batch.column("id").to_pylist(), words.encode(texts), strict=True):
                 total = len(ids) // 4
                 rest = total // length * length
                 for start in range(0, rest, length * 100):
