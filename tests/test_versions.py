@@ -72,3 +72,45 @@ def test_upsert_can_keep_the_row_that_comes_first(spark, scratch):
         upsert(scratch, "t", rows(spark, (1, "a", value)), ["key"], "day", newest=F.col("value"))
     assert content(spark, scratch) == [(1, "a", 3)]
     assert len(os.listdir(f"{scratch}/versions")) >= 3
+
+
+def parquet_files(folder):
+    return [f for _, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+
+
+@pytest.fixture(params=["true", "false"])
+def adaptive(spark, request):
+    """With and without adaptive execution: streams with state run without it."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_upsert_reads_its_rows_once_and_writes_few_files(spark, scratch, adaptive):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    days, tasks = 12, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    new = spark.range(days * 20, numPartitions=3).selectExpr(f"CAST(id % {days} AS INT) AS day", "CAST(id AS STRING) AS key", "1 AS value")
+    assert len(upsert(scratch, "t", new.mapInArrow(counted, ROWS), ["key"], "day")) == days
+    assert read.value == len(content(spark, scratch)) == days * 20
+    assert days <= len(parquet_files(f"{scratch}/t")) <= days + tasks
+
+
+def test_upsert_spreads_a_part_with_most_rows_over_tasks(spark, scratch, adaptive):
+    new = spark.range(2_000).selectExpr("IF(id % 10 = 0, 1, NULL) AS day", "CAST(id AS STRING) AS key", "1 AS value")
+    upsert(scratch, "t", new, ["key"], "day")
+    assert len(content(spark, scratch)) == 2_000
+    if adaptive == "false":  # else so few rows stay in one task
+        assert len(parquet_files(f"{scratch}/t")) > 3
+
+
+def test_upsert_with_equal_and_null_keys(spark, scratch):
+    upsert(scratch, "t", rows(spark, (1, None, 5), (None, "a", 6), (None, None, 7)), ["key"], "day", newest=F.col("value"))
+    upsert(scratch, "t", rows(spark, (1, None, 4), (1, None, 3), (None, "a", 9), (2, None, 1)), ["key"], "day", newest=F.col("value"))
+    assert content(spark, scratch) == sorted([(1, None, 3), (None, "a", 6), (None, None, 7), (2, None, 1)], key=str)

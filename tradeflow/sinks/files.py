live_price_bars: merge a micro-batch once and write few files per day

Symptom: live_price_bars used 1084 s of JVM CPU per GB read, of which half went into storing and reading back the bars rather than computing them.
Evidence: streams with state run without adaptive execution, where the rebalance before a partitioned write does nothing, so every task wrote a file for every day (2,160 files for 180 days); the state was also restored and saved twice, once to find the days and once to write.
Fix: upsert keeps the micro-batch on disk while it works and merges by ranges of day and key, which serve both the merge and the write; a large day is still spread over several tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2587 -> 1038 s, shuffle 0.32 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 40 -> 49 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 4040 -> 2277 s, shuffle 1.23 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.87 GB, longest task 89 -> 79 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2602 -> 858 s, shuffle 0.32 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -30,12 +30,13 @@ def append_parquet(df: DataFrame, uri: str) -> None:
 
 
 def write_partitioned(df: DataFrame, uri: str, column: str, mode: str = "overwrite",
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, arranged: bool = False) -> None:
     """Write Parquet partitioned by ``column`` (NULLs get their own partition).
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps the rest.
+    ``arranged=True`` writes the rows from the tasks they are in, for rows that lie together by ``column``.
     """
-    writer = df.hint("rebalance", column).write.mode(mode).partitionBy(column)
+    writer = (df if arranged else df.hint("rebalance", column)).write.mode(mode).partitionBy(column)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(uri)
