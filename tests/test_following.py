@@ -143,3 +143,15 @@ def test_board_and_bars_do_not_depend_on_micro_batches(spark, scratch, messages)
         found.append([sorted(map(tuple, read_current(spark, f"{base}/{store}", name, schema).collect()))
                       for store, name, schema in (("live_ticker_board", "board", board.BOARD), ("live_price_bars", "bars", board.BARS))])
     assert found[0] == found[1] and len(found[0][0]) == len(SYMBOLS) and found[0][1]
+
+
+def test_first_copies_shuffle_each_message_once(spark):
+    at = dt.datetime(2026, 1, 5, 9)
+    copies = [(b"k", b'{"symbol": "A", "price": 2.5, "volume": 3, "timestamp": "2026-01-05T09:00:00Z"}', "trades", p, o, at + day * DAY, 0)
+              for p, o, day in ((0, 7, 1), (1, 9, 0), (1, 8, 0), (2, 1, 0))]
+    others = [(None, copies[0][1], "trades", 5, 1, at, 0), (b"k", None, "trades", 5, 2, at, 0), (b"k", b"{}", "trades", 5, 3, at, 0)]
+    once = board.first_copies(board.distinct_trades(spark.createDataFrame([*copies, *others], schemas.MESSAGE_ENVELOPE)))
+    assert sorted((r.partition, r.offset) for r in once.collect()) == [(1, 8), (5, 1)]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    carried = [line for line in plan.splitlines() if "partial_min" in line]
+    assert carried and not any("message, message#" in line or "event_time" in line for line in carried)

live_ticker_board: shuffle each value of a message once

Symptom: live_ticker_board shuffled 41 MB for a table of under 5 MB.
Evidence: each micro-batch was decoded and shuffled twice, once to find its days and once to merge; each row carried its message and place twice, and the event time, which the table of trades does not declare.
Fix: first copies are the least struct that begins with the place, with the message only as the key; merging by ranges, with the rows kept during a merge (previous commit), ends the second pass and the rebalance before the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1430 -> 1011 s, shuffle 3.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.77 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5042 -> 3255 s, shuffle 22.07 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 10.55 GB, longest task 82 -> 80 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1258 -> 1004 s, shuffle 3.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.77 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -22,6 +22,8 @@ from tradeflow.sources.messages import stream_table
 BARS = "symbol string, bar_start timestamp_ntz, open double, high double, low double, close double, volume long, trades long"
 TRADES = ("message binary, symbol string, price double, volume int, trade_time timestamp_ntz, broker_time timestamp, partition int, offset long, "
           "trade_date date")
+#: What orders the copies of a message: the first is the trade.
+PLACE = ("broker_time", "partition", "offset")
 DAYS = ("symbol string, trade_date date, last_price double, last_time timestamp_ntz, high double, low double, volume long, trades long")
 BOARD = f"{DAYS}, previous_close double, change_ratio double"
 
@@ -49,6 +51,15 @@ def distinct_trades(messages: DataFrame) -> DataFrame:
     return complete_trades(messages.withColumn("message", sent), keep=("message",)).withColumn("trade_date", F.to_date("trade_time"))
 
 
+def first_copies(trades: DataFrame) -> DataFrame:
+    """Each message once, where it stands first.
+
+    The least struct that begins with the place is the row sought, so the shuffle carries each value once, and only those stored.
+    """
+    row = F.struct(*PLACE, "symbol", "price", "volume", "trade_time", "trade_date")
+    return trades.groupBy("message").agg(F.min(row).alias("_row")).select("message", "_row.*")
+
+
 def day_figures(trades: DataFrame) -> DataFrame:
     """Per symbol and date: the last price and its time, the range, volume and number of trades."""
     last = F.max(F.struct("trade_time", "broker_time", "partition", "offset", "price"))
@@ -71,9 +82,7 @@ def live_ticker_board(messages: DataFrame, store: str, checkpoint: str, **trigge
     """Start the board job. Under ``store`` it keeps ``trades`` (each once, at its first place), ``days`` and the ``board``."""
     def write(batch: DataFrame) -> None:
         spark = batch.sparkSession
-        place = F.struct("broker_time", "partition", "offset")
-        once = batch.groupBy("message").agg(F.min_by(F.struct(*batch.columns), place).alias("_row")).select("_row.*")
-        touched = upsert(store, "trades", once, ["message"], "trade_date", newest=place)
+        touched = upsert(store, "trades", first_copies(batch), ["message"], "trade_date", newest=F.struct(*PLACE))
         if touched:
             publish(store, {"days": (day_figures(read_current(spark, store, "trades", TRADES, touched)), "trade_date")})
             publish(store, {"board": (ticker_board(read_current(spark, store, "days", DAYS)), None)})
