@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tradeflow.session import ensure_checkpoint_dir, file_names
 from tradeflow.sinks import versions
 from tradeflow.sinks.versions import publish, read_current, upsert
 
@@ -100,6 +101,7 @@ def test_upsert_reads_its_rows_once_and_writes_few_files(spark, scratch, adaptiv
     assert len(upsert(scratch, "t", new.mapInArrow(counted, ROWS), ["key"], "day")) == days
     assert read.value == len(content(spark, scratch)) == days * 20
     assert days <= len(parquet_files(f"{scratch}/t")) <= days + tasks
+    assert not [name for name in file_names(spark, f"{ensure_checkpoint_dir(spark)}/tradeflow") if name.startswith("upsert-")]
 
 
 def test_upsert_spreads_a_part_with_most_rows_over_tasks(spark, scratch, adaptive):

live_ticker_board: keep a micro-batch in a temporary folder while it is merged

Symptom: the peak of an executor process rose from 1015 to 1369 MB when merged rows were kept as a disk-only cache.
Evidence: the rise came with the cache in both live_ticker_board and live_price_bars; the cause was not profiled, but a disk cache writes whole column batches through Java serialization, which holds on to many of them.
Fix: the rows are written as Parquet under the checkpoint folder, read from there, and removed when the merge ends or fails.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1430 -> 1011 s, shuffle 3.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.77 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5042 -> 3255 s, shuffle 22.07 -> 8.69 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 10.55 GB, longest task 82 -> 80 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1258 -> 1004 s, shuffle 3.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.77 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "tradeflow",
@@ -88,6 +88,19 @@ def temporary_workspaces(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def written(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """The same rows read from a Parquet folder that exists only within the block, so they are computed once however often they are used."""
+    spark = rows.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark)}/tradeflow/{label}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``"file"``, ``"folder"``, or None where there is nothing, on any storage Spark reads."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
